@@ -119,12 +119,12 @@ def parse_access_log(records: DataFrame, *, full_agent: bool = False) -> DataFra
     day = F.concat(
         F.substring(field("_f", 1), 1, 4), F.substring(field("_f", 1), 6, 2), F.substring(field("_f", 1), 9, 2)
     )
-    return df.select(
-        "topic",
-        "partition",
-        "offset",
-        "line",
-        "reject_reason",
+    parsed = F.struct(
+        F.col("topic"),
+        F.col("partition"),
+        F.col("offset"),
+        F.col("line"),
+        F.col("reject_reason"),
         F.when(ok, field("_f", 0)).alias("ip"),
         F.when(ok, day).alias("day"),
         F.when(ok, F.col("_url")).alias("url"),
@@ -132,6 +132,11 @@ def parse_access_log(records: DataFrame, *, full_agent: bool = False) -> DataFra
         F.when(ok, F.col("_status")).alias("status_code"),
         F.when(ok, agent).alias("user_agent"),
     )
+    # Emitting the row through a generator makes it the boundary of the
+    # parse: later filters on its columns (accepted, tracked) run on the
+    # parsed values instead of being rewritten below it into fresh copies
+    # of the splitting and matching expressions.
+    return df.select(F.inline(F.array(parsed)))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from clickwave.operators.weblog import weblog_records
 from clickwave.sinks.batch_table import BatchTable
 from clickwave.sinks.counters import CounterTable
 from clickwave.sources.bus import read_landed_bus
-from clickwave.sources.tables import read_table
+from clickwave.sources.tables import read_table, spread
 from clickwave.streaming.clicks import QUARANTINE_SCHEMA, clean_clicks, start_click_stats
 from clickwave.streaming.runner import DRAIN, new_run_folder, run_to_end
 
@@ -35,7 +35,7 @@ def browser_rules(spark: SparkSession, tables: str) -> list[tuple[str, str]]:
 
 def parse_access_log(spark: SparkSession, tables: str) -> DataFrame:
     """Every access-log record split into fields, or flagged with a reject reason."""
-    return parse(weblog_records(read_table(spark, tables, "log_messages")))
+    return parse(spread(weblog_records(read_table(spark, tables, "log_messages"))))
 
 
 def clean_click_log(spark: SparkSession, tables: str) -> DataFrame:

@@ -32,11 +32,11 @@ from clickwave.operators.weblog import (
     weblog_records,
 )
 from clickwave.sources.bus import message_values as values_of
-from clickwave.sources.tables import read_table
+from clickwave.sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    recs = weblog_records(read_table(spark, tables, "log_messages"))
+    recs = spread(weblog_records(read_table(spark, tables, "log_messages")))
     return recs.select("topic", "partition", "offset", utf8_text("value").alias("line"))
 
 
@@ -80,7 +80,7 @@ def article_id(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _agents(spark: SparkSession, tables: str) -> DataFrame:
-    parsed = accepted(parse_access_log(weblog_records(read_table(spark, tables, "log_messages"))))
+    parsed = accepted(parse_access_log(spread(weblog_records(read_table(spark, tables, "log_messages")))))
     return parsed.select("user_agent").distinct()
 
 
@@ -122,7 +122,7 @@ def ipv4_to_long(spark: SparkSession, tables: str) -> DataFrame:
 def string_predicates(spark: SparkSession, tables: str) -> DataFrame:
     """The raw string tests behind the classifiers, per distinct URL and agent:
     home (equality), article/about/statistics (prefixes) and mobile (substrings)."""
-    parsed = accepted(parse_access_log(weblog_records(read_table(spark, tables, "log_messages"))))
+    parsed = accepted(parse_access_log(spread(weblog_records(read_table(spark, tables, "log_messages")))))
     pairs = parsed.select("url", "user_agent").distinct()
     return pairs.select(
         "url",

@@ -9,7 +9,7 @@ from clickwave.functions import default_flag, default_label
 from clickwave.operators.blacklist import flag_blocked, key_by_field
 from clickwave.operators.geo import label_ranges, locate, prepare_lookup, range_index, region_dim, typed_ranges
 from clickwave.operators.weblog import accepted, parse_access_log, weblog_records
-from clickwave.sources.tables import read_table
+from clickwave.sources.tables import read_table, spread
 
 
 def src_ip_ranges_csv(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,7 +31,7 @@ def ip_range_index(spark: SparkSession, tables: str) -> DataFrame:
 
 def geo_range_join(spark: SparkSession, tables: str) -> DataFrame:
     """The region of every distinct client address of the accepted log lines."""
-    parsed = accepted(parse_access_log(weblog_records(read_table(spark, tables, "log_messages"))))
+    parsed = accepted(parse_access_log(spread(weblog_records(read_table(spark, tables, "log_messages")))))
     ips = parsed.select("ip").distinct()
     return locate(ips, "ip", prepare_lookup(ip_range_index(spark, tables)))
 

@@ -40,3 +40,16 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a narrow input at least one partition per core before CPU-heavy work.
+
+    A small table stored as one Parquet row group is read by a single task,
+    which leaves the other cores idle while its lines are parsed. When the
+    input has fewer partitions than the cluster's default parallelism, rows
+    are spread round-robin (a cheap shuffle of a small input); a large
+    input already has many partitions and is left as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -25,6 +25,7 @@ from clickwave.operators.weblog import classify_clicks, parse_access_log
 from clickwave.sinks.batch_table import BatchTable
 from clickwave.sinks.console import show_batch
 from clickwave.sinks.counters import CounterTable
+from clickwave.sources.tables import spread
 from clickwave.streaming.runner import CLICK_TRIGGER, start
 
 QUARANTINE_SCHEMA = "topic STRING, partition INT, offset BIGINT, line STRING, reject_reason STRING"
@@ -60,7 +61,7 @@ def process_click_batch(
     quarantine: BatchTable,
     preview_rows: int = 0,
 ) -> None:
-    parsed = parse_access_log(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_access_log(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected = parsed.filter(F.col("reject_reason").isNotNull()).select(
             "topic", "partition", "offset", "line", "reject_reason"
