@@ -11,7 +11,6 @@ task writes its partition again.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, Protocol
@@ -54,32 +53,42 @@ def write_partitions(df: DataFrame, connect: Callable[[], PartitionClient], chun
 
 
 class JsonFileStore:
-    """A file-backed key-value store for shared folders.
+    """A file-backed key-value store in a shared folder.
 
-    Each client writes one JSON-lines file and publishes it atomically by
-    rename when closed; rows are upserts by ``key`` (later files win), so
-    readers reduce to the last row per key.
+    Each client writes one JSON-lines file and publishes it by renaming it
+    when closed, so readers never see a partial file; rows are upserts by
+    key (later files win). The folder may be a local or mounted path or a
+    URI of a file system Arrow can reach (``s3://``, ``gs://``, ``hdfs://``).
     """
 
     def __init__(self, folder: str):
-        # a local or mounted shared folder; a "file:" URI is reduced to its path
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
+        if folder.startswith("file:"):
+            folder = "/" + folder[len("file:"):].lstrip("/")
+        elif folder.startswith("s3a://"):
+            folder = "s3://" + folder[len("s3a://"):]
+        self.folder = folder.rstrip("/")
 
     def __call__(self) -> JsonFileStore._Client:
         return JsonFileStore._Client(self.folder)
 
     class _Client:
         def __init__(self, folder: str):
-            os.makedirs(folder, exist_ok=True)
+            from pyarrow import fs as pafs
+
+            if "://" in folder:
+                self._fs, root = pafs.FileSystem.from_uri(folder)
+            else:
+                self._fs, root = pafs.LocalFileSystem(), folder
+            self._fs.create_dir(root, recursive=True)
             name = uuid.uuid4().hex
-            self._final = os.path.join(folder, f"part-{name}.json")
-            self._tmp = os.path.join(folder, f".part-{name}.tmp")
-            self._fh = open(self._tmp, "w", encoding="utf-8")
+            self._final = f"{root}/part-{name}.json"
+            self._tmp = f"{root}/.part-{name}.tmp"
+            self._out = self._fs.open_output_stream(self._tmp)
 
         def write(self, rows: list[dict[str, Any]]) -> None:
-            for row in rows:
-                self._fh.write(json.dumps(row, ensure_ascii=False, default=str) + "\n")
+            data = "".join(json.dumps(row, ensure_ascii=False, default=str) + "\n" for row in rows)
+            self._out.write(data.encode("utf-8"))
 
         def close(self) -> None:
-            self._fh.close()
-            os.replace(self._tmp, self._final)
+            self._out.close()
+            self._fs.move(self._tmp, self._final)
