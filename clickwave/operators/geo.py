@@ -70,14 +70,15 @@ def flatten_ranges(labelled: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataF
     ``seq``.
 
     1. Clip each range to the address blocks it touches.
-    2. Within each block, all clipped bounds are cut points; consecutive cut
-       points delimit elementary segments (a window per block, so no global
-       sort).
-    3. Join segments to the pieces that cover them and keep the winner.
-    4. Merge consecutive segments with the same winner: a run starts where no
-       segment with the same winner ends right before it, and ends where none
-       starts right after it. Both are equi anti-joins, so runs spanning block
-       boundaries merge without a global window.
+    2. Gather each block's cut points (clipped bounds): a block of 2^bits
+       addresses has at most 2^bits + 1 of them, so the array is bounded.
+       Consecutive cut points delimit elementary segments.
+    3. Join segments to the pieces of their block that cover them and keep
+       the winner. The join and everything up to step 4 stay partitioned by
+       block, so no further shuffle is needed.
+    4. Merge consecutive segments with the same winner inside each block.
+    5. Only runs that touch a block edge can continue into the next block;
+       there are at most two per block, so they are merged in one ordered pass.
     """
     size = 1 << bucket_bits
     ranges = labelled.select("seq", "lo", "hi", "region", (F.col("hi") - F.col("lo")).alias("width"))
@@ -90,47 +91,57 @@ def flatten_ranges(labelled: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataF
         F.least(F.col("hi"), F.shiftleft(F.col("block"), bucket_bits) + (size - 1)).alias("p_hi"),
     )
     cuts = (
-        pieces.select("block", F.col("p_lo").alias("cut"))
-        .union(pieces.select("block", (F.col("p_hi") + 1).alias("cut")))
-        .distinct()
+        pieces.select("block", F.explode(F.array("p_lo", F.col("p_hi") + 1)).alias("cut"))
+        .groupBy("block")
+        .agg(F.array_sort(F.collect_set("cut")).alias("cuts"))
     )
-    in_block = Window.partitionBy("block").orderBy("cut")
-    segments = (
-        cuts.withColumn("next_cut", F.lead("cut").over(in_block))
-        .filter(F.col("next_cut").isNotNull())
-        .select("block", F.col("cut").alias("s_lo"), (F.col("next_cut") - 1).alias("s_hi"))
+    n = F.size("cuts")
+    segments = cuts.select(
+        "block",
+        F.inline(
+            F.arrays_zip(
+                F.slice("cuts", 1, n - 1).alias("s_lo"),
+                F.transform(F.slice("cuts", 2, n - 1), lambda c: c - 1).alias("s_hi"),
+            )
+        ),
     )
-    s, p = segments.alias("s"), pieces.alias("p")
-    covered = s.join(
-        p,
-        (F.col("s.block") == F.col("p.block"))
-        & (F.col("p.p_lo") <= F.col("s.s_lo"))
-        & (F.col("p.p_hi") >= F.col("s.s_hi")),
+    covered = segments.join(pieces, "block").filter(
+        (F.col("p_lo") <= F.col("s_lo")) & (F.col("p_hi") >= F.col("s_hi"))
     )
-    winners = (
-        covered.groupBy(F.col("s.s_lo").alias("s_lo"), F.col("s.s_hi").alias("s_hi"))
-        .agg(F.max_by(F.struct("p.seq", "p.region"), F.struct("p.width", "p.seq")).alias("w"))
-        .select("s_lo", "s_hi", F.col("w.seq").alias("seq"), F.col("w.region").alias("region"))
+    winners = covered.groupBy("block", "s_lo", "s_hi").agg(
+        F.max_by(F.struct("seq", "region"), F.struct("width", "seq")).alias("w")
+    ).select("block", "s_lo", "s_hi", F.col("w.seq").alias("seq"), F.col("w.region").alias("region"))
+    block_runs = _merge_adjacent(winners, "block")
+    block_start = F.shiftleft(F.col("block"), bucket_bits)
+    at_edge = (F.col("lo") == block_start) | (F.col("hi") == block_start + (size - 1))
+    inner = block_runs.filter(~at_edge).select("lo", "hi", "seq", "region")
+    edges = block_runs.filter(at_edge).select(
+        F.lit(0).alias("all"), F.col("lo").alias("s_lo"), F.col("hi").alias("s_hi"), "seq", "region"
     )
-    ends_before = winners.select("seq", (F.col("s_hi") + 1).alias("s_lo"))
-    starts_after = winners.select("seq", (F.col("s_lo") - 1).alias("s_hi"))
-    run_starts = winners.join(ends_before, ["seq", "s_lo"], "left_anti").select("seq", "region", "s_lo")
-    run_ends = winners.join(starts_after, ["seq", "s_hi"], "left_anti").select("seq", "s_hi")
-    k_start = F.row_number().over(Window.partitionBy("seq").orderBy("s_lo"))
-    k_end = F.row_number().over(Window.partitionBy("seq").orderBy("s_hi"))
-    return (
-        run_starts.withColumn("k", k_start)
-        .join(run_ends.withColumn("k", k_end), ["seq", "k"])
-        .select(F.col("s_lo").alias("lo"), F.col("s_hi").alias("hi"), "seq", "region")
+    return inner.unionByName(_merge_adjacent(edges, "all").select("lo", "hi", "seq", "region"))
+
+
+def _merge_adjacent(segments: DataFrame, part: str) -> DataFrame:
+    """Merge consecutive ``[s_lo, s_hi]`` segments of one ``part`` that share a ``seq``."""
+    order = Window.partitionBy(part).orderBy("s_lo")
+    continues = (F.lag("s_hi").over(order) + 1 == F.col("s_lo")) & (F.lag("seq").over(order) == F.col("seq"))
+    flagged = segments.withColumn("_new", F.when(F.coalesce(continues, F.lit(False)), 0).otherwise(1))
+    grouped = flagged.withColumn(
+        "_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
+    return grouped.groupBy(part, "_run").agg(
+        F.min("s_lo").alias("lo"),
+        F.max("s_hi").alias("hi"),
+        F.first("seq").alias("seq"),
+        F.first("region").alias("region"),
+    ).select(part, "lo", "hi", "seq", "region")
 
 
 def range_index(ranges: DataFrame, sheet: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """The flattened index of the valid, labelled ranges."""
     typed = typed_ranges(ranges).filter("valid")
-    labelled = label_ranges(typed, region_dim(sheet)).join(
-        typed.select("seq", "lo", "hi"), "seq"
-    )
+    dim = region_dim(sheet).select(F.col("code").alias("region_code"), "region")
+    labelled = typed.join(dim, "region_code", "left")
     return flatten_ranges(labelled.select("seq", "lo", "hi", "region"), bucket_bits)
 
 

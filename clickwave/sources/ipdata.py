@@ -1,46 +1,90 @@
-"""The IP range file and the region sheet export."""
+"""The IP range file and the region sheet export, read as line-numbered rows.
+
+Both files are small dimensions whose line order matters (the later line
+wins a tie), and Spark's CSV reader does not keep line positions. Each file
+is therefore read whole, split into numbered lines, and its fields are cut
+with the same no-quoting comma rule as the logs.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-RANGE_FILE_SCHEMA = "ip_start STRING, ip_end STRING, region_code STRING"
+from clickwave.functions import comma_fields, field, strict_int
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_no, line_no, line`` for every line of the files under ``path``.
+
+    ``file_no`` ranks the files by path (a window over the file list only,
+    which is small); lines are numbered from 1 within each file.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_path"), "value"
+    )
+    body = F.regexp_replace("value", r"(?:\r\n|\r|\n)\z", "")
+    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, r"\r\n|\r|\n", -1))
+    numbered = files.select("file_path", F.posexplode(lines).alias("pos", "line"))
+    ranks = (
+        files.select("file_path")
+        .distinct()
+        .withColumn("file_no", F.row_number().over(Window.orderBy("file_path")))
+    )
+    return numbered.join(ranks, "file_path").select(
+        "file_no", (F.col("pos") + 1).alias("line_no"), "line"
+    )
+
+
+def _required_int(text: Column, what: str) -> Column:
+    """A strict integer, NULL for empty text, and a job failure for anything else."""
+    value = strict_int(text)
+    bad = text.isNotNull() & (text != "") & value.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit(f"unreadable {what}: "), text))).otherwise(value)
 
 
 def read_ip_ranges_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless ``start,end,code`` lines, no quoting, extra fields ignored.
+    """Headerless ``start,end,code`` lines (no quoting; extra fields ignored).
 
-    ``seq`` numbers the lines in file order (file by file, then by position
-    within the file), which later decides ties between overlapping ranges.
-    Fails if the file cannot be read or a line has fewer than three fields.
+    ``seq`` orders the lines: by file path, then by line. Blank lines are
+    skipped. A line with fewer than three fields or a code that is not an
+    integer fails the job, as does a missing file.
     """
-    df = (
-        spark.read.schema(RANGE_FILE_SCHEMA)
-        .option("header", False)
-        .option("quote", "")
-        .option("mode", "FAILFAST")
-        .csv(path)
+    lines = _numbered_lines(spark, path).filter(F.col("line") != "")
+    f = comma_fields("line")
+    rows = lines.select(
+        (F.shiftleft(F.col("file_no").cast("bigint"), 32) + F.col("line_no")).alias("seq"),
+        "line",
+        f.alias("_f"),
     )
-    # monotonically_increasing_id follows file order: partitions are file
-    # splits in path and offset order, and rows keep their order within one
-    return df.select(
-        F.monotonically_increasing_id().alias("seq"),
-        "ip_start",
-        "ip_end",
-        F.col("region_code").try_cast("int").alias("region_code"),
+    short = F.size("_f") < 2
+    return rows.select(
+        "seq",
+        F.when(short, F.raise_error(F.concat(F.lit("unreadable range line: "), F.col("line")))).otherwise(
+            field("_f", 0)
+        ).alias("ip_start"),
+        field("_f", 1).alias("ip_end"),
+        _required_int(field("_f", 2), "region code").alias("region_code"),
     )
 
 
 def read_region_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A sheet export with a header line: name in column 0, code in column 2.
+    """A sheet export with one header line: name in column 0, code in column 2.
 
-    ``row_no`` is the sheet row (file order); the last row wins among duplicate codes.
+    ``row_no`` is the sheet row (the header is row 1), so among duplicate
+    codes the last row wins downstream. A code that is not a number fails
+    the job.
     """
-    df = spark.read.option("header", True).option("mode", "FAILFAST").csv(path)
-    cols = df.columns
-    return df.select(
-        (F.monotonically_increasing_id() + 2).alias("row_no"),
-        F.col(cols[0]).alias("name"),
-        F.col(cols[2]).try_cast("double").alias("code"),
+    lines = _numbered_lines(spark, path).filter(F.col("line_no") > 1)
+    f = F.split("line", ",", -1)
+    code_text = field(f, 2)
+    code = code_text.try_cast("double")
+    bad = code_text.isNotNull() & (F.trim(code_text) != "") & code.isNull()
+    return lines.select(
+        ((F.col("file_no") - 1) * 1_000_000_000 + F.col("line_no")).cast("int").alias("row_no"),
+        field(f, 0).alias("name"),
+        field(f, 1).alias("note"),
+        F.when(bad, F.raise_error(F.concat(F.lit("unreadable region code: "), code_text))).otherwise(code).alias(
+            "code"
+        ),
     )

@@ -107,3 +107,29 @@ def test_lookup_plan_is_a_hash_join(spark, sf001):
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "HashJoin" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_range_file_and_sheet_export(spark, scratch):
+    import os
+
+    from clickwave.sources.ipdata import read_ip_ranges_csv, read_region_sheet_csv
+
+    # file contents are made up for the test
+    with open(os.path.join(scratch, "ranges.csv"), "w") as fh:
+        fh.write("10.0.0.0,10.0.0.255,1,extra\r\n10.0.0.0,10.0.0.255,2\n\n10.0.1.0,10.0.1.9,\n")
+    with open(os.path.join(scratch, "sheet.csv"), "w", encoding="utf-8") as fh:
+        fh.write("name,note,code\n东岚省,a,1\nWest,b,2.9\nEast,c,1.0\n")
+    ranges = read_ip_ranges_csv(spark, os.path.join(scratch, "ranges.csv"))
+    got = [tuple(r)[1:] for r in ranges.orderBy("seq").collect()]
+    assert got == [("10.0.0.0", "10.0.0.255", 1), ("10.0.0.0", "10.0.0.255", 2), ("10.0.1.0", "10.0.1.9", None)]
+    sheet = read_region_sheet_csv(spark, os.path.join(scratch, "sheet.csv"))
+    assert {r["code"]: r["region"] for r in region_dim(sheet).collect()} == {1: "East", 2: "West"}
+    index = range_index(ranges, sheet)
+    assert [tuple(r) for r in index.orderBy("lo").collect()][0][3] == "West"
+
+    with open(os.path.join(scratch, "bad.csv"), "w") as fh:
+        fh.write("10.0.0.0,10.0.0.255,x1\n")
+    with pytest.raises(Exception):
+        read_ip_ranges_csv(spark, os.path.join(scratch, "bad.csv")).collect()
+    with pytest.raises(Exception):
+        read_ip_ranges_csv(spark, os.path.join(scratch, "missing.csv")).collect()
