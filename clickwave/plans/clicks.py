@@ -8,6 +8,7 @@ Parquet, and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickwave.operators import metrics
 from clickwave.operators.browsers import load_rules
@@ -68,6 +69,15 @@ def clicks_by_day(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.clicks_by(clean_click_log(spark, tables), "day")
 
 
+def quarantined_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The rejected access-log records with their reject reason: what the
+    click-statistics stream sets aside instead of counting."""
+    parsed = parse_access_log(spark, tables)
+    return parsed.filter(F.col("reject_reason").isNotNull()).select(
+        "topic", "partition", "offset", "line", "reject_reason"
+    )
+
+
 def log_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     """How many records were kept, untracked, or rejected for each reason."""
     return outcomes_of(parse_access_log(spark, tables))
