@@ -42,6 +42,9 @@ from clickwave.streaming.words import (
 # Files per micro-batch when replaying a landed table.
 FILES_PER_BATCH = 1
 
+# Rows of each batch's counts printed to the console.
+PREVIEW_ROWS = 10
+
 NOTES_TOPICS = "notes"
 ALL_BUS_TOPICS = "weblog.main,weblog.mobile,notes"
 
@@ -66,7 +69,9 @@ def _text_stream(spark: SparkSession, tables: str) -> DataFrame:
 def _interval_counts(spark: SparkSession, lines: DataFrame, time_col: str, job: str) -> DataFrame:
     run = new_run_folder(spark, job)
     sink = BatchTable(f"{run}/counts", WORD_COUNT_SCHEMA)
-    q = start_interval_word_count(lines, time_col=time_col, sink=sink, checkpoint=f"{run}/checkpoint", trigger=DRAIN)
+    q = start_interval_word_count(
+        lines, time_col=time_col, sink=sink, checkpoint=f"{run}/checkpoint", trigger=DRAIN, preview_rows=PREVIEW_ROWS
+    )
     run_to_end(q)
     return interval_totals(spark, sink)
 
@@ -131,6 +136,7 @@ def flume_pull_word_count(spark: SparkSession, tables: str, drains: int = 2) ->
             sink=sink,
             checkpoint=f"{run}/checkpoint",
             trigger=DRAIN,
+            preview_rows=PREVIEW_ROWS,
         )
         run_to_end(q)
     return interval_totals(spark, sink)
@@ -141,7 +147,7 @@ def sql_word_count_stream(spark: SparkSession, tables: str) -> DataFrame:
     sink = BatchTable(f"{run}/counts", SQL_COUNT_SCHEMA)
     q = start_sql_word_count(
         _text_stream(spark, tables), time_col="arrived_at", sink=sink, checkpoint=f"{run}/checkpoint",
-        trigger=DRAIN, preview_rows=0,
+        trigger=DRAIN, preview_rows=PREVIEW_ROWS,
     )
     run_to_end(q)
     return interval_totals(spark, sink, value="total")

@@ -53,15 +53,18 @@ def write_partitions(df: DataFrame, connect: Callable[[], PartitionClient], chun
 
 
 class JsonFileStore:
-    """A file-backed key-value store in a shared folder.
-
-    Each client writes one JSON-lines file and publishes it by renaming it
-    when closed, so readers never see a partial file; rows are upserts by
-    key (later files win). The folder may be a local or mounted path or a
-    URI of a file system Arrow can reach (``s3://``, ``gs://``, ``hdfs://``).
+    """A file-backed store in a shared folder.
+
+    Each partition writes one JSON-lines file named after ``prefix`` and its
+    partition id, and publishes it by renaming a temporary file when the
+    client closes: readers never see a partial file, and a retried or
+    speculative task replaces the file of its partition instead of adding a
+    second copy. The folder may be a local or mounted path or a URI of a file
+    system Arrow can reach (``s3://``, ``gs://``, ``hdfs://``).
     """
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, prefix: str = "part"):
+        self.prefix = prefix
         if folder.startswith("file:"):
             folder = "/" + folder[len("file:"):].lstrip("/")
         elif folder.startswith("s3a://"):
@@ -69,10 +72,14 @@ class JsonFileStore:
         self.folder = folder.rstrip("/")
 
     def __call__(self) -> JsonFileStore._Client:
-        return JsonFileStore._Client(self.folder)
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        partition = ctx.partitionId() if ctx is not None else 0
+        return JsonFileStore._Client(self.folder, f"{self.prefix}-{partition:05d}")
 
     class _Client:
-        def __init__(self, folder: str):
+        def __init__(self, folder: str, name: str):
             from pyarrow import fs as pafs
 
             if "://" in folder:
@@ -80,9 +87,8 @@ class JsonFileStore:
             else:
                 self._fs, root = pafs.LocalFileSystem(), folder
             self._fs.create_dir(root, recursive=True)
-            name = uuid.uuid4().hex
-            self._final = f"{root}/part-{name}.json"
-            self._tmp = f"{root}/.part-{name}.tmp"
+            self._final = f"{root}/{name}.json"
+            self._tmp = f"{root}/.{name}-{uuid.uuid4().hex}.tmp"
             self._out = self._fs.open_output_stream(self._tmp)
 
         def write(self, rows: list[dict[str, Any]]) -> None:
