@@ -8,7 +8,7 @@ from clickwave.operators.weblog import parse_access_log, weblog_records
 from clickwave.sinks.cells import CellTable
 from clickwave.sinks.partition_writer import JsonFileStore, write_partitions
 from clickwave.sources.tables import read_table
-from clickwave.streaming.runner import new_run_folder
+from clickwave.streaming.runner import run_folder
 
 PARSED_STORE_SCHEMA = (
     "topic STRING, partition INT, offset BIGINT, reject_reason STRING, ip STRING, day STRING, "
@@ -16,17 +16,19 @@ PARSED_STORE_SCHEMA = (
 )
 
 
-def sink_cell_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply the whole write log to an empty cell table; each cell keeps its latest version."""
-    table = CellTable(spark, f"{new_run_folder(spark, 'cells')}/table")
+def sink_cell_upsert(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Merge the whole write log into the cell table under ``folder`` (a new,
+    empty one by default); each cell keeps its latest version, and merging
+    the same log again leaves the table unchanged."""
+    table = CellTable(spark, f"{run_folder(spark, 'cells', folder)}/table")
     table.upsert(read_table(spark, tables, "cell_puts"))
     return table.read()
 
 
-def sink_partition_writer(spark: SparkSession, tables: str) -> DataFrame:
+def sink_partition_writer(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Write the parsed access-log rows to a store, one connection per partition,
     and return what the store holds."""
-    folder = f"{new_run_folder(spark, 'partition_writer')}/store"
+    store = f"{run_folder(spark, 'partition_writer', folder)}/store"
     parsed = parse_access_log(weblog_records(read_table(spark, tables, "log_messages")))
-    write_partitions(parsed.drop("line"), JsonFileStore(folder))
-    return spark.read.schema(PARSED_STORE_SCHEMA).json(folder)
+    write_partitions(parsed.drop("line"), JsonFileStore(store))
+    return spark.read.schema(PARSED_STORE_SCHEMA).json(store)

@@ -21,7 +21,7 @@ from clickwave.sinks.counters import CounterTable
 from clickwave.sources.bus import read_landed_bus
 from clickwave.sources.tables import read_table, spread
 from clickwave.streaming.clicks import QUARANTINE_SCHEMA, clean_clicks, start_click_stats
-from clickwave.streaming.runner import DRAIN, new_run_folder, run_to_end
+from clickwave.streaming.runner import DRAIN, run_folder, run_to_end
 
 
 def lookup_index(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,10 +83,15 @@ def log_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     return outcomes_of(parse_access_log(spark, tables))
 
 
-def click_stats_stream(spark: SparkSession, tables: str, trigger: dict = DRAIN) -> DataFrame:
+def click_stats_stream(
+    spark: SparkSession, tables: str, trigger: dict = DRAIN, folder: str | None = None
+) -> DataFrame:
     """Run the click-statistics stream over the landed bus records and return
-    the counter table it leaves: one row per ``(metric, field)``."""
-    run = new_run_folder(spark, "click_stats")
+    the counter table it leaves: one row per ``(metric, field)``.
+
+    ``folder`` holds the checkpoint, counters and quarantine; running again
+    with the same folder resumes after the last committed batch."""
+    run = run_folder(spark, "click_stats", folder)
     counters = CounterTable(f"{run}/counters")
     quarantine = BatchTable(f"{run}/quarantine", QUARANTINE_SCHEMA)
     records = read_landed_bus(spark, tables, "log_messages", WEBLOG_TOPICS)

@@ -10,7 +10,7 @@ from clickwave.operators.blacklist import key_by_field as key_lines
 from clickwave.sinks.batch_table import BatchTable
 from clickwave.sources.tables import read_table, stream_table
 from clickwave.streaming.blacklist import PASSED_SCHEMA, start_blacklist
-from clickwave.streaming.runner import DRAIN, new_run_folder, run_to_end
+from clickwave.streaming.runner import DRAIN, run_folder, run_to_end
 
 
 def key_by_field(spark: SparkSession, tables: str) -> DataFrame:
@@ -28,9 +28,9 @@ def src_inline_table(spark: SparkSession, tables: str) -> DataFrame:
     return flag_table(read_table(spark, tables, "blocked_names"))
 
 
-def blacklist_stream(spark: SparkSession, tables: str) -> DataFrame:
+def blacklist_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Stream the lines, drop those whose name is blocked, and return what passed."""
-    run = new_run_folder(spark, "blacklist_stream")
+    run = run_folder(spark, "blacklist_stream", folder)
     passed = BatchTable(f"{run}/passed", PASSED_SCHEMA)
     quarantine = BatchTable(f"{run}/quarantine", PASSED_SCHEMA)
     q = start_blacklist(

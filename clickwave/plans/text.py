@@ -21,7 +21,7 @@ from clickwave.sinks.jdbc import append_jdbc
 from clickwave.sources.bus import decoded_records, read_landed_bus
 from clickwave.sources.tables import read_table, stream_table
 from clickwave.streaming.landing import landed, start_landing
-from clickwave.streaming.runner import DRAIN, new_run_folder, run_to_end
+from clickwave.streaming.runner import DRAIN, run_folder, run_to_end
 from clickwave.streaming.words import (
     RECORD_COUNT_SCHEMA,
     RUNNING_SCHEMA,
@@ -66,8 +66,10 @@ def _text_stream(spark: SparkSession, tables: str) -> DataFrame:
     return stream_table(spark, tables, "text_lines", FILES_PER_BATCH)
 
 
-def _interval_counts(spark: SparkSession, lines: DataFrame, time_col: str, job: str) -> DataFrame:
-    run = new_run_folder(spark, job)
+def _interval_counts(
+    spark: SparkSession, lines: DataFrame, time_col: str, job: str, folder: str | None = None
+) -> DataFrame:
+    run = run_folder(spark, job, folder)
     sink = BatchTable(f"{run}/counts", WORD_COUNT_SCHEMA)
     q = start_interval_word_count(
         lines, time_col=time_col, sink=sink, checkpoint=f"{run}/checkpoint", trigger=DRAIN, preview_rows=PREVIEW_ROWS
@@ -76,15 +78,15 @@ def _interval_counts(spark: SparkSession, lines: DataFrame, time_col: str, job:
     return interval_totals(spark, sink)
 
 
-def network_word_count(spark: SparkSession, tables: str) -> DataFrame:
+def network_word_count(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Per-5-second word counts of a line stream (the landed socket lines)."""
-    return _interval_counts(spark, _text_stream(spark, tables), "arrived_at", "network_word_count")
+    return _interval_counts(spark, _text_stream(spark, tables), "arrived_at", "network_word_count", folder)
 
 
-def file_word_count(spark: SparkSession, tables: str) -> DataFrame:
+def file_word_count(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Per-5-second word counts of files landing in a folder, each file read once."""
     lines = _text_stream(spark, tables).select("file_name", "line_no", "arrived_at", "value")
-    return _interval_counts(spark, lines, "arrived_at", "file_word_count")
+    return _interval_counts(spark, lines, "arrived_at", "file_word_count", folder)
 
 
 def _notes(spark: SparkSession, tables: str, topics: str) -> DataFrame:
@@ -92,17 +94,25 @@ def _notes(spark: SparkSession, tables: str, topics: str) -> DataFrame:
     return records.select("timestamp", utf8_text("value").alias("value"))
 
 
-def kafka_direct_word_count(spark: SparkSession, tables: str, topics: str = NOTES_TOPICS) -> DataFrame:
-    return _interval_counts(spark, _notes(spark, tables, topics), "timestamp", "kafka_direct_word_count")
+def kafka_direct_word_count(
+    spark: SparkSession, tables: str, topics: str = NOTES_TOPICS, folder: str | None = None
+) -> DataFrame:
+    """Per-5-second word counts of the text records of bus topics (default ``notes``)."""
+    return _interval_counts(spark, _notes(spark, tables, topics), "timestamp", "kafka_direct_word_count", folder)
 
 
-def kafka_receiver_word_count(spark: SparkSession, tables: str, topics: str = NOTES_TOPICS) -> DataFrame:
-    return _interval_counts(spark, _notes(spark, tables, topics), "timestamp", "kafka_receiver_word_count")
+def kafka_receiver_word_count(
+    spark: SparkSession, tables: str, topics: str = NOTES_TOPICS, folder: str | None = None
+) -> DataFrame:
+    """The same counts read as a consumer group; pass the same ``folder`` to resume."""
+    return _interval_counts(spark, _notes(spark, tables, topics), "timestamp", "kafka_receiver_word_count", folder)
 
 
-def kafka_message_count(spark: SparkSession, tables: str, topics: str | None = None) -> DataFrame:
+def kafka_message_count(
+    spark: SparkSession, tables: str, topics: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Records per 5-second interval of bus time, over the given topics (default all)."""
-    run = new_run_folder(spark, "kafka_message_count")
+    run = run_folder(spark, "kafka_message_count", folder)
     sink = BatchTable(f"{run}/counts", RECORD_COUNT_SCHEMA)
     records = read_landed_bus(spark, tables, "log_messages", topics, FILES_PER_BATCH)
     q = start_record_count(records, time_col="timestamp", sink=sink, checkpoint=f"{run}/checkpoint", trigger=DRAIN)
@@ -115,19 +125,23 @@ def _event_lines_stream(spark: SparkSession, tables: str) -> DataFrame:
     return event_lines(events).filter(F.col("line").isNotNull()).select("received_at", F.col("line").alias("value"))
 
 
-def flume_push_word_count(spark: SparkSession, tables: str) -> DataFrame:
+def flume_push_word_count(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Per-5-second word counts of event bodies pushed by collection agents."""
-    return _interval_counts(spark, _event_lines_stream(spark, tables), "received_at", "flume_push_word_count")
+    return _interval_counts(
+        spark, _event_lines_stream(spark, tables), "received_at", "flume_push_word_count", folder
+    )
 
 
-def flume_pull_word_count(spark: SparkSession, tables: str, drains: int = 2) -> DataFrame:
+def flume_pull_word_count(
+    spark: SparkSession, tables: str, drains: int = 2, folder: str | None = None
+) -> DataFrame:
     """The same counts, draining buffered events on demand.
 
     Each drain runs the stream until nothing is left and stops; the
     checkpoint remembers what was drained, so draining again yields only new
     events and every event is counted once in total.
     """
-    run = new_run_folder(spark, "flume_pull_word_count")
+    run = run_folder(spark, "flume_pull_word_count", folder)
     sink = BatchTable(f"{run}/counts", WORD_COUNT_SCHEMA)
     for _ in range(drains):
         q = start_interval_word_count(
@@ -142,8 +156,9 @@ def flume_pull_word_count(spark: SparkSession, tables: str, drains: int = 2) ->
     return interval_totals(spark, sink)
 
 
-def sql_word_count_stream(spark: SparkSession, tables: str) -> DataFrame:
-    run = new_run_folder(spark, "sql_word_count")
+def sql_word_count_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Per-5-second word counts computed in SQL over each batch's ``words`` view."""
+    run = run_folder(spark, "sql_word_count", folder)
     sink = BatchTable(f"{run}/counts", SQL_COUNT_SCHEMA)
     q = start_sql_word_count(
         _text_stream(spark, tables), time_col="arrived_at", sink=sink, checkpoint=f"{run}/checkpoint",
@@ -158,6 +173,7 @@ def word_count_to_db(
     tables: str,
     jdbc_url: str | None = None,
     jdbc_properties: dict[str, str] | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Append each batch's word counts to the table ``wordcount(word, wordcount)``.
 
@@ -166,7 +182,7 @@ def word_count_to_db(
     Without it they go to a Parquet table of the same shape under the run
     folder, replaced per batch id so that a replayed batch is not doubled.
     """
-    run = new_run_folder(spark, "word_count_to_db")
+    run = run_folder(spark, "word_count_to_db", folder)
     sink = BatchTable(f"{run}/counts", WORD_COUNT_SCHEMA)
     target = BatchTable(f"{run}/wordcount", "word STRING, wordcount BIGINT")
 
@@ -191,50 +207,53 @@ def word_count_to_db(
     return target.read(spark)
 
 
-def stateful_word_count(spark: SparkSession, tables: str) -> DataFrame:
-    """All-time word counts kept in streaming state (resumable from the checkpoint)."""
-    run = new_run_folder(spark, "stateful_word_count")
+def stateful_word_count(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """All-time word counts kept in streaming state; pass the same ``folder``
+    again to resume from its checkpoint."""
+    run = run_folder(spark, "stateful_word_count", folder)
     sink = BatchTable(f"{run}/totals", RUNNING_SCHEMA)
     q = start_running_word_count(_text_stream(spark, tables), sink=sink, checkpoint=f"{run}/checkpoint", trigger=DRAIN)
     run_to_end(q)
     return latest_totals(spark, sink)
 
 
-def stream_custom_state(spark: SparkSession, tables: str) -> DataFrame:
+def stream_custom_state(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Per-word state folded by a user function (here the running total)."""
-    run = new_run_folder(spark, "custom_state")
+    run = run_folder(spark, "custom_state", folder)
     sink = BatchTable(f"{run}/states", STATE_SCHEMA)
     q = start_custom_state(_text_stream(spark, tables), sink=sink, checkpoint=f"{run}/checkpoint", trigger=DRAIN)
     run_to_end(q)
     return current_states(spark, sink)
 
 
-def _land(spark: SparkSession, rows: DataFrame, job: str, schema: str) -> DataFrame:
-    run = new_run_folder(spark, job)
+def _land(spark: SparkSession, rows: DataFrame, job: str, schema: str, folder: str | None = None) -> DataFrame:
+    run = run_folder(spark, job, folder)
     q = start_landing(rows, path=f"{run}/rows", checkpoint=f"{run}/checkpoint", trigger=DRAIN)
     run_to_end(q)
     return landed(spark, f"{run}/rows", schema)
 
 
-def src_socket(spark: SparkSession, tables: str) -> DataFrame:
+def src_socket(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """The lines a line socket delivers (replayed from the landed lines)."""
     rows = _text_stream(spark, tables).filter(F.col("value").isNotNull()).select("value")
-    return _land(spark, rows, "src_socket", "value STRING")
+    return _land(spark, rows, "src_socket", "value STRING", folder)
 
 
-def src_file_stream(spark: SparkSession, tables: str) -> DataFrame:
+def src_file_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Lines of the files landing in a folder, each file read once."""
     rows = _text_stream(spark, tables).filter(F.col("value").isNotNull()).select("file_name", "line_no", "value")
-    return _land(spark, rows, "src_file_stream", "file_name STRING, line_no INT, value STRING")
+    return _land(spark, rows, "src_file_stream", "file_name STRING, line_no INT, value STRING", folder)
 
 
 BUS_ROW_SCHEMA = "topic STRING, partition INT, offset BIGINT, key STRING, value STRING"
 
 
-def src_kafka_direct(spark: SparkSession, tables: str, topics: str = ALL_BUS_TOPICS) -> DataFrame:
+def src_kafka_direct(
+    spark: SparkSession, tables: str, topics: str = ALL_BUS_TOPICS, folder: str | None = None
+) -> DataFrame:
     """Records of the listed topics, from the earliest available, key and value as text."""
     rows = decoded_records(read_landed_bus(spark, tables, "log_messages", topics, FILES_PER_BATCH))
-    return _land(spark, rows, "src_kafka_direct", BUS_ROW_SCHEMA)
+    return _land(spark, rows, "src_kafka_direct", BUS_ROW_SCHEMA, folder)
 
 
 def src_kafka_group(
@@ -243,9 +262,10 @@ def src_kafka_group(
     topics: str = ALL_BUS_TOPICS,
     group: str = "clickwave",
     readers_per_topic: int = 1,
+    folder: str | None = None,
 ) -> DataFrame:
     """Records read as consumer group ``group``; a restart resumes after the
     last committed batch. On landed records the group settings do not change
     which rows are read."""
     rows = decoded_records(read_landed_bus(spark, tables, "log_messages", topics, FILES_PER_BATCH))
-    return _land(spark, rows, f"src_kafka_group/{group}", BUS_ROW_SCHEMA)
+    return _land(spark, rows, f"src_kafka_group/{group}", BUS_ROW_SCHEMA, folder)

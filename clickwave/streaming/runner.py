@@ -36,6 +36,11 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/clickwave/{job}/{uuid.uuid4().hex}"
 
 
+def run_folder(spark: SparkSession, job: str, folder: str | None = None) -> str:
+    """``folder`` when given (to resume a job where it stopped), else a fresh one."""
+    return folder.rstrip("/") if folder else new_run_folder(spark, job)
+
+
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict[str, Any], name: str | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     if name:

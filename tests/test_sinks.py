@@ -86,3 +86,12 @@ def test_kafka_options():
     assert opts["startingOffsets"] == "earliest"
     assert topic_list(["a", " b ", ""]) == ["a", "b"]
     assert "kafka.group.id" not in kafka_options("b", "t")
+
+
+def test_cell_job_reapplied_to_same_table(spark, sf001, scratch):
+    from clickwave.plans import cells
+
+    folder = os.path.join(scratch, "cells")
+    first = sorted(tuple(r) for r in cells.sink_cell_upsert(spark, sf001, folder).collect())
+    again = sorted(tuple(r) for r in cells.sink_cell_upsert(spark, sf001, folder).collect())
+    assert first == again and len(first) > 0

@@ -192,3 +192,13 @@ def test_word_count_sums_to_tokens(spark, odd):
     wc = text.word_count(spark, odd)
     total = wc.agg(F.sum("count")).first()[0]
     assert total == text.tokenize(spark, odd).count()
+
+
+def test_rerun_with_same_folder_counts_nothing_twice(spark, sf001, scratch):
+    folder = os.path.join(scratch, "job")
+    first = {tuple(r) for r in text.stateful_word_count(spark, sf001, folder).collect()}
+    again = {tuple(r) for r in text.stateful_word_count(spark, sf001, folder).collect()}
+    assert first == again
+    c1 = {tuple(r) for r in clicks.click_stats_stream(spark, sf001, folder=os.path.join(scratch, "clicks")).collect()}
+    c2 = {tuple(r) for r in clicks.click_stats_stream(spark, sf001, folder=os.path.join(scratch, "clicks")).collect()}
+    assert c1 == c2
