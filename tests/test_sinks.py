@@ -95,3 +95,11 @@ def test_cell_job_reapplied_to_same_table(spark, sf001, scratch):
     first = sorted(tuple(r) for r in cells.sink_cell_upsert(spark, sf001, folder).collect())
     again = sorted(tuple(r) for r in cells.sink_cell_upsert(spark, sf001, folder).collect())
     assert first == again and len(first) > 0
+
+
+def test_command_line_knows_every_job_with_sql():
+    from clickwave.__main__ import JOBS
+    from clickwave.plans import reference_sql_all
+
+    assert set(reference_sql_all()) <= set(JOBS)
+    assert len(JOBS) == 56
