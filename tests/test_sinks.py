@@ -102,4 +102,4 @@ def test_command_line_knows_every_job_with_sql():
     from clickwave.plans import reference_sql_all
 
     assert set(reference_sql_all()) <= set(JOBS)
-    assert len(JOBS) == 56
+    assert len(JOBS) == 55
