@@ -61,61 +61,115 @@ def _blocks(lo: Column, hi: Column, bits: int) -> Column:
     return F.explode(F.sequence(F.shiftright(lo, bits), F.shiftright(hi, bits)))
 
 
+ADDRESS_BITS = 32
+
+
+def _prefix_blocks(lo: Column, hi: Column) -> Column:
+    """The aligned blocks ``(level, node)`` that exactly tile ``[lo, hi]``.
+
+    At level k the blocks lying wholly inside the range are the indexes
+    ``L = ceil(lo / 2^k)`` to ``R = floor((hi + 1) / 2^k) - 1``; a block is
+    maximal when its sibling is outside, which can only happen at the two
+    ends (an odd ``L`` or an even ``R``). So a range has at most two blocks
+    per level and at most 2 * 32 + 1 in all.
+    """
+    blocks = []
+    for k in range(ADDRESS_BITS):
+        left = F.shiftright(lo + ((1 << k) - 1), k)
+        right = F.shiftright(hi + 1, k) - 1
+        full = left <= right
+        blocks.append(F.when(full & (left % 2 == 1), F.struct(F.lit(k).alias("level"), left.alias("node"))))
+        blocks.append(
+            F.when(
+                full & (right % 2 == 0) & ((right != left) | (left % 2 == 0)),
+                F.struct(F.lit(k).alias("level"), right.alias("node")),
+            )
+        )
+    blocks.append(
+        F.when(
+            (lo == 0) & (hi == (1 << ADDRESS_BITS) - 1),
+            F.struct(F.lit(ADDRESS_BITS).alias("level"), F.lit(0).cast("bigint").alias("node")),
+        )
+    )
+    return F.filter(F.array(*blocks), lambda b: b.isNotNull())
+
+
+def _ancestors(address: Column) -> Column:
+    """The 33 prefix blocks ``(level, node)`` that hold an address, one per level."""
+    return F.array(
+        *[F.struct(F.lit(k).alias("level"), F.shiftright(address, k).alias("node")) for k in range(ADDRESS_BITS + 1)]
+    )
+
+
 def flatten_ranges(labelled: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """Disjoint runs ``(lo, hi, seq, region)`` from possibly overlapping ranges.
 
     ``labelled`` holds ``seq, lo, hi, region`` of valid ranges. Every address
     covered by a range belongs to exactly one run, whose ``seq`` is the widest
     covering range (ties to the largest ``seq``); adjacent runs never share a
-    ``seq``.
+    ``seq``. No step pairs ranges with each other or with segments:
 
-    1. Clip each range to the address blocks it touches.
-    2. Gather each block's cut points (clipped bounds): a block of 2^bits
-       addresses has at most 2^bits + 1 of them, so the array is bounded.
+    1. Cut points are the range starts and the addresses after range ends,
+       gathered per address block (at most 2^bits + 1 per block, so each
+       array is bounded) and chained to the next block's first cut by a
+       window over the blocks that have cuts (at most 2^(32 - bits) rows).
        Consecutive cut points delimit elementary segments.
-    3. Join segments to the pieces of their block that cover them and keep
-       the winner. The join and everything up to step 4 stay partitioned by
-       block, so no further shuffle is needed.
-    4. Merge consecutive segments with the same winner inside each block.
-    5. Only runs that touch a block edge can continue into the next block;
-       there are at most two per block, so they are merged in one ordered pass.
+    2. Every range is tiled by at most 65 aligned prefix blocks; the best
+       range per prefix block is an aggregate (combined map-side).
+    3. A segment is covered by a range exactly when one of the 33 prefix
+       blocks holding its first address tiles that range, so its winner is
+       the best of 33 equi-join lookups.
+    4. Consecutive segments with the same winner are merged inside each
+       address block; only the first and last run of a block can continue
+       across blocks, and those (at most two per block) are merged in one
+       ordered pass.
     """
-    size = 1 << bucket_bits
     ranges = labelled.select("seq", "lo", "hi", "region", (F.col("hi") - F.col("lo")).alias("width"))
-    pieces = ranges.select("*", _blocks(F.col("lo"), F.col("hi"), bucket_bits).alias("block")).select(
-        "block",
-        "seq",
-        "region",
-        "width",
-        F.greatest(F.col("lo"), F.shiftleft(F.col("block"), bucket_bits)).alias("p_lo"),
-        F.least(F.col("hi"), F.shiftleft(F.col("block"), bucket_bits) + (size - 1)).alias("p_hi"),
+    cut_rows = ranges.select(F.explode(F.array("lo", F.col("hi") + 1)).alias("cut"))
+    per_block = cut_rows.groupBy(F.shiftright("cut", bucket_bits).alias("block")).agg(
+        F.array_sort(F.collect_set("cut")).alias("cuts")
     )
-    cuts = (
-        pieces.select("block", F.explode(F.array("p_lo", F.col("p_hi") + 1)).alias("cut"))
-        .groupBy("block")
-        .agg(F.array_sort(F.collect_set("cut")).alias("cuts"))
-    )
-    n = F.size("cuts")
-    segments = cuts.select(
-        "block",
+    chained = per_block.withColumn("next_cut", F.lead(F.col("cuts")[0]).over(Window.orderBy("block")))
+    bounds = F.concat(F.col("cuts"), F.when(F.col("next_cut").isNotNull(), F.array("next_cut")).otherwise(
+        F.array().cast("array<bigint>")
+    ))
+    n = F.size(bounds)
+    segments = chained.select(
         F.inline(
             F.arrays_zip(
-                F.slice("cuts", 1, n - 1).alias("s_lo"),
-                F.transform(F.slice("cuts", 2, n - 1), lambda c: c - 1).alias("s_hi"),
+                F.slice(bounds, 1, n - 1).alias("s_lo"),
+                F.transform(F.slice(bounds, 2, n - 1), lambda c: c - 1).alias("s_hi"),
             )
-        ),
+        )
+    )
+    best_per_block = (
+        ranges.select("seq", "region", "width", F.inline(_prefix_blocks(F.col("lo"), F.col("hi"))))
+        .groupBy("level", "node")
+        .agg(F.max_by(F.struct("seq", "region", "width"), F.struct("width", "seq")).alias("b"))
     )
-    covered = segments.join(pieces, "block").filter(
-        (F.col("p_lo") <= F.col("s_lo")) & (F.col("p_hi") >= F.col("s_hi"))
+    probes = segments.select("s_lo", "s_hi", F.inline(_ancestors(F.col("s_lo"))))
+    winners = (
+        probes.join(best_per_block, ["level", "node"])
+        .groupBy("s_lo", "s_hi")
+        .agg(F.max_by("b", F.struct("b.width", "b.seq")).alias("w"))
+        .select(
+            F.shiftright("s_lo", bucket_bits).alias("block"),
+            "s_lo",
+            "s_hi",
+            F.col("w.seq").alias("seq"),
+            F.col("w.region").alias("region"),
+        )
     )
-    winners = covered.groupBy("block", "s_lo", "s_hi").agg(
-        F.max_by(F.struct("seq", "region"), F.struct("width", "seq")).alias("w")
-    ).select("block", "s_lo", "s_hi", F.col("w.seq").alias("seq"), F.col("w.region").alias("region"))
     block_runs = _merge_adjacent(winners, "block")
-    block_start = F.shiftleft(F.col("block"), bucket_bits)
-    at_edge = (F.col("lo") == block_start) | (F.col("hi") == block_start + (size - 1))
-    inner = block_runs.filter(~at_edge).select("lo", "hi", "seq", "region")
-    edges = block_runs.filter(at_edge).select(
+    in_block = Window.partitionBy("block")
+    edged = block_runs.select(
+        "*",
+        (F.col("lo") == F.min("lo").over(in_block)).alias("_first"),
+        (F.col("hi") == F.max("hi").over(in_block)).alias("_last"),
+    )
+    at_edge = F.col("_first") | F.col("_last")
+    inner = edged.filter(~at_edge).select("lo", "hi", "seq", "region")
+    edges = edged.filter(at_edge).select(
         F.lit(0).alias("all"), F.col("lo").alias("s_lo"), F.col("hi").alias("s_hi"), "seq", "region"
     )
     return inner.unionByName(_merge_adjacent(edges, "all").select("lo", "hi", "seq", "region"))

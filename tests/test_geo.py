@@ -133,3 +133,27 @@ def test_range_file_and_sheet_export(spark, scratch):
         read_ip_ranges_csv(spark, os.path.join(scratch, "bad.csv")).collect()
     with pytest.raises(Exception):
         read_ip_ranges_csv(spark, os.path.join(scratch, "missing.csv")).collect()
+
+
+def test_flatten_wide_ranges_against_sampled_addresses(spark):
+    top = (1 << 32) - 1
+    ranges = [
+        (1, 0, top, "all"),
+        (2, 0, top, "all-later"),  # same width, later line wins
+        (3, 1 << 31, top, "upper"),
+        (4, 10, 5_000_000_000 % (1 << 32), "mid"),
+        (5, 123_456, 9_999_999, "small"),
+        (6, top - 5, top, "tail"),
+    ]
+    df = spark.createDataFrame(ranges, "seq long, lo long, hi long, region string")
+    runs = sorted(tuple(r) for r in flatten_ranges(df).collect())
+    assert runs == [(0, top, 2, "all-later")]
+    df2 = spark.createDataFrame(ranges[2:], "seq long, lo long, hi long, region string")
+    runs2 = sorted(tuple(r) for r in flatten_ranges(df2).collect())
+    probes = [0, 9, 10, 11, 123_455, 123_456, 9_999_999, 10_000_000, (1 << 31) - 1, 1 << 31, top - 6, top - 5, top]
+    for a in probes:
+        got = [(s, r) for lo, hi, s, r in runs2 if lo <= a <= hi]
+        want = brute_winner(ranges[2:], a)
+        assert (got[0] if got else None) == want, a
+    for (lo1, hi1, s1, _), (lo2, hi2, s2, _) in zip(runs2, runs2[1:]):
+        assert hi1 < lo2 and not (hi1 + 1 == lo2 and s1 == s2)
