@@ -14,6 +14,8 @@ leaving ``BETWEEN`` as a residual filter inside a hash join.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -209,41 +211,77 @@ def index_blocks(index: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     )
 
 
+# Block sizes tried for lookups, coarsest first: 2^16 down to 2^8 addresses.
+BUCKET_CHOICES = (16, 18, 20, 22, 24)
+
+# Most runs a lookup may test for one address.
+MAX_RUNS_PER_BLOCK = 64
+
+
+def choose_bucket_bits(index: DataFrame, max_runs: int = MAX_RUNS_PER_BLOCK) -> int:
+    """The coarsest block size at which no block meets more than ``max_runs`` runs.
+
+    A block meets the runs that start in it plus at most one that reaches in
+    from before, so one small aggregate over the index answers this for every
+    candidate size. The finest size (256 addresses) always qualifies in
+    effect, since disjoint runs can start at most 256 times in it.
+    """
+    starts = index.select(
+        F.inline(F.array(*[F.struct(F.lit(b).alias("bits"), F.shiftright("lo", b).alias("block"))
+                           for b in BUCKET_CHOICES]))
+    )
+    busiest = {
+        r["bits"]: r["most"]
+        for r in starts.groupBy("bits", "block").count().groupBy("bits").agg(F.max("count").alias("most")).collect()
+    }
+    for bits in BUCKET_CHOICES:
+        if busiest.get(bits, 0) + 1 <= max_runs:
+            return bits
+    return BUCKET_CHOICES[-1]
+
+
+@dataclass(frozen=True)
+class RangeLookup:
+    """Index runs keyed by address block, and the block size they were keyed with."""
+
+    blocks: DataFrame
+    bucket_bits: int
+
+
 def prepare_lookup(
     index: DataFrame,
-    bucket_bits: int = BUCKET_BITS,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Materialise the block-keyed index and decide how it is joined.
-
-    The blocks are written to the session's reliable checkpoint folder (this
-    cuts the small but many-stage lineage of the flattening), then counted.
-    Only an index of at most ``broadcast_max_rows`` rows is broadcast; a larger
-    one is joined by shuffling on the block key, where adaptive execution
-    splits skewed blocks.
+    max_runs: int = MAX_RUNS_PER_BLOCK,
+) -> RangeLookup:
+    """Materialise the index, choose the block size and decide how it is joined.
+
+    The index is written to the session's reliable checkpoint folder (this
+    cuts the many-stage lineage of the flattening and lets executors that are
+    replaced read it again). The block size bounds how many runs one lookup
+    tests (see ``choose_bucket_bits``). The keyed blocks are counted, and only
+    an index of at most ``broadcast_max_rows`` rows is broadcast; a larger one
+    is joined by shuffling on the block key, where adaptive execution splits
+    skewed blocks.
     """
-    blocks = index_blocks(index, bucket_bits).checkpoint(eager=True)
+    runs = index.checkpoint(eager=True)
+    bits = choose_bucket_bits(runs, max_runs)
+    blocks = index_blocks(runs, bits).checkpoint(eager=True)
     rows = blocks.count()
-    return F.broadcast(blocks) if rows <= broadcast_max_rows else blocks
+    return RangeLookup(F.broadcast(blocks) if rows <= broadcast_max_rows else blocks, bits)
 
 
-def locate(
-    df: DataFrame,
-    ip: str,
-    lookup: DataFrame,
-    bucket_bits: int = BUCKET_BITS,
-    out: str = "region",
-) -> DataFrame:
+def locate(df: DataFrame, ip: str, lookup: RangeLookup, out: str = "region") -> DataFrame:
     """Add the region of each row's address; '未知' when the address does not
-    parse, falls in no run, or the run's label is blank. Keeps every row once."""
+    parse, falls in no run, or the run's label is blank. Keeps every row once:
+    the runs are disjoint, so at most one run of the address's block holds it."""
+    blocks = lookup.blocks
     keyed = df.withColumn("_ip_num", ipv4_to_long(ip)).withColumn(
-        "_ip_block", F.shiftright(F.col("_ip_num"), bucket_bits)
+        "_ip_block", F.shiftright(F.col("_ip_num"), lookup.bucket_bits)
     )
     cond = (
-        (keyed["_ip_block"] == lookup["_block"])
-        & (lookup["_lo"] <= keyed["_ip_num"])
-        & (keyed["_ip_num"] <= lookup["_hi"])
+        (keyed["_ip_block"] == blocks["_block"])
+        & (blocks["_lo"] <= keyed["_ip_num"])
+        & (keyed["_ip_num"] <= blocks["_hi"])
     )
-    joined = keyed.join(lookup, cond, "left")
-    cols = [c for c in df.columns]
-    return joined.select(*cols, default_label(F.col("_region"), UNKNOWN_REGION).alias(out))
+    joined = keyed.join(blocks, cond, "left")
+    return joined.select(*df.columns, default_label(F.col("_region"), UNKNOWN_REGION).alias(out))

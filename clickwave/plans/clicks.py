@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickwave.operators import metrics
 from clickwave.operators.browsers import load_rules
-from clickwave.operators.geo import prepare_lookup, range_index
+from clickwave.operators.geo import RangeLookup, prepare_lookup, range_index
 from clickwave.operators.weblog import WEBLOG_TOPICS, log_outcomes as outcomes_of
 from clickwave.operators.weblog import parse_access_log as parse
 from clickwave.operators.weblog import weblog_records
@@ -24,7 +24,7 @@ from clickwave.streaming.clicks import QUARANTINE_SCHEMA, clean_clicks, start_cl
 from clickwave.streaming.runner import DRAIN, run_folder, run_to_end
 
 
-def lookup_index(spark: SparkSession, tables: str) -> DataFrame:
+def lookup_index(spark: SparkSession, tables: str) -> RangeLookup:
     """The range index, materialised and ready to join (see ``prepare_lookup``)."""
     index = range_index(read_table(spark, tables, "ip_ranges"), read_table(spark, tables, "region_sheet"))
     return prepare_lookup(index)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickwave.operators.geo import locate
+from clickwave.operators.geo import RangeLookup, locate
 from clickwave.operators.metrics import dashboard
 from clickwave.operators.browsers import browser_of
 from clickwave.operators.weblog import classify_clicks, parse_access_log
@@ -31,7 +31,7 @@ from clickwave.streaming.runner import CLICK_TRIGGER, start
 QUARANTINE_SCHEMA = "topic STRING, partition INT, offset BIGINT, line STRING, reject_reason STRING"
 
 
-def clean_clicks(parsed: DataFrame, lookup: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
+def clean_clicks(parsed: DataFrame, lookup: RangeLookup, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """Tracked, classified and located click rows from parsed log rows."""
     clicks = classify_clicks(parsed, browser_of("user_agent", rules))
     clicks = locate(clicks, "ip", lookup)
@@ -55,7 +55,7 @@ def process_click_batch(
     batch: DataFrame,
     batch_id: int,
     *,
-    lookup: DataFrame,
+    lookup: RangeLookup,
     rules: Sequence[tuple[str, str]],
     counters: CounterTable,
     quarantine: BatchTable,
@@ -77,7 +77,7 @@ def process_click_batch(
 def start_click_stats(
     records: DataFrame,
     *,
-    lookup: DataFrame,
+    lookup: RangeLookup,
     rules: Sequence[tuple[str, str]],
     counters: CounterTable,
     quarantine: BatchTable,

@@ -157,3 +157,17 @@ def test_flatten_wide_ranges_against_sampled_addresses(spark):
         assert (got[0] if got else None) == want, a
     for (lo1, hi1, s1, _), (lo2, hi2, s2, _) in zip(runs2, runs2[1:]):
         assert hi1 < lo2 and not (hi1 + 1 == lo2 and s1 == s2)
+
+
+def test_dense_index_uses_finer_blocks(spark):
+    from clickwave.operators.geo import choose_bucket_bits
+
+    base = 10 << 24
+    runs = [(base + 10 * i, base + 10 * i + 9, i, f"r{i % 7}") for i in range(300)]
+    index = spark.createDataFrame(runs, "lo long, hi long, seq long, region string")
+    assert choose_bucket_bits(index) == 24
+    lookup = prepare_lookup(index)
+    assert lookup.bucket_bits == 24
+    ips = spark.createDataFrame([("10.0.0.0",), ("10.0.0.255",), ("10.0.11.183",), ("10.1.0.0",)], "ip string")
+    got = {r["ip"]: r["region"] for r in locate(ips, "ip", lookup).collect()}
+    assert got == {"10.0.0.0": "r0", "10.0.0.255": f"r{25 % 7}", "10.0.11.183": f"r{299 % 7}", "10.1.0.0": "未知"}
