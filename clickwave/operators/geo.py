@@ -214,6 +214,9 @@ def index_blocks(index: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
 # Block sizes tried for lookups, coarsest first: 2^16 down to 2^8 addresses.
 BUCKET_CHOICES = (16, 18, 20, 22, 24)
 
+# Negative keys unparsable addresses are spread over in a shuffled lookup.
+NULL_KEY_SPREAD = 4096
+
 # Most runs a lookup may test for one address.
 MAX_RUNS_PER_BLOCK = 64
 
@@ -275,8 +278,14 @@ def locate(df: DataFrame, ip: str, lookup: RangeLookup, out: str = "region") ->
     parse, falls in no run, or the run's label is blank. Keeps every row once:
     the runs are disjoint, so at most one run of the address's block holds it."""
     blocks = lookup.blocks
-    keyed = df.withColumn("_ip_num", ipv4_to_long(ip)).withColumn(
-        "_ip_block", F.shiftright(F.col("_ip_num"), lookup.bucket_bits)
+    keyed = df.withColumn("_ip_num", ipv4_to_long(ip))
+    # Unparsable addresses can never match; give them distinct negative keys
+    # (spread by a hash of the whole row) so that, when the index is too big
+    # to broadcast, they do not all land in the one shuffle partition of the
+    # NULL key.
+    spread_key = -1 - F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_SPREAD))
+    keyed = keyed.withColumn(
+        "_ip_block", F.coalesce(F.shiftright(F.col("_ip_num"), lookup.bucket_bits), spread_key.cast("bigint"))
     )
     cond = (
         (keyed["_ip_block"] == blocks["_block"])

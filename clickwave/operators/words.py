@@ -29,6 +29,13 @@ def words(lines: DataFrame, text: str = "value", keep: tuple[str, ...] = ()) ->
     )
 
 
+def sql_word_count(tokens: DataFrame, view: str = "words") -> DataFrame:
+    """Count words in SQL: ``tokens`` (a ``word`` column) becomes the view
+    ``words`` of its own session and ``WORD_COUNT_SQL`` runs over it."""
+    tokens.select("word").createOrReplaceTempView(view)
+    return tokens.sparkSession.sql(WORD_COUNT_SQL.replace("FROM words", f"FROM {view}"))
+
+
 def word_count(tokens: DataFrame, by: tuple[str, ...] = (), name: str = "count") -> DataFrame:
     """Occurrences per word (and per ``by`` columns), combined map-side."""
     return tokens.groupBy(*by, "word").agg(F.count(F.lit(1)).alias(name))

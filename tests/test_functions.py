@@ -122,3 +122,12 @@ def test_interval_start(spark, ts, start):
         F.date_format(interval_start(F.to_timestamp("t"), 5), "yyyy-MM-dd HH:mm:ss").alias("s")
     )
     assert df.first()["s"] == start
+
+
+def test_sql_word_count_matches_grouping(spark):
+    from clickwave.operators.words import sql_word_count, word_count, words
+
+    lines = spark.createDataFrame([("a b a",), ("b c",), ("",), (None,)], "value string")
+    toks = words(lines)
+    assert {tuple(r) for r in sql_word_count(toks).collect()} == {tuple(r) for r in word_count(toks).collect()}
+    assert {tuple(r) for r in word_count(toks).collect()} == {("a", 2), ("b", 2), ("c", 1), ("", 1)}

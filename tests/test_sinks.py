@@ -3,7 +3,6 @@
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from clickwave.operators.cells import latest_cells, rows_to_puts

@@ -1,17 +1,13 @@
 """Streams replayed over files that land one after another: restarts, replays
 and stream-equals-batch."""
 
-import datetime as dt
 import os
-import time
 from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
-from clickwave.operators.words import word_count, words
 from clickwave.plans import clicks, names, text
 from clickwave.sinks.batch_table import BatchTable
 from clickwave.sinks.counters import CounterTable
