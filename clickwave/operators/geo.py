@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from clickwave import UNKNOWN_REGION
 from clickwave.functions import default_label, ipv4_to_long
+from clickwave.workspace import new_run_folder
 
 # Addresses per lookup block: 2^16, so disjoint ranges add at most 65,536
 # block rows in total. Dense range tables can use more bits.
@@ -66,41 +67,32 @@ def _blocks(lo: Column, hi: Column, bits: int) -> Column:
 ADDRESS_BITS = 32
 
 
-def _prefix_blocks(lo: Column, hi: Column) -> Column:
-    """The aligned blocks ``(level, node)`` that exactly tile ``[lo, hi]``.
+def _prefix_blocks(ranges: DataFrame) -> DataFrame:
+    """The aligned blocks ``(level, node)`` that exactly tile each range.
 
-    At level k the blocks lying wholly inside the range are the indexes
+    At level k the blocks lying wholly inside ``[lo, hi]`` are the indexes
     ``L = ceil(lo / 2^k)`` to ``R = floor((hi + 1) / 2^k) - 1``; a block is
     maximal when its sibling is outside, which can only happen at the two
     ends (an odd ``L`` or an even ``R``). So a range has at most two blocks
-    per level and at most 2 * 32 + 1 in all.
+    per level and at most 2 * 32 + 1 in all (level 32 is the whole address
+    space). Levels are rows, so the shift amounts are columns.
     """
-    blocks = []
-    for k in range(ADDRESS_BITS):
-        left = F.shiftright(lo + ((1 << k) - 1), k)
-        right = F.shiftright(hi + 1, k) - 1
-        full = left <= right
-        blocks.append(F.when(full & (left % 2 == 1), F.struct(F.lit(k).alias("level"), left.alias("node"))))
-        blocks.append(
-            F.when(
-                full & (right % 2 == 0) & ((right != left) | (left % 2 == 0)),
-                F.struct(F.lit(k).alias("level"), right.alias("node")),
-            )
-        )
-    blocks.append(
-        F.when(
-            (lo == 0) & (hi == (1 << ADDRESS_BITS) - 1),
-            F.struct(F.lit(ADDRESS_BITS).alias("level"), F.lit(0).cast("bigint").alias("node")),
-        )
+    levels = ranges.select("*", F.explode(F.sequence(F.lit(0), F.lit(ADDRESS_BITS))).alias("level"))
+    bounds = levels.select(
+        "*",
+        F.expr("shiftright(lo + (shiftleft(1L, level) - 1), level)").alias("_left"),
+        (F.expr("shiftright(hi + 1, level)") - 1).alias("_right"),
     )
-    return F.filter(F.array(*blocks), lambda b: b.isNotNull())
-
-
-def _ancestors(address: Column) -> Column:
-    """The 33 prefix blocks ``(level, node)`` that hold an address, one per level."""
-    return F.array(
-        *[F.struct(F.lit(k).alias("level"), F.shiftright(address, k).alias("node")) for k in range(ADDRESS_BITS + 1)]
+    left_end = (F.col("_left") <= F.col("_right")) & (F.col("_left") % 2 == 1)
+    right_end = (F.col("_left") <= F.col("_right")) & (F.col("_right") % 2 == 0) & (
+        (F.col("_right") != F.col("_left")) | (F.col("_left") % 2 == 0)
+    )
+    ends = bounds.select(
+        *ranges.columns,
+        "level",
+        F.explode(F.array(F.when(left_end, F.col("_left")), F.when(right_end, F.col("_right")))).alias("node"),
     )
+    return ends.filter(F.col("node").isNotNull())
 
 
 def flatten_ranges(labelled: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
@@ -145,11 +137,13 @@ def flatten_ranges(labelled: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataF
         )
     )
     best_per_block = (
-        ranges.select("seq", "region", "width", F.inline(_prefix_blocks(F.col("lo"), F.col("hi"))))
+        _prefix_blocks(ranges)
         .groupBy("level", "node")
         .agg(F.max_by(F.struct("seq", "region", "width"), F.struct("width", "seq")).alias("b"))
     )
-    probes = segments.select("s_lo", "s_hi", F.inline(_ancestors(F.col("s_lo"))))
+    probes = segments.select(
+        "s_lo", "s_hi", F.explode(F.sequence(F.lit(0), F.lit(ADDRESS_BITS))).alias("level")
+    ).withColumn("node", F.expr("shiftright(s_lo, level)"))
     winners = (
         probes.join(best_per_block, ["level", "node"])
         .groupBy("s_lo", "s_hi")
@@ -164,17 +158,17 @@ def flatten_ranges(labelled: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataF
     )
     block_runs = _merge_adjacent(winners, "block")
     in_block = Window.partitionBy("block")
-    edged = block_runs.select(
-        "*",
-        (F.col("lo") == F.min("lo").over(in_block)).alias("_first"),
-        (F.col("hi") == F.max("hi").over(in_block)).alias("_last"),
-    )
-    at_edge = F.col("_first") | F.col("_last")
-    inner = edged.filter(~at_edge).select("lo", "hi", "seq", "region")
-    edges = edged.filter(at_edge).select(
-        F.lit(0).alias("all"), F.col("lo").alias("s_lo"), F.col("hi").alias("s_hi"), "seq", "region"
+    edge = (F.col("lo") == F.min("lo").over(in_block)) | (F.col("hi") == F.max("hi").over(in_block))
+    # Inner runs are final; edge runs (at most two per block) share one
+    # partition, where runs continuing across blocks are merged in order.
+    keyed = block_runs.select(
+        F.when(edge, F.lit(-1)).otherwise(F.col("block")).alias("part"),
+        F.col("lo").alias("s_lo"),
+        F.col("hi").alias("s_hi"),
+        "seq",
+        "region",
     )
-    return inner.unionByName(_merge_adjacent(edges, "all").select("lo", "hi", "seq", "region"))
+    return _merge_adjacent(keyed, "part").select("lo", "hi", "seq", "region")
 
 
 def _merge_adjacent(segments: DataFrame, part: str) -> DataFrame:
@@ -258,18 +252,22 @@ def prepare_lookup(
 ) -> RangeLookup:
     """Materialise the index, choose the block size and decide how it is joined.
 
-    The index is written to the session's reliable checkpoint folder (this
-    cuts the many-stage lineage of the flattening and lets executors that are
-    replaced read it again). The block size bounds how many runs one lookup
-    tests (see ``choose_bucket_bits``). The keyed blocks are counted, and only
-    an index of at most ``broadcast_max_rows`` rows is broadcast; a larger one
-    is joined by shuffling on the block key, where adaptive execution splits
-    skewed blocks.
+    The runs are written once as a table in the session's shared work folder
+    (this cuts the many-stage lineage of the flattening, computes it once,
+    and lets replaced executors read it again). The block size bounds how
+    many runs one lookup tests (see ``choose_bucket_bits``). The number of
+    block rows follows from the runs' bounds; only an index of at most
+    ``broadcast_max_rows`` block rows is broadcast, a larger one is joined by
+    shuffling on the block key, where adaptive execution splits skewed blocks.
     """
-    runs = index.checkpoint(eager=True)
+    spark = index.sparkSession
+    path = f"{new_run_folder(spark, 'range_index')}/runs"
+    index.write.parquet(path)
+    runs = spark.read.parquet(path)
     bits = choose_bucket_bits(runs, max_runs)
-    blocks = index_blocks(runs, bits).checkpoint(eager=True)
-    rows = blocks.count()
+    spans = F.shiftright("hi", bits) - F.shiftright("lo", bits) + 1
+    rows = runs.agg(F.coalesce(F.sum(spans), F.lit(0)).alias("n")).first()["n"]
+    blocks = index_blocks(runs, bits)
     return RangeLookup(F.broadcast(blocks) if rows <= broadcast_max_rows else blocks, bits)
 
 

@@ -1,19 +1,18 @@
 """Running streaming queries: work folders, triggers and completion.
 
 Checkpoints and result tables live under the session's shared checkpoint
-folder (``spark.checkpoint.dir``), which on a cluster is a distributed file
-system every executor can reach; a folder that only one machine sees would
-lose state when an executor is replaced.
+folder (see ``clickwave.workspace``).
 """
 
 from __future__ import annotations
 
-import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clickwave.workspace import new_run_folder, work_root
+
 # Live triggers: the click statistics every 10 s, the other streams every 5 s.
 CLICK_TRIGGER = {"processingTime": "10 seconds"}
 LINE_TRIGGER = {"processingTime": "5 seconds"}
@@ -21,21 +20,6 @@ LINE_TRIGGER = {"processingTime": "5 seconds"}
 DRAIN = {"availableNow": True}
 
 
-def work_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and tables (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; streaming state and result tables need a shared folder"
-        )
-    return root.rstrip("/")
-
-
-def new_run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` (checkpoint and tables beneath it)."""
-    return f"{work_root(spark)}/clickwave/{job}/{uuid.uuid4().hex}"
-
-
 def run_folder(spark: SparkSession, job: str, folder: str | None = None) -> str:
     """``folder`` when given (to resume a job where it stopped), else a fresh one."""
     return folder.rstrip("/") if folder else new_run_folder(spark, job)
