@@ -31,6 +31,7 @@ def lookup_index(spark: SparkSession, tables: str) -> RangeLookup:
 
 
 def browser_rules(spark: SparkSession, tables: str) -> list[tuple[str, str]]:
+    """The agent rules, compiled in priority order."""
     return load_rules(read_table(spark, tables, "agent_rules"))
 
 
@@ -50,22 +51,27 @@ def click_dashboard(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def total_clicks(spark: SparkSession, tables: str) -> DataFrame:
+    """The number of tracked page views (0 when there are none)."""
     return metrics.total_clicks(clean_click_log(spark, tables))
 
 
 def clicks_by_terminal(spark: SparkSession, tables: str) -> DataFrame:
+    """Tracked page views per device class, '0' desktop and '1' mobile."""
     return metrics.clicks_by(clean_click_log(spark, tables), "terminal_type", as_text=True)
 
 
 def clicks_by_browser(spark: SparkSession, tables: str) -> DataFrame:
+    """Tracked page views per browser family."""
     return metrics.clicks_by(clean_click_log(spark, tables), "browser")
 
 
 def clicks_by_region(spark: SparkSession, tables: str) -> DataFrame:
+    """Tracked page views per region of the client address (unknown included)."""
     return metrics.clicks_by(clean_click_log(spark, tables), "region")
 
 
 def clicks_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Tracked page views per day written in the log line."""
     return metrics.clicks_by(clean_click_log(spark, tables), "day")
 
 

@@ -51,6 +51,7 @@ def _field_values(spark: SparkSession, tables: str, index: int) -> DataFrame:
 
 
 def split_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """Every access-log line split on commas, trailing empty fields dropped, with the field count."""
     lines = _lines(spark, tables).filter(F.col("line").isNotNull())
     return lines.select("topic", "partition", "offset", comma_fields("line").alias("fields")).withColumn(
         "n_fields", F.size("fields")
@@ -58,10 +59,12 @@ def split_fields(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def message_values(spark: SparkSession, tables: str) -> DataFrame:
+    """Every bus record's value as UTF-8 text (invalid bytes replaced); the key is dropped."""
     return values_of(read_table(spark, tables, "log_messages"))
 
 
 def request_url(spark: SparkSession, tables: str) -> DataFrame:
+    """The URL (second space-separated token) of every distinct request field."""
     req = _field_values(spark, tables, 2).withColumnRenamed("text", "request")
     return req.select("request", field(space_tokens("request"), 1).alias("url"))
 
@@ -71,10 +74,12 @@ def _urls(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def url_type(spark: SparkSession, tables: str) -> DataFrame:
+    """The page type (home, article, about, statistics, other) of every distinct URL."""
     return _urls(spark, tables).select("url", url_type_of("url").alias("url_type"))
 
 
 def article_id(spark: SparkSession, tables: str) -> DataFrame:
+    """The article number of every distinct article URL, NULL where it has none."""
     urls = _urls(spark, tables).filter(url_type_of("url") == ARTICLE_PAGE)
     return urls.select("url", article_id_of("url").alias("article_id"))
 
@@ -85,10 +90,12 @@ def _agents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def terminal_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Desktop (0) or mobile (1) for every distinct accepted user agent."""
     return _agents(spark, tables).select("user_agent", terminal_type_of("user_agent").alias("terminal_type"))
 
 
 def browser_enrich(spark: SparkSession, tables: str) -> DataFrame:
+    """The browser family of every distinct accepted user agent, by the ordered rules."""
     rules = load_rules(read_table(spark, tables, "agent_rules"))
     return _agents(spark, tables).select("user_agent", browser_of("user_agent", rules).alias("browser"))
 
@@ -98,23 +105,28 @@ def _times(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def time_to_epoch_ms(spark: SparkSession, tables: str) -> DataFrame:
+    """Epoch milliseconds (UTC, strict) of every distinct log-time text."""
     return _times(spark, tables).select("time_text", epoch_ms("time_text").alias("epoch_ms"))
 
 
 def time_to_compact(spark: SparkSession, tables: str) -> DataFrame:
+    """``yyyyMMddHHmmss`` of every distinct valid log-time text."""
     return _times(spark, tables).select("time_text", compact_time("time_text").alias("compact"))
 
 
 def time_to_day(spark: SparkSession, tables: str) -> DataFrame:
+    """``yyyyMMdd`` of every distinct valid log-time text."""
     return _times(spark, tables).select("time_text", log_day("time_text").alias("day"))
 
 
 def strict_casts(spark: SparkSession, tables: str) -> DataFrame:
+    """The integer of every distinct status text that is a clean 32-bit integer."""
     st = _field_values(spark, tables, 3).withColumnRenamed("text", "status_text")
     return st.select("status_text", strict_int("status_text").alias("status_code"))
 
 
 def ipv4_to_long(spark: SparkSession, tables: str) -> DataFrame:
+    """The unsigned 32-bit number of every distinct client address text, NULL if not IPv4."""
     ips = _field_values(spark, tables, 0).withColumnRenamed("text", "ip")
     return ips.select("ip", ipv4_number("ip").alias("ip_num"))
 

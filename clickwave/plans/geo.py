@@ -18,14 +18,17 @@ def src_ip_ranges_csv(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def src_region_dim(spark: SparkSession, tables: str) -> DataFrame:
+    """Region code to name, the last sheet row winning among duplicate codes."""
     return region_dim(read_table(spark, tables, "region_sheet"))
 
 
 def ip_range_regions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every range line with the region name of its code (NULL when unknown)."""
     return label_ranges(read_table(spark, tables, "ip_ranges"), src_region_dim(spark, tables))
 
 
 def ip_range_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Disjoint address runs, each labelled by the widest range covering it."""
     return range_index(read_table(spark, tables, "ip_ranges"), read_table(spark, tables, "region_sheet"))
 
 

@@ -14,10 +14,12 @@ from clickwave.streaming.runner import DRAIN, run_folder, run_to_end
 
 
 def key_by_field(spark: SparkSession, tables: str) -> DataFrame:
+    """Every line keyed by its second comma field (NULL when missing)."""
     return key_lines(read_table(spark, tables, "name_lines")).select("line_id", "name", "value")
 
 
 def blacklist_flag(spark: SparkSession, tables: str) -> DataFrame:
+    """Every keyed line flagged blocked or not; names listed twice double nothing."""
     keyed = key_by_field(spark, tables).filter(F.col("name").isNotNull())
     return flag_blocked(keyed, read_table(spark, tables, "blocked_names")).select(
         "line_id", "name", "value", "blocked"
@@ -25,6 +27,7 @@ def blacklist_flag(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def src_inline_table(spark: SparkSession, tables: str) -> DataFrame:
+    """The distinct blocked names as a keyed table flagged true."""
     return flag_table(read_table(spark, tables, "blocked_names"))
 
 

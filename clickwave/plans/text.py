@@ -50,6 +50,7 @@ ALL_BUS_TOPICS = "weblog.main,weblog.mobile,notes"
 
 
 def tokenize(spark: SparkSession, tables: str) -> DataFrame:
+    """Every space-separated token of every line, with its position."""
     return tokens_of(read_table(spark, tables, "text_lines"), keep=("line_id",))
 
 
@@ -59,6 +60,7 @@ def word_count(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def event_bodies(spark: SparkSession, tables: str) -> DataFrame:
+    """Every event body decoded and trimmed of control characters and spaces."""
     return event_lines(read_table(spark, tables, "flume_events")).select("event_id", "line")
 
 
