@@ -11,6 +11,7 @@ checkpoint. A long-running stream should compact old partitions now and then.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,9 +38,7 @@ class BatchTable:
         """All batches so far (empty with the table's schema before the first write)."""
         try:
             df = spark.read.option("basePath", self.path).parquet(f"{self.path}/{BATCH_COLUMN}=*")
-        except Exception as exc:  # no batch written yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+        except AnalysisException:  # no batch written yet
             empty = spark.createDataFrame([], self.schema)
             return empty.withColumn(BATCH_COLUMN, F.lit(None).cast("bigint")) if with_batch else empty
         return df if with_batch else df.drop(BATCH_COLUMN)

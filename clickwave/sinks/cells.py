@@ -1,18 +1,22 @@
 """A wide-column cell table kept as Parquet snapshots.
 
-Each upsert merges a log of writes into the current snapshot and publishes
-the result as the next snapshot folder; readers take the newest complete
-one. Snapshots make every upsert atomic for readers and let a failed upsert
-be retried without partial state.
+Each upsert merges a log of writes into the newest snapshot and writes the
+result as the next ``snapshot=<n>`` folder; readers take the newest one,
+which Spark's partition discovery finds. A snapshot becomes visible only
+when its write commits, so an upsert is atomic for readers and a failed one
+can simply be retried.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickwave.operators.cells import CELL_KEY, merge_cells
 
-SNAPSHOT_PREFIX = "v"
+SNAPSHOT = "snapshot"
+CELL_SCHEMA = "row_key STRING, family STRING, qualifier STRING, value STRING, version BIGINT, put_id BIGINT"
 
 
 class CellTable:
@@ -20,37 +24,27 @@ class CellTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith(SNAPSHOT_PREFIX) and name[1:].isdigit() and fs.exists(done):
-                out.append(int(name[1:]))
-        return sorted(out)
+    def _latest(self) -> tuple[DataFrame | None, int]:
+        try:
+            table = self.spark.read.parquet(self.path)
+        except AnalysisException:  # no snapshot written yet
+            return None, 0
+        latest = table.agg(F.max(SNAPSHOT)).first()[0]
+        if latest is None:
+            return None, 0
+        return table.filter(F.col(SNAPSHOT) == latest).drop(SNAPSHOT), int(latest)
 
     def current(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.parquet(f"{self.path}/{SNAPSHOT_PREFIX}{versions[-1]:08d}")
+        return self._latest()[0]
 
     def upsert(self, puts: DataFrame) -> None:
-        versions = self._versions()
-        merged = merge_cells(self.current(), puts)
-        nxt = (versions[-1] + 1) if versions else 1
-        merged.write.mode("errorifexists").parquet(f"{self.path}/{SNAPSHOT_PREFIX}{nxt:08d}")
+        """Merge ``puts`` into the newest snapshot and publish the next one."""
+        current, latest = self._latest()
+        merged = merge_cells(current, puts)
+        merged.write.mode("errorifexists").parquet(f"{self.path}/{SNAPSHOT}={latest + 1}")
 
     def read(self) -> DataFrame:
-        cur = self.current()
-        if cur is None:
-            return self.spark.createDataFrame(
-                [], "row_key STRING, family STRING, qualifier STRING, value STRING, version BIGINT"
-            )
-        return cur.select(*CELL_KEY, "value", "version")
+        current = self.current()
+        if current is None:
+            current = self.spark.createDataFrame([], CELL_SCHEMA)
+        return current.select(*CELL_KEY, "value", "version")

@@ -7,6 +7,7 @@ committed files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +22,5 @@ def landed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows landed so far (empty before the first commit)."""
     try:
         return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
+    except AnalysisException:  # nothing committed yet
         return spark.createDataFrame([], schema)
