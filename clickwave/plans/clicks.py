@@ -21,7 +21,7 @@ from clickwave.sinks.counters import CounterTable
 from clickwave.sources.bus import read_landed_bus
 from clickwave.sources.tables import read_table, spread
 from clickwave.streaming.clicks import QUARANTINE_SCHEMA, clean_clicks, start_click_stats
-from clickwave.streaming.runner import DRAIN, run_folder, run_to_end
+from clickwave.streaming.runner import CLICK_TRIGGER, finish, run_folder
 
 
 def lookup_index(spark: SparkSession, tables: str) -> RangeLookup:
@@ -90,7 +90,7 @@ def log_outcomes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def click_stats_stream(
-    spark: SparkSession, tables: str, trigger: dict = DRAIN, folder: str | None = None
+    spark: SparkSession, tables: str, trigger: dict = CLICK_TRIGGER, folder: str | None = None
 ) -> DataFrame:
     """Run the click-statistics stream over the landed bus records and return
     the counter table it leaves: one row per ``(metric, field)``.
@@ -110,5 +110,5 @@ def click_stats_stream(
         checkpoint=f"{run}/checkpoint",
         trigger=trigger,
     )
-    run_to_end(query)
+    finish(query, trigger)
     return counters.totals(spark)

@@ -21,7 +21,7 @@ from clickwave.sinks.jdbc import append_jdbc
 from clickwave.sources.bus import decoded_records, read_landed_bus
 from clickwave.sources.tables import read_table, stream_table
 from clickwave.streaming.landing import landed, start_landing
-from clickwave.streaming.runner import DRAIN, run_folder, run_to_end
+from clickwave.streaming.runner import DRAIN, LINE_TRIGGER, finish, run_folder, run_to_end
 from clickwave.streaming.words import (
     RECORD_COUNT_SCHEMA,
     RUNNING_SCHEMA,
@@ -74,9 +74,10 @@ def _interval_counts(
     run = run_folder(spark, job, folder)
     sink = BatchTable(f"{run}/counts", WORD_COUNT_SCHEMA)
     q = start_interval_word_count(
-        lines, time_col=time_col, sink=sink, checkpoint=f"{run}/checkpoint", trigger=DRAIN, preview_rows=PREVIEW_ROWS
+        lines, time_col=time_col, sink=sink, checkpoint=f"{run}/checkpoint", trigger=LINE_TRIGGER,
+        preview_rows=PREVIEW_ROWS,
     )
-    run_to_end(q)
+    finish(q, LINE_TRIGGER)
     return interval_totals(spark, sink)
 
 
@@ -117,8 +118,10 @@ def kafka_message_count(
     run = run_folder(spark, "kafka_message_count", folder)
     sink = BatchTable(f"{run}/counts", RECORD_COUNT_SCHEMA)
     records = read_landed_bus(spark, tables, "log_messages", topics, FILES_PER_BATCH)
-    q = start_record_count(records, time_col="timestamp", sink=sink, checkpoint=f"{run}/checkpoint", trigger=DRAIN)
-    run_to_end(q)
+    q = start_record_count(
+        records, time_col="timestamp", sink=sink, checkpoint=f"{run}/checkpoint", trigger=LINE_TRIGGER
+    )
+    finish(q, LINE_TRIGGER)
     return record_totals(spark, sink)
 
 
@@ -164,9 +167,9 @@ def sql_word_count_stream(spark: SparkSession, tables: str, folder: str | None =
     sink = BatchTable(f"{run}/counts", SQL_COUNT_SCHEMA)
     q = start_sql_word_count(
         _text_stream(spark, tables), time_col="arrived_at", sink=sink, checkpoint=f"{run}/checkpoint",
-        trigger=DRAIN, preview_rows=PREVIEW_ROWS,
+        trigger=LINE_TRIGGER, preview_rows=PREVIEW_ROWS,
     )
-    run_to_end(q)
+    finish(q, LINE_TRIGGER)
     return interval_totals(spark, sink, value="total")
 
 
@@ -200,10 +203,10 @@ def word_count_to_db(
         time_col="arrived_at",
         sink=sink,
         checkpoint=f"{run}/checkpoint",
-        trigger=DRAIN,
+        trigger=LINE_TRIGGER,
         extra_sink=to_table,
     )
-    run_to_end(q)
+    finish(q, LINE_TRIGGER)
     if jdbc_url:
         return spark.read.jdbc(jdbc_url, "wordcount", properties=jdbc_properties or {})
     return target.read(spark)
@@ -214,8 +217,10 @@ def stateful_word_count(spark: SparkSession, tables: str, folder: str | None = N
     again to resume from its checkpoint."""
     run = run_folder(spark, "stateful_word_count", folder)
     sink = BatchTable(f"{run}/totals", RUNNING_SCHEMA)
-    q = start_running_word_count(_text_stream(spark, tables), sink=sink, checkpoint=f"{run}/checkpoint", trigger=DRAIN)
-    run_to_end(q)
+    q = start_running_word_count(
+        _text_stream(spark, tables), sink=sink, checkpoint=f"{run}/checkpoint", trigger=LINE_TRIGGER
+    )
+    finish(q, LINE_TRIGGER)
     return latest_totals(spark, sink)
 
 
@@ -223,15 +228,17 @@ def stream_custom_state(spark: SparkSession, tables: str, folder: str | None = N
     """Per-word state folded by a user function (here the running total)."""
     run = run_folder(spark, "custom_state", folder)
     sink = BatchTable(f"{run}/states", STATE_SCHEMA)
-    q = start_custom_state(_text_stream(spark, tables), sink=sink, checkpoint=f"{run}/checkpoint", trigger=DRAIN)
-    run_to_end(q)
+    q = start_custom_state(
+        _text_stream(spark, tables), sink=sink, checkpoint=f"{run}/checkpoint", trigger=LINE_TRIGGER
+    )
+    finish(q, LINE_TRIGGER)
     return current_states(spark, sink)
 
 
 def _land(spark: SparkSession, rows: DataFrame, job: str, schema: str, folder: str | None = None) -> DataFrame:
     run = run_folder(spark, job, folder)
-    q = start_landing(rows, path=f"{run}/rows", checkpoint=f"{run}/checkpoint", trigger=DRAIN)
-    run_to_end(q)
+    q = start_landing(rows, path=f"{run}/rows", checkpoint=f"{run}/checkpoint", trigger=LINE_TRIGGER)
+    finish(q, LINE_TRIGGER)
     return landed(spark, f"{run}/rows", schema)
 
 

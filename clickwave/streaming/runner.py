@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickwave.workspace import new_run_folder, work_root
+from clickwave.workspace import new_run_folder
 
 # Live triggers: the click statistics every 10 s, the other streams every 5 s.
 CLICK_TRIGGER = {"processingTime": "10 seconds"}
@@ -41,3 +41,18 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
     err = query.exception()
     if err is not None:
         raise err
+
+
+def finish(query: StreamingQuery, trigger: dict[str, Any], timeout_s: float | None = None) -> None:
+    """Bring a replay to its end: a draining query stops by itself; a query
+    on a processing-time trigger processes everything available, then stops."""
+    if trigger.get("availableNow") or trigger.get("once"):
+        run_to_end(query, timeout_s)
+        return
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    err = query.exception()
+    if err is not None:
+        raise err
