@@ -10,7 +10,7 @@ from clickwave.operators.blacklist import key_by_field as key_lines
 from clickwave.sinks.batch_table import BatchTable
 from clickwave.sources.tables import read_table, stream_table
 from clickwave.streaming.blacklist import PASSED_SCHEMA, start_blacklist
-from clickwave.streaming.runner import LINE_TRIGGER, finish, run_folder
+from clickwave.streaming.runner import DRAIN, finish, run_folder
 
 
 def key_by_field(spark: SparkSession, tables: str) -> DataFrame:
@@ -42,7 +42,7 @@ def blacklist_stream(spark: SparkSession, tables: str, folder: str | None = None
         passed=passed,
         quarantine=quarantine,
         checkpoint=f"{run}/checkpoint",
-        trigger=LINE_TRIGGER,
+        trigger=DRAIN,
     )
-    finish(q, LINE_TRIGGER)
+    finish(q, DRAIN)
     return passed.read(spark)

@@ -21,7 +21,7 @@ from clickwave.sinks.jdbc import append_jdbc
 from clickwave.sources.bus import decoded_records, read_landed_bus
 from clickwave.sources.tables import read_table, stream_table
 from clickwave.streaming.landing import landed, start_landing
-from clickwave.streaming.runner import DRAIN, LINE_TRIGGER, finish, run_folder, run_to_end
+from clickwave.streaming.runner import DRAIN, finish, run_folder, run_to_end
 from clickwave.streaming.words import (
     RECORD_COUNT_SCHEMA,
     RUNNING_SCHEMA,
@@ -42,6 +42,11 @@ from clickwave.streaming.words import (
 # Files per micro-batch when replaying a landed table.
 FILES_PER_BATCH = 1
 
+# Replays of landed tables process all available input in bounded batches
+# and stop; live jobs built with the streaming functions keep their 5-second
+# processing-time trigger.
+REPLAY_TRIGGER = DRAIN
+
 # Rows of each batch's counts printed to the console.
 PREVIEW_ROWS = 10
 
@@ -74,10 +79,10 @@ def _interval_counts(
     run = run_folder(spark, job, folder)
     sink = BatchTable(f"{run}/counts", WORD_COUNT_SCHEMA)
     q = start_interval_word_count(
-        lines, time_col=time_col, sink=sink, checkpoint=f"{run}/checkpoint", trigger=LINE_TRIGGER,
+        lines, time_col=time_col, sink=sink, checkpoint=f"{run}/checkpoint", trigger=REPLAY_TRIGGER,
         preview_rows=PREVIEW_ROWS,
     )
-    finish(q, LINE_TRIGGER)
+    finish(q, REPLAY_TRIGGER)
     return interval_totals(spark, sink)
 
 
@@ -119,9 +124,9 @@ def kafka_message_count(
     sink = BatchTable(f"{run}/counts", RECORD_COUNT_SCHEMA)
     records = read_landed_bus(spark, tables, "log_messages", topics, FILES_PER_BATCH)
     q = start_record_count(
-        records, time_col="timestamp", sink=sink, checkpoint=f"{run}/checkpoint", trigger=LINE_TRIGGER
+        records, time_col="timestamp", sink=sink, checkpoint=f"{run}/checkpoint", trigger=REPLAY_TRIGGER
     )
-    finish(q, LINE_TRIGGER)
+    finish(q, REPLAY_TRIGGER)
     return record_totals(spark, sink)
 
 
@@ -167,9 +172,9 @@ def sql_word_count_stream(spark: SparkSession, tables: str, folder: str | None =
     sink = BatchTable(f"{run}/counts", SQL_COUNT_SCHEMA)
     q = start_sql_word_count(
         _text_stream(spark, tables), time_col="arrived_at", sink=sink, checkpoint=f"{run}/checkpoint",
-        trigger=LINE_TRIGGER, preview_rows=PREVIEW_ROWS,
+        trigger=REPLAY_TRIGGER, preview_rows=PREVIEW_ROWS,
     )
-    finish(q, LINE_TRIGGER)
+    finish(q, REPLAY_TRIGGER)
     return interval_totals(spark, sink, value="total")
 
 
@@ -203,10 +208,10 @@ def word_count_to_db(
         time_col="arrived_at",
         sink=sink,
         checkpoint=f"{run}/checkpoint",
-        trigger=LINE_TRIGGER,
+        trigger=REPLAY_TRIGGER,
         extra_sink=to_table,
     )
-    finish(q, LINE_TRIGGER)
+    finish(q, REPLAY_TRIGGER)
     if jdbc_url:
         return spark.read.jdbc(jdbc_url, "wordcount", properties=jdbc_properties or {})
     return target.read(spark)
@@ -218,9 +223,9 @@ def stateful_word_count(spark: SparkSession, tables: str, folder: str | None = N
     run = run_folder(spark, "stateful_word_count", folder)
     sink = BatchTable(f"{run}/totals", RUNNING_SCHEMA)
     q = start_running_word_count(
-        _text_stream(spark, tables), sink=sink, checkpoint=f"{run}/checkpoint", trigger=LINE_TRIGGER
+        _text_stream(spark, tables), sink=sink, checkpoint=f"{run}/checkpoint", trigger=REPLAY_TRIGGER
     )
-    finish(q, LINE_TRIGGER)
+    finish(q, REPLAY_TRIGGER)
     return latest_totals(spark, sink)
 
 
@@ -229,16 +234,16 @@ def stream_custom_state(spark: SparkSession, tables: str, folder: str | None = N
     run = run_folder(spark, "custom_state", folder)
     sink = BatchTable(f"{run}/states", STATE_SCHEMA)
     q = start_custom_state(
-        _text_stream(spark, tables), sink=sink, checkpoint=f"{run}/checkpoint", trigger=LINE_TRIGGER
+        _text_stream(spark, tables), sink=sink, checkpoint=f"{run}/checkpoint", trigger=REPLAY_TRIGGER
     )
-    finish(q, LINE_TRIGGER)
+    finish(q, REPLAY_TRIGGER)
     return current_states(spark, sink)
 
 
 def _land(spark: SparkSession, rows: DataFrame, job: str, schema: str, folder: str | None = None) -> DataFrame:
     run = run_folder(spark, job, folder)
-    q = start_landing(rows, path=f"{run}/rows", checkpoint=f"{run}/checkpoint", trigger=LINE_TRIGGER)
-    finish(q, LINE_TRIGGER)
+    q = start_landing(rows, path=f"{run}/rows", checkpoint=f"{run}/checkpoint", trigger=REPLAY_TRIGGER)
+    finish(q, REPLAY_TRIGGER)
     return landed(spark, f"{run}/rows", schema)
 
 

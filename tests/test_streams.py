@@ -198,3 +198,11 @@ def test_rerun_with_same_folder_counts_nothing_twice(spark, sf001, scratch):
     c1 = {tuple(r) for r in clicks.click_stats_stream(spark, sf001, folder=os.path.join(scratch, "clicks")).collect()}
     c2 = {tuple(r) for r in clicks.click_stats_stream(spark, sf001, folder=os.path.join(scratch, "clicks")).collect()}
     assert c1 == c2
+
+
+def test_click_stream_on_live_trigger_matches_drain(spark, sf001):
+    from clickwave.streaming.runner import CLICK_TRIGGER
+
+    live = {tuple(r) for r in clicks.click_stats_stream(spark, sf001, trigger=CLICK_TRIGGER).collect()}
+    drained = {tuple(r) for r in clicks.click_stats_stream(spark, sf001).collect()}
+    assert live == drained and live
