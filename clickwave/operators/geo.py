@@ -141,9 +141,15 @@ def flatten_ranges(labelled: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataF
         .groupBy("level", "node")
         .agg(F.max_by(F.struct("seq", "region", "width"), F.struct("width", "seq")).alias("b"))
     )
-    probes = segments.select(
-        "s_lo", "s_hi", F.explode(F.sequence(F.lit(0), F.lit(ADDRESS_BITS))).alias("level")
-    ).withColumn("node", F.expr("shiftright(s_lo, level)"))
+    # Only levels that some range uses are probed: at most 33 rows, so the
+    # list is broadcast. This also skips the top levels, whose few nodes
+    # would otherwise receive a probe from every segment.
+    used_levels = F.broadcast(best_per_block.select("level").distinct())
+    probes = (
+        segments.select("s_lo", "s_hi", F.explode(F.sequence(F.lit(0), F.lit(ADDRESS_BITS))).alias("level"))
+        .join(used_levels, "level")
+        .withColumn("node", F.expr("shiftright(s_lo, level)"))
+    )
     winners = (
         probes.join(best_per_block, ["level", "node"])
         .groupBy("s_lo", "s_hi")
