@@ -206,3 +206,33 @@ def test_click_stream_on_live_trigger_matches_drain(spark, sf001):
     live = {tuple(r) for r in clicks.click_stats_stream(spark, sf001, trigger=CLICK_TRIGGER).collect()}
     drained = {tuple(r) for r in clicks.click_stats_stream(spark, sf001).collect()}
     assert live == drained and live
+
+
+def test_live_file_and_event_apps(spark, sf001, scratch):
+    from clickwave.streaming import apps
+    from clickwave.streaming.runner import LINE_TRIGGER, finish
+
+    # file contents are made up for the test
+    watched = os.path.join(scratch, "watched")
+    os.makedirs(watched)
+    with open(os.path.join(watched, "a.txt"), "w") as fh:
+        fh.write("a b a\nb c\n")
+    folder = os.path.join(scratch, "files-job")
+    finish(apps.file_word_count(spark, watched, folder), LINE_TRIGGER)
+    counts = BatchTable(os.path.join(folder, "counts"), "batch_start timestamp, word string, count long")
+    got = Counter()
+    for r in counts.read(spark).collect():
+        got[r["word"]] += r["count"]
+    assert got == Counter({"a": 2, "b": 2, "c": 1})
+
+    landing = os.path.join(scratch, "events")
+    os.makedirs(landing)
+    events = pq.read_table(f"{sf001}/flume_events.parquet").select(["agent_host", "received_at", "body"])
+    pq.write_table(events, os.path.join(landing, "part-0.parquet"))
+    pull = os.path.join(scratch, "pull-job")
+    finish(apps.flume_pull_word_count(spark, landing, pull), {"availableNow": True})
+    finish(apps.flume_pull_word_count(spark, landing, pull), {"availableNow": True})
+    from clickwave.streaming.words import interval_totals
+
+    drained = {tuple(r) for r in interval_totals(spark, BatchTable(os.path.join(pull, "counts"), "batch_start timestamp, word string, count long")).collect()}
+    assert drained == {tuple(r) for r in text.flume_push_word_count(spark, sf001).collect()}
