@@ -221,24 +221,43 @@ NULL_KEY_SPREAD = 4096
 MAX_RUNS_PER_BLOCK = 64
 
 
-def choose_bucket_bits(index: DataFrame, max_runs: int = MAX_RUNS_PER_BLOCK) -> int:
-    """The coarsest block size at which no block meets more than ``max_runs`` runs.
+def block_stats(index: DataFrame) -> dict[int, tuple[int, int]]:
+    """For every candidate block size: (most runs starting in one block, block rows).
 
     A block meets the runs that start in it plus at most one that reaches in
-    from before, so one small aggregate over the index answers this for every
-    candidate size. The finest size (256 addresses) always qualifies in
-    effect, since disjoint runs can start at most 256 times in it.
+    from before; the block rows are what the keyed index will hold. One small
+    aggregate over the index answers both for every candidate size.
     """
-    starts = index.select(
-        F.inline(F.array(*[F.struct(F.lit(b).alias("bits"), F.shiftright("lo", b).alias("block"))
-                           for b in BUCKET_CHOICES]))
+    keyed = index.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(b).alias("bits"),
+                        F.shiftright("lo", b).alias("block"),
+                        (F.shiftright("hi", b) - F.shiftright("lo", b) + 1).alias("span"),
+                    )
+                    for b in BUCKET_CHOICES
+                ]
+            )
+        )
     )
-    busiest = {
-        r["bits"]: r["most"]
-        for r in starts.groupBy("bits", "block").count().groupBy("bits").agg(F.max("count").alias("most")).collect()
-    }
+    per_block = keyed.groupBy("bits", "block").agg(F.count(F.lit(1)).alias("runs"), F.sum("span").alias("span"))
+    rows = per_block.groupBy("bits").agg(F.max("runs").alias("most"), F.sum("span").alias("rows")).collect()
+    return {r["bits"]: (r["most"], r["rows"]) for r in rows}
+
+
+def choose_bucket_bits(
+    index: DataFrame, max_runs: int = MAX_RUNS_PER_BLOCK, stats: dict[int, tuple[int, int]] | None = None
+) -> int:
+    """The coarsest block size at which no block meets more than ``max_runs`` runs.
+
+    The finest size (256 addresses) always qualifies in effect, since
+    disjoint runs can start at most 256 times in it.
+    """
+    stats = block_stats(index) if stats is None else stats
     for bits in BUCKET_CHOICES:
-        if busiest.get(bits, 0) + 1 <= max_runs:
+        if stats.get(bits, (0, 0))[0] + 1 <= max_runs:
             return bits
     return BUCKET_CHOICES[-1]
 
@@ -270,9 +289,9 @@ def prepare_lookup(
     path = f"{new_run_folder(spark, 'range_index')}/runs"
     index.write.parquet(path)
     runs = spark.read.parquet(path)
-    bits = choose_bucket_bits(runs, max_runs)
-    spans = F.shiftright("hi", bits) - F.shiftright("lo", bits) + 1
-    rows = runs.agg(F.coalesce(F.sum(spans), F.lit(0)).alias("n")).first()["n"]
+    stats = block_stats(runs)
+    bits = choose_bucket_bits(runs, max_runs, stats)
+    rows = stats.get(bits, (0, 0))[1]
     blocks = index_blocks(runs, bits)
     return RangeLookup(F.broadcast(blocks) if rows <= broadcast_max_rows else blocks, bits)
 

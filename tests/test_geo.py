@@ -171,3 +171,13 @@ def test_dense_index_uses_finer_blocks(spark):
     ips = spark.createDataFrame([("10.0.0.0",), ("10.0.0.255",), ("10.0.11.183",), ("10.1.0.0",)], "ip string")
     got = {r["ip"]: r["region"] for r in locate(ips, "ip", lookup).collect()}
     assert got == {"10.0.0.0": "r0", "10.0.0.255": f"r{25 % 7}", "10.0.11.183": f"r{299 % 7}", "10.1.0.0": "未知"}
+
+
+def test_block_stats_count_the_keyed_rows(spark, odd):
+    from clickwave.operators.geo import BUCKET_CHOICES, block_stats, index_blocks
+    from clickwave.sources.tables import read_table
+
+    index = range_index(read_table(spark, odd, "ip_ranges"), read_table(spark, odd, "region_sheet"))
+    stats = block_stats(index)
+    for bits in (BUCKET_CHOICES[0], BUCKET_CHOICES[-1]):
+        assert stats[bits][1] == index_blocks(index, bits).count()
