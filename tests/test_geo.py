@@ -181,3 +181,31 @@ def test_block_stats_count_the_keyed_rows(spark, odd):
     stats = block_stats(index)
     for bits in (BUCKET_CHOICES[0], BUCKET_CHOICES[-1]):
         assert stats[bits][1] == index_blocks(index, bits).count()
+
+
+def test_shuffled_lookup_with_a_hot_address_matches_broadcast(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from clickwave.sources.tables import read_table
+
+    index = range_index(read_table(spark, sf001, "ip_ranges"), read_table(spark, sf001, "region_sheet"))
+    # a third of the rows come from one client, and some addresses do not parse
+    ips = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("211.165.74.237"))
+        .when(F.col("id") % 7 == 0, F.lit("not-an-address"))
+        .otherwise(F.concat_ws(".", *(F.pmod(F.col("id") * m, 256).cast("string") for m in (7, 13, 29, 31))))
+        .alias("ip")
+    )
+    broadcast = {tuple(r) for r in locate(ips, "ip", prepare_lookup(index)).groupBy("ip", "region").count().collect()}
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lookup = prepare_lookup(index, broadcast_max_rows=0)
+        located = locate(ips, "ip", lookup)
+        plan = located._jdf.queryExecution().executedPlan().toString()
+        shuffled = {tuple(r) for r in located.groupBy("ip", "region").count().collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" not in plan
+    assert shuffled == broadcast
+    assert sum(c for _, _, c in shuffled) == 30000
