@@ -6,10 +6,12 @@ first flattened into disjoint runs (the widest covering range wins, then the
 later line), so that locating an address is a plain lookup that returns one
 label per address.
 
-Spark has no interval join: ``BETWEEN`` alone plans a nested-loop join. Both
-the flattening and the lookup therefore key every range by the address
-blocks it touches (``address >> bucket_bits``) and equi-join on that block,
-leaving ``BETWEEN`` as a residual filter inside a hash join.
+Spark has no interval join: ``BETWEEN`` alone plans a nested-loop join.
+The flattening therefore works with aligned prefix blocks and equi-joins
+(see ``flatten_ranges``), and the lookup keys every run by the address
+blocks it touches (``address >> bits``, the block size chosen so that one
+address meets few runs) and equi-joins on that block, leaving ``BETWEEN`` as
+a residual filter inside a hash join.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ from clickwave import UNKNOWN_REGION
 from clickwave.functions import default_label, ipv4_to_long
 from clickwave.workspace import new_run_folder
 
-# Addresses per lookup block: 2^16, so disjoint ranges add at most 65,536
-# block rows in total. Dense range tables can use more bits.
+# Address block (2^16 addresses) that groups the cut points while flattening:
+# a block holds at most 2^16 + 1 cut points, and there are at most 2^16 blocks.
 BUCKET_BITS = 16
 
 # Largest number of index block rows that is broadcast to every executor.
