@@ -27,15 +27,22 @@ def text_file_lines(
     folder: str,
     max_files_per_trigger: int | None = None,
     glob: str | None = None,
+    numbered: bool = True,
 ) -> DataFrame:
     """Stream the lines of text files as they land in ``folder``.
 
-    Each file is read whole and split into numbered lines (LF, CR or CRLF),
-    so the output is ``file_name, line_no, arrived_at, value``; every file is
-    read once, including files present at the first start. ``arrived_at`` is
-    the file's modification time.
+    Output ``file_name, line_no, arrived_at, value``; every file is read once,
+    including files present at the first start, and ``arrived_at`` is the
+    file's modification time. Lines end at LF, CR or CRLF.
+
+    With ``numbered`` each file is read whole and split into numbered lines,
+    which suits the many small files of a landing folder. Without it the
+    files are read by Spark's line reader, which splits large files across
+    tasks; ``line_no`` is then NULL, as the reader keeps no positions.
     """
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("text")
+    if numbered:
+        reader = reader.option("wholetext", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
@@ -45,6 +52,8 @@ def text_file_lines(
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         "value",
     )
+    if not numbered:
+        return files.select("file_name", F.lit(None).cast("int").alias("line_no"), "arrived_at", "value")
     body = F.regexp_replace("value", r"(?:\r\n|\r|\n)\z", "")
     lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
         F.split(body, r"\r\n|\r|\n", -1)

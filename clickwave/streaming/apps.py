@@ -73,8 +73,9 @@ def file_word_count(
     trigger: dict = LINE_TRIGGER,
 ) -> StreamingQuery:
     """Word counts of the text files landing in ``watched``; files present at
-    the first start are counted too, and each file once."""
-    lines = text_file_lines(spark, watched, files_per_batch)
+    the first start are counted too, and each file once. Large files are
+    split across tasks (no line numbers are needed to count words)."""
+    lines = text_file_lines(spark, watched, files_per_batch, numbered=False)
     return _interval_app(spark, lines, "arrived_at", "file_word_count", folder, trigger)
 
 
