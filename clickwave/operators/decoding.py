@@ -18,9 +18,6 @@ CHARSET_BY_MARK = (
 )
 FALLBACK_CHARSET = "GBK"
 
-# Charsets the JVM decoder handles; the fallback is decoded in Python.
-_JVM_CHARSETS = ("UTF-16LE", "UTF-16BE", "US-ASCII")
-
 LINE_END = r"\r\n|\r|\n"
 
 
@@ -41,7 +38,7 @@ def sniff_charset(content: str = "content", fallback: str = FALLBACK_CHARSET):
 
 @F.pandas_udf(StringType())
 def _decode_python(content: pd.Series, charset: pd.Series) -> pd.Series:
-    """Decode whole files in charsets the JVM decoder refuses (such as GBK)."""
+    """Decode whole files, replacing invalid sequences (NULL content stays NULL)."""
     return pd.Series(
         [None if b is None else bytes(b).decode(c, errors="replace") for b, c in zip(content, charset)],
         dtype=object,
@@ -49,19 +46,17 @@ def _decode_python(content: pd.Series, charset: pd.Series) -> pd.Series:
 
 
 def decode_files(files: DataFrame, content: str = "content") -> DataFrame:
-    """Add ``charset`` and the decoded ``text`` of each whole file, byte-order mark removed."""
+    """Add ``charset`` and the decoded ``text`` of each whole file, byte-order mark removed.
+
+    UTF-8 is decoded on the JVM. The other charsets go through a small
+    Arrow-batched helper, because Spark's ``decode`` rejects GBK and fails
+    the whole job on one malformed byte; there, as in UTF-8, each invalid
+    sequence becomes U+FFFD.
+    """
     df = files.withColumn("charset", sniff_charset(content))
     cs = F.col("charset")
     raw = F.col(content)
-    jvm = None
-    for name in _JVM_CHARSETS:
-        branch = F.decode(raw, name)
-        jvm = F.when(cs == name, branch) if jvm is None else jvm.when(cs == name, branch)
-    text = (
-        F.when(cs == "UTF-8", utf8_text(raw))
-        .when(cs.isin(*_JVM_CHARSETS), jvm)
-        .otherwise(_decode_python(F.when(~cs.isin("UTF-8", *_JVM_CHARSETS), raw), cs))
-    )
+    text = F.when(cs == "UTF-8", utf8_text(raw)).otherwise(_decode_python(F.when(cs != "UTF-8", raw), cs))
     bom = "\ufeff"
     return df.withColumn("text", F.regexp_replace(text, f"\\A{bom}", ""))
 

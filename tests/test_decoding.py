@@ -68,3 +68,13 @@ def test_event_bodies_match_python(spark, request, folder_name):
         expected[row["event_id"]] = line
     got = {r["event_id"]: r["line"] for r in text.event_bodies(spark, folder).collect()}
     assert got == expected
+
+
+def test_corrupt_files_decode_with_replacement(spark):
+    from clickwave.operators.decoding import decode_files, file_lines
+
+    # deliberately corrupted bytes, made up for the test
+    rows = [("odd", b"\xff\xfea\x00b"), ("ascii", b"\\u,\xff\n"), ("gbk", b"\x81")]
+    df = spark.createDataFrame(rows, "path string, content binary")
+    got = sorted(tuple(r) for r in file_lines(decode_files(df)).collect())
+    assert got == [("ascii", "US-ASCII", 1, "\\u,\ufffd"), ("gbk", "GBK", 1, "\ufffd"), ("odd", "UTF-16LE", 1, "a\ufffd")]
