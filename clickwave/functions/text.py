@@ -15,6 +15,9 @@ STRICT_INT_PATTERN = r"\A[+-]?[0-9]+\z"
 CONTROL_EDGES_PATTERN = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 
+_REGEX_SPECIALS = set(".^$*+?()[]{}|\\")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -29,7 +32,11 @@ def split_dropping_trailing(text: Column | str, sep_regex: str) -> Column:
     the text (``$`` would also match before a final line terminator).
     """
     text = _col(text)
-    trimmed = F.regexp_replace(text, f"(?:{sep_regex})+\\z", "")
+    if len(sep_regex) == 1 and sep_regex not in _REGEX_SPECIALS:
+        # one literal character: trimming it is linear, however long the run
+        trimmed = F.rtrim(text, F.lit(sep_regex))
+    else:
+        trimmed = F.regexp_replace(text, f"(?:{sep_regex})+\\z", "")
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))
