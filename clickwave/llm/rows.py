@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +45,15 @@ def saved(table: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(folder)
 
 
+def sent(spark: SparkSession, value: object) -> Callable[[], object]:
+    """Send an object of this package to all tasks; the result is called there, once a task.
+
+    It travels with its code, so executors need not have the package.
+    """
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: cloudpickle.loads(shared.value)
+
+
 def keyed(docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """``document`` (the kept columns), ``id``, ``version`` and ``text`` of every row."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -68,23 +78,26 @@ def with_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
 def annotate(
     docs: DataFrame,
     reader: Callable[[], Callable[[list[bytes]], Sequence[Sequence]]],
-    fields: T.StructType,
+    fields: str,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add what a Python function finds in each text, one row per document.
 
     ``reader()`` runs once per task and returns a function from a batch of
-    UTF-8 texts to one sequence per field.
+    UTF-8 texts to one sequence for each of ``fields``.
     """
     bound_batches(docs.sparkSession)
     rows = keyed(docs, keep).select("document", F.col("text").cast("binary").alias("text"))
-    schema = T.StructType([rows.schema["document"], *fields])
+    results = T.StructType.fromDDL(fields)
+    schema = T.StructType([rows.schema["document"], *results])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        arrow, read = to_arrow_schema(fields), reader()
+        arrow, read = to_arrow_schema(results), reader()
         for batch in batches:
+            if not len(batch):
+                continue
             found = read(batch.column(1).to_pylist())
             columns = [pa.array(values, field.type) for values, field in zip(found, arrow)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["document", *arrow.names])

@@ -9,8 +9,8 @@ def make_docs(spark):
     """Documents with columns whose names the operators use themselves."""
 
     def make(texts, ids=None):
-        rows = [(i, t, "en", i) for i, t in zip(ids or range(1, len(texts) + 1), texts)]
-        return spark.createDataFrame(rows, "doc_id long, text string, kept string, id long").repartition(3)
+        rows = [(i, t, "en", i, "x") for i, t in zip(ids or range(1, len(texts) + 1), texts)]
+        return spark.createDataFrame(rows, "doc_id long, text string, lang string, id long, kept string").repartition(3)
 
     return make
 
