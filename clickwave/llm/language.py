@@ -12,14 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwave.llm.rows import annotate, documents, sent
-from clickwave.llm.words import mixed
 
-BUCKETS, DIMENSIONS = 2**15, 16
+BUCKET_BITS, DIMENSIONS = 15, 16
 #: About so many documents of each language are used for training, cut into snippets of 1 to 40 words.
 SAMPLE_DOCS, SNIPPETS = 500, 4
 EPOCHS, BATCH, RATE = 5, 32, 4.0
@@ -31,15 +29,14 @@ FIELDS = "lang_pred string, score double, rejected boolean"
 _NOT_LETTERS = bytes(b if b >= 128 or chr(b).isalpha() or b == 39 else 32 for b in range(256))
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NOT_LETTERS).lower().split()
-
-
-def subwords(word: bytes) -> np.ndarray:
-    """Table rows of a word and of its runs of one to four characters, its ends marked."""
-    chars = f"<{word[:200].decode(errors='ignore')}>"
-    runs = {chars[a : a + n] for n in (1, 2, 3, 4) for a in range(len(chars) - n + 1)} | {chars}
-    return np.array([xxhash.xxh3_64_intdigest(run) % BUCKETS for run in sorted(runs)], np.int64)
+def subwords(text: bytes) -> np.ndarray:
+    """Table rows of all runs of one to four bytes in a text's lower-cased words, blanks marking their ends."""
+    chars = np.frombuffer(b" %s " % b" ".join(text.translate(_NOT_LETTERS).lower().split()), np.uint8).astype(np.uint32)
+    runs, rows = np.zeros(len(chars) + 1, np.uint32), []
+    for size in range(1, min(4, len(chars)) + 1):
+        runs = runs[:-1] * np.uint32(0x01000193) + chars[size - 1 :] + np.uint32(size)
+        rows.append(runs * np.uint32(0x9E3779B1) >> np.uint32(32 - BUCKET_BITS))
+    return np.concatenate(rows)
 
 
 def has_letter(text: bytes) -> bool:
@@ -54,14 +51,14 @@ class LanguageModel:
         random = np.random.default_rng(seed)
         snippets = []
         for text, language in texts:
-            words = _words(text)
+            words = text.split()
             for _ in range(SNIPPETS if words else 0):
                 size = int(random.integers(1, 41))
                 at = int(random.integers(0, max(1, len(words) - size + 1)))
-                snippets.append((np.concatenate([subwords(w) for w in words[at : at + size]]), language))
+                snippets.append((subwords(b" ".join(words[at : at + size])), language))
         snippets = [snippets[i] for i in random.permutation(len(snippets))]
         held, used = snippets[: len(snippets) // 5], snippets[len(snippets) // 5 :]
-        self.table = random.uniform(-1, 1, (BUCKETS, DIMENSIONS)) / DIMENSIONS
+        self.table = random.uniform(-1, 1, (2**BUCKET_BITS, DIMENSIONS)) / DIMENSIONS
         self.weights = np.zeros((DIMENSIONS, len(languages)))
         shares = np.bincount([y for _, y in used], minlength=len(languages)) / max(1, len(used))
         for step in range(total := EPOCHS * (len(used) // BATCH + 1)):
@@ -97,33 +94,19 @@ class LanguageModel:
         self.threshold = float(np.quantile(self._softmax(logits / self.temperature).max(1), REJECTED))
 
     def predictor(self) -> Callable[[list[bytes]], tuple]:
-        """Texts to languages, scores and rejections; the part of each word in the result is remembered."""
-        languages, votes = self.languages, self.table @ self.weights
-        known: dict[bytes, int] = {}
-        parts = np.zeros((1024, len(languages) + 1))
-
-        def number(word: bytes) -> int:
-            nonlocal parts
-            if len(known) == len(parts):
-                parts = np.concatenate([parts, np.zeros_like(parts)])
-            rows = subwords(word)
-            parts[len(known)] = [*votes[rows].sum(0), len(rows)]
-            known[word] = len(known)
-            return known[word]
+        """Texts to languages, scores and rejections, from the summed votes of their subwords."""
+        votes = self.table @ self.weights
 
         def predict(texts: list[bytes]) -> tuple:
             found = []
-            if len(known) > 500_000:
-                known.clear()
             for text in texts:
-                if not languages or not has_letter(text):
+                if not self.languages or not has_letter(text):
                     found.append((UNKNOWN, 0.0, True))
                     continue
-                numbers = [n if (n := known.get(word)) is not None else number(word) for word in _words(text)]
-                total = parts[numbers].sum(0)
-                chances = self._softmax(total[:-1] / max(1.0, total[-1]) / self.temperature)
+                counts = np.bincount(subwords(text), minlength=len(votes))
+                chances = self._softmax(counts @ votes / counts.sum() / self.temperature)
                 best = int(chances.argmax())
-                found.append((languages[best], float(chances[best]), bool(chances[best] < self.threshold)))
+                found.append((self.languages[best], float(chances[best]), bool(chances[best] < self.threshold)))
             return tuple(zip(*found))
 
         return predict

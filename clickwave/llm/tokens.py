@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import unicodedata
 from collections.abc import Callable
 
-import numpy as np
-
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 #: Words made of letters and printable ASCII alone, by what is left without the latter.
 _NO_ASCII_MARKS = {c: None for c in range(33, 127) if not chr(c).isalpha()}
@@ -34,6 +33,16 @@ def tokenizer_json(path: str) -> str:
         return file.read()
 
 
+def pack(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _stable(text: str) -> bool:
+    """Whether lower-casing each character is all that normalisation does."""
+    return unicodedata.is_normalized("NFC", text) and "Σ" not in text and "İ" not in text
+
+
 class _Words(dict):
     """Ids of each word as little-endian unsigned 32-bit integers."""
 
@@ -41,19 +50,22 @@ class _Words(dict):
         self.tokenizer, self.model, self.pieces = tokenizer, tokenizer.model, {}
 
     def _piece(self, piece: str) -> bytes:
-        if piece not in self.pieces:
+        ids = self.pieces.get(piece)
+        if ids is None:
             text = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_CHARS)
-            self.pieces[piece] = np.array([t.id for t in self.model.tokenize(text)], "<u4").tobytes()
-        return self.pieces[piece]
+            ids = self.pieces[piece] = pack([t.id for t in self.model.tokenize(text)])
+        return ids
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        letters = text.translate(_NO_ASCII_MARKS)
-        simple = (not letters or letters.isalpha()) and "<|" not in text
-        if simple and (text.isascii() or unicodedata.is_normalized("NFC", text) and not {"Σ", "İ"} & set(text)):
+        # most words are letters, and perhaps one mark at the end
+        core, mark = (text[:-1], text[-1]) if text[-1] in ".,;:!?" else (text, "")
+        if core.isalpha() and (text.isascii() or _stable(core)):
+            ids = self._piece(core.lower()) + (self._piece(mark) if mark else b"")
+        elif "<|" not in text and text.translate(_NO_ASCII_MARKS).isalpha() and _stable(text):
             ids = b"".join(map(self._piece, _PIECES.findall(text.lower())))
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self) + len(self.pieces) > _REMEMBERED:
             self.clear()
             self.pieces.clear()
