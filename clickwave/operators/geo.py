@@ -203,87 +203,59 @@ def range_index(ranges: DataFrame, sheet: DataFrame, bucket_bits: int = BUCKET_B
     return flatten_ranges(labelled.select("seq", "lo", "hi", "region"), bucket_bits)
 
 
-def index_blocks(index: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
-    """Index runs keyed by every address block they touch."""
-    return index.select(
-        _blocks(F.col("lo"), F.col("hi"), bucket_bits).alias("_block"),
-        F.col("lo").alias("_lo"),
-        F.col("hi").alias("_hi"),
-        F.col("region").alias("_region"),
-    )
-
-
-# Block sizes tried for lookups, coarsest first: 2^16 down to 2^8 addresses.
-BUCKET_CHOICES = (16, 18, 20, 22, 24)
+# Addresses per lookup block: 2^16, or 2^6 where the index is dense.
+FINE_BITS = 6
 
 # Negative keys unparsable addresses are spread over in a shuffled lookup.
 NULL_KEY_SPREAD = 4096
 
-# Most runs a lookup may test for one address.
-MAX_RUNS_PER_BLOCK = 64
+# Most runs a lookup may test for one address; a fine block has no more addresses.
+MAX_RUNS_PER_BLOCK = 2**FINE_BITS
 
+# Fine blocks are numbered after all the coarse ones.
+_FINE_BASE = 1 << 32
 
-def block_stats(index: DataFrame) -> dict[int, tuple[int, int]]:
-    """For every candidate block size: (most runs starting in one block, block rows).
 
-    A block meets the runs that start in it plus at most one that reaches in
-    from before; the block rows are what the keyed index will hold. One small
-    aggregate over the index answers both for every candidate size.
-    """
-    keyed = index.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(b).alias("bits"),
-                        F.shiftright("lo", b).alias("block"),
-                        (F.shiftright("hi", b) - F.shiftright("lo", b) + 1).alias("span"),
-                    )
-                    for b in BUCKET_CHOICES
-                ]
-            )
-        )
-    )
-    per_block = keyed.groupBy("bits", "block").agg(F.count(F.lit(1)).alias("runs"), F.sum("span").alias("span"))
-    rows = per_block.groupBy("bits").agg(F.max("runs").alias("most"), F.sum("span").alias("rows")).collect()
-    return {r["bits"]: (r["most"], r["rows"]) for r in rows}
+def dense_blocks(index: DataFrame) -> DataFrame:
+    """Coarse blocks in which more than ``MAX_RUNS_PER_BLOCK`` runs start or reach in: at most 65,536 rows."""
+    starts = index.groupBy(F.shiftright("lo", BUCKET_BITS).alias("_dense")).agg(F.count(F.lit(1)).alias("runs"))
+    return starts.filter(F.col("runs") >= MAX_RUNS_PER_BLOCK).select("_dense")
 
 
-def choose_bucket_bits(
-    index: DataFrame, max_runs: int = MAX_RUNS_PER_BLOCK, stats: dict[int, tuple[int, int]] | None = None
-) -> int:
-    """The coarsest block size at which no block meets more than ``max_runs`` runs.
+def index_blocks(index: DataFrame, dense: DataFrame) -> DataFrame:
+    """Index runs keyed by every lookup block they touch.
 
-    The finest size (256 addresses) always qualifies in effect, since
-    disjoint runs can start at most 256 times in it.
+    Wide runs are cut by coarse blocks, and only inside dense ones by fine
+    blocks, so the rows number at most a small multiple of the runs plus the
+    65,536 coarse blocks.
     """
-    stats = block_stats(index) if stats is None else stats
-    for bits in BUCKET_CHOICES:
-        if stats.get(bits, (0, 0))[0] + 1 <= max_runs:
-            return bits
-    return BUCKET_CHOICES[-1]
+    coarse = index.select("lo", "hi", "region", _blocks(F.col("lo"), F.col("hi"), BUCKET_BITS).alias("_coarse"))
+    coarse = coarse.join(F.broadcast(dense), F.col("_coarse") == F.col("_dense"), "left")
+    first = F.greatest("lo", F.shiftleft("_coarse", BUCKET_BITS))
+    last = F.least("hi", F.shiftleft(F.col("_coarse") + 1, BUCKET_BITS) - 1)
+    fine = F.transform(F.sequence(F.shiftright(first, FINE_BITS), F.shiftright(last, FINE_BITS)), lambda b: b + _FINE_BASE)
+    return coarse.select(
+        F.explode(F.when(F.col("_dense").isNull(), F.array("_coarse")).otherwise(fine)).alias("_block"),
+        F.col("lo").alias("_lo"),
+        F.col("hi").alias("_hi"),
+        F.col("region").alias("_region"),
+    )
 
 
 @dataclass(frozen=True)
 class RangeLookup:
-    """Index runs keyed by address block, and the block size they were keyed with."""
+    """Index runs keyed by lookup block, and the coarse blocks that are cut finer."""
 
     blocks: DataFrame
-    bucket_bits: int
+    dense: DataFrame
 
 
-def prepare_lookup(
-    index: DataFrame,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-    max_runs: int = MAX_RUNS_PER_BLOCK,
-) -> RangeLookup:
-    """Materialise the index, choose the block size and decide how it is joined.
+def prepare_lookup(index: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> RangeLookup:
+    """Materialise the index, key it by block and decide how it is joined.
 
     The runs are written once as a table in the session's shared work folder
     (this cuts the many-stage lineage of the flattening, computes it once,
-    and lets replaced executors read it again). The block size bounds how
-    many runs one lookup tests (see ``choose_bucket_bits``). The number of
-    block rows follows from the runs' bounds; only an index of at most
+    and lets replaced executors read it again). Only an index of at most
     ``broadcast_max_rows`` block rows is broadcast, a larger one is joined by
     shuffling on the block key, where adaptive execution splits skewed blocks.
     """
@@ -291,11 +263,9 @@ def prepare_lookup(
     path = f"{new_run_folder(spark, 'range_index')}/runs"
     index.write.parquet(path)
     runs = spark.read.parquet(path)
-    stats = block_stats(runs)
-    bits = choose_bucket_bits(runs, max_runs, stats)
-    rows = stats.get(bits, (0, 0))[1]
-    blocks = index_blocks(runs, bits)
-    return RangeLookup(F.broadcast(blocks) if rows <= broadcast_max_rows else blocks, bits)
+    dense = dense_blocks(runs)
+    blocks = index_blocks(runs, dense)
+    return RangeLookup(F.broadcast(blocks) if blocks.count() <= broadcast_max_rows else blocks, dense)
 
 
 def locate(df: DataFrame, ip: str, lookup: RangeLookup, out: str = "region") -> DataFrame:
@@ -309,9 +279,11 @@ def locate(df: DataFrame, ip: str, lookup: RangeLookup, out: str = "region") ->
     # to broadcast, they do not all land in the one shuffle partition of the
     # NULL key.
     spread_key = -1 - F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_SPREAD))
-    keyed = keyed.withColumn(
-        "_ip_block", F.coalesce(F.shiftright(F.col("_ip_num"), lookup.bucket_bits), spread_key.cast("bigint"))
-    )
+    coarse = F.shiftright("_ip_num", BUCKET_BITS)
+    keyed = keyed.join(F.broadcast(lookup.dense), coarse == F.col("_dense"), "left")
+    fine = F.shiftright("_ip_num", FINE_BITS) + _FINE_BASE
+    own_block = F.when(F.col("_dense").isNull(), coarse).otherwise(fine)
+    keyed = keyed.withColumn("_ip_block", F.coalesce(own_block, spread_key.cast("bigint")))
     cond = (
         (keyed["_ip_block"] == blocks["_block"])
         & (blocks["_lo"] <= keyed["_ip_num"])

@@ -21,7 +21,7 @@ from clickwave.sinks.counters import CounterTable
 from clickwave.sources.bus import read_landed_bus
 from clickwave.sources.tables import read_table, spread
 from clickwave.streaming.clicks import QUARANTINE_SCHEMA, clean_clicks, start_click_stats
-from clickwave.streaming.runner import DRAIN, finish, run_folder
+from clickwave.streaming.runner import BATCH_BYTES, CLICK_TRIGGER, finish, run_folder
 
 
 def lookup_index(spark: SparkSession, tables: str) -> RangeLookup:
@@ -90,19 +90,18 @@ def log_outcomes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def click_stats_stream(
-    spark: SparkSession, tables: str, trigger: dict = DRAIN, folder: str | None = None
+    spark: SparkSession, tables: str, trigger: dict = CLICK_TRIGGER, folder: str | None = None
 ) -> DataFrame:
     """Run the click-statistics stream over the landed bus records and return
     the counter table it leaves: one row per ``(metric, field)``.
 
     ``folder`` holds the checkpoint, counters and quarantine; running again
     with the same folder resumes after the last committed batch. The replay
-    drains what is available; pass ``trigger=CLICK_TRIGGER`` (10 s) to run
-    it on the live schedule, which ends once everything available is done."""
+    runs every 10 seconds and ends once everything available is done."""
     run = run_folder(spark, "click_stats", folder)
     counters = CounterTable(f"{run}/counters")
     quarantine = BatchTable(f"{run}/quarantine", QUARANTINE_SCHEMA)
-    records = read_landed_bus(spark, tables, "log_messages", WEBLOG_TOPICS)
+    records = read_landed_bus(spark, tables, "log_messages", WEBLOG_TOPICS, max_bytes_per_trigger=BATCH_BYTES)
     query = start_click_stats(
         records,
         lookup=lookup_index(spark, tables),

@@ -10,7 +10,7 @@ from clickwave.operators.blacklist import key_by_field as key_lines
 from clickwave.sinks.batch_table import BatchTable
 from clickwave.sources.tables import read_table, stream_table
 from clickwave.streaming.blacklist import PASSED_SCHEMA, start_blacklist
-from clickwave.streaming.runner import DRAIN, finish, run_folder
+from clickwave.streaming.runner import BATCH_BYTES, LINE_TRIGGER, finish, run_folder
 
 
 def key_by_field(spark: SparkSession, tables: str) -> DataFrame:
@@ -37,12 +37,12 @@ def blacklist_stream(spark: SparkSession, tables: str, folder: str | None = None
     passed = BatchTable(f"{run}/passed", PASSED_SCHEMA)
     quarantine = BatchTable(f"{run}/quarantine", PASSED_SCHEMA)
     q = start_blacklist(
-        stream_table(spark, tables, "name_lines", 1),
+        stream_table(spark, tables, "name_lines", max_bytes_per_trigger=BATCH_BYTES),
         read_table(spark, tables, "blocked_names"),
         passed=passed,
         quarantine=quarantine,
         checkpoint=f"{run}/checkpoint",
-        trigger=DRAIN,
+        trigger=LINE_TRIGGER,
     )
-    finish(q, DRAIN)
+    finish(q, LINE_TRIGGER)
     return passed.read(spark)

@@ -8,6 +8,8 @@ live source would deliver it, and return the table the stream leaves behind.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,10 @@ from clickwave.operators.words import word_count as count_words
 from clickwave.operators.words import words
 from clickwave.sinks.batch_table import BatchTable
 from clickwave.sinks.jdbc import append_jdbc
-from clickwave.sources.bus import decoded_records, read_landed_bus
+from clickwave.sources.bus import decoded_records, read_bus, read_landed_bus
 from clickwave.sources.tables import read_table, stream_table
 from clickwave.streaming.landing import landed, start_landing
-from clickwave.streaming.runner import DRAIN, finish, run_folder, run_to_end
+from clickwave.streaming.runner import BATCH_BYTES, DRAIN, LINE_TRIGGER, finish, run_folder, run_to_end
 from clickwave.streaming.words import (
     RECORD_COUNT_SCHEMA,
     RUNNING_SCHEMA,
@@ -38,14 +40,11 @@ from clickwave.streaming.words import (
     start_running_word_count,
     start_sql_word_count,
 )
+from clickwave.workspace import work_root
 
-# Files per micro-batch when replaying a landed table.
-FILES_PER_BATCH = 1
-
-# Replays of landed tables process all available input in bounded batches
-# and stop; live jobs built with the streaming functions keep their 5-second
-# processing-time trigger.
-REPLAY_TRIGGER = DRAIN
+# Replays of landed tables run on the streams' 5-second trigger and end once
+# everything available is processed.
+REPLAY_TRIGGER = LINE_TRIGGER
 
 # Rows of each batch's counts printed to the console.
 PREVIEW_ROWS = 10
@@ -70,7 +69,7 @@ def event_bodies(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _text_stream(spark: SparkSession, tables: str) -> DataFrame:
-    return stream_table(spark, tables, "text_lines", FILES_PER_BATCH)
+    return stream_table(spark, tables, "text_lines", max_bytes_per_trigger=BATCH_BYTES)
 
 
 def _interval_counts(
@@ -98,7 +97,7 @@ def file_word_count(spark: SparkSession, tables: str, folder: str | None = None)
 
 
 def _notes(spark: SparkSession, tables: str, topics: str) -> DataFrame:
-    records = read_landed_bus(spark, tables, "log_messages", topics, FILES_PER_BATCH)
+    records = read_landed_bus(spark, tables, "log_messages", topics, max_bytes_per_trigger=BATCH_BYTES)
     return records.select("timestamp", utf8_text("value").alias("value"))
 
 
@@ -110,10 +109,25 @@ def kafka_direct_word_count(
 
 
 def kafka_receiver_word_count(
-    spark: SparkSession, tables: str, topics: str = NOTES_TOPICS, folder: str | None = None
+    spark: SparkSession,
+    tables: str,
+    topics: str = NOTES_TOPICS,
+    folder: str | None = None,
+    group: str = "clickwave",
+    readers_per_topic: int = 1,
+    brokers: str | None = None,
 ) -> DataFrame:
-    """The same counts read as a consumer group; pass the same ``folder`` to resume."""
-    return _interval_counts(spark, _notes(spark, tables, topics), "timestamp", "kafka_receiver_word_count", folder)
+    """The same counts read as consumer group ``group``; pass the same ``folder`` to resume.
+
+    With ``brokers`` the topics are read live, with ``readers_per_topic``
+    partitions each; without, the landed records are.
+    """
+    if brokers:
+        records = read_bus(spark, brokers, topics, group=group, readers_per_topic=readers_per_topic)
+        lines = records.select("timestamp", utf8_text("value").alias("value"))
+    else:
+        lines = _notes(spark, tables, topics)
+    return _interval_counts(spark, lines, "timestamp", "kafka_receiver_word_count", folder)
 
 
 def kafka_message_count(
@@ -122,7 +136,7 @@ def kafka_message_count(
     """Records per 5-second interval of bus time, over the given topics (default all)."""
     run = run_folder(spark, "kafka_message_count", folder)
     sink = BatchTable(f"{run}/counts", RECORD_COUNT_SCHEMA)
-    records = read_landed_bus(spark, tables, "log_messages", topics, FILES_PER_BATCH)
+    records = read_landed_bus(spark, tables, "log_messages", topics, max_bytes_per_trigger=BATCH_BYTES)
     q = start_record_count(
         records, time_col="timestamp", sink=sink, checkpoint=f"{run}/checkpoint", trigger=REPLAY_TRIGGER
     )
@@ -131,7 +145,7 @@ def kafka_message_count(
 
 
 def _event_lines_stream(spark: SparkSession, tables: str) -> DataFrame:
-    events = stream_table(spark, tables, "flume_events", FILES_PER_BATCH)
+    events = stream_table(spark, tables, "flume_events", max_bytes_per_trigger=BATCH_BYTES)
     return event_lines(events).filter(F.col("line").isNotNull()).select("received_at", F.col("line").alias("value"))
 
 
@@ -194,12 +208,12 @@ def word_count_to_db(
     """
     run = run_folder(spark, "word_count_to_db", folder)
     sink = BatchTable(f"{run}/counts", WORD_COUNT_SCHEMA)
-    target = BatchTable(f"{run}/wordcount", "word STRING, wordcount BIGINT")
+    target = BatchTable(f"{run}/wordcount", "batch_start TIMESTAMP, word STRING, wordcount BIGINT")
 
     def to_table(counts: DataFrame, batch_id: int) -> None:
-        rows = counts.select("word", F.col("count").alias("wordcount"))
+        rows = counts.select("batch_start", "word", F.col("count").alias("wordcount"))
         if jdbc_url:
-            append_jdbc(rows, jdbc_url, "wordcount", jdbc_properties)
+            append_jdbc(rows.drop("batch_start"), jdbc_url, "wordcount", jdbc_properties)
         else:
             target.write(rows, batch_id)
 
@@ -214,7 +228,9 @@ def word_count_to_db(
     finish(q, REPLAY_TRIGGER)
     if jdbc_url:
         return spark.read.jdbc(jdbc_url, "wordcount", properties=jdbc_properties or {})
-    return target.read(spark)
+    # lines of one interval may come in several micro-batches
+    counts = target.read(spark).groupBy("batch_start", "word").agg(F.sum("wordcount").alias("wordcount"))
+    return counts.select("word", "wordcount")
 
 
 def stateful_word_count(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
@@ -266,7 +282,7 @@ def src_kafka_direct(
     spark: SparkSession, tables: str, topics: str = ALL_BUS_TOPICS, folder: str | None = None
 ) -> DataFrame:
     """Records of the listed topics, from the earliest available, key and value as text."""
-    rows = decoded_records(read_landed_bus(spark, tables, "log_messages", topics, FILES_PER_BATCH))
+    rows = decoded_records(read_landed_bus(spark, tables, "log_messages", topics, max_bytes_per_trigger=BATCH_BYTES))
     return _land(spark, rows, "src_kafka_direct", BUS_ROW_SCHEMA, folder)
 
 
@@ -277,9 +293,19 @@ def src_kafka_group(
     group: str = "clickwave",
     readers_per_topic: int = 1,
     folder: str | None = None,
+    brokers: str | None = None,
 ) -> DataFrame:
-    """Records read as consumer group ``group``; a restart resumes after the
-    last committed batch. On landed records the group settings do not change
-    which rows are read."""
-    rows = decoded_records(read_landed_bus(spark, tables, "log_messages", topics, FILES_PER_BATCH))
-    return _land(spark, rows, f"src_kafka_group/{group}", BUS_ROW_SCHEMA, folder)
+    """All records that consumer group ``group`` has read so far.
+
+    A group keeps its place for each source and set of topics: calling again
+    reads only what has arrived since. With ``brokers`` the topics are read
+    live, with ``readers_per_topic`` partitions each; without, the landed
+    records are.
+    """
+    if brokers:
+        records = read_bus(spark, brokers, topics, group=group, readers_per_topic=readers_per_topic)
+    else:
+        records = read_landed_bus(spark, tables, "log_messages", topics, max_bytes_per_trigger=BATCH_BYTES)
+    source = hashlib.sha256(f"{brokers or tables}\n{topics}".encode()).hexdigest()[:16]
+    own = folder or f"{work_root(spark)}/clickwave/groups/{group}/{source}"
+    return _land(spark, decoded_records(records), "src_kafka_group", BUS_ROW_SCHEMA, own)

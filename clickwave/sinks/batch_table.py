@@ -38,7 +38,9 @@ class BatchTable:
         """All batches so far (empty with the table's schema before the first write)."""
         try:
             df = spark.read.option("basePath", self.path).parquet(f"{self.path}/{BATCH_COLUMN}=*")
-        except AnalysisException:  # no batch written yet
+        except AnalysisException as error:  # no batch written yet
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             empty = spark.createDataFrame([], self.schema)
             return empty.withColumn(BATCH_COLUMN, F.lit(None).cast("bigint")) if with_batch else empty
         return df if with_batch else df.drop(BATCH_COLUMN)

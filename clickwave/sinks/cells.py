@@ -27,7 +27,9 @@ class CellTable:
     def _latest(self) -> tuple[DataFrame | None, int]:
         try:
             table = self.spark.read.parquet(self.path)
-        except AnalysisException:  # no snapshot written yet
+        except AnalysisException as error:  # no snapshot written yet
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None, 0
         latest = table.agg(F.max(SNAPSHOT)).first()[0]
         if latest is None:

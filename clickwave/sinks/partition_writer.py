@@ -1,8 +1,9 @@
 """Writing each partition of a DataFrame through one connection.
 
 The caller supplies ``connect``, a picklable factory run on the executor that
-returns a client with ``write(rows)`` and ``close()``. Each partition opens
-one client, sends its rows in chunks, and closes it, so the number of
+returns a client with ``write(rows)``, ``close()`` and ``abort()``. Each
+partition opens one client, sends its rows in chunks, and closes it, or aborts
+it if the partition fails, so the number of
 connections is the number of partitions rather than the number of rows.
 Stores should treat writes as upserts keyed by the row, since a retried
 task writes its partition again.
@@ -23,6 +24,8 @@ class PartitionClient(Protocol):
 
     def close(self) -> None: ...
 
+    def abort(self) -> None: ...
+
 
 def _chunks(rows: Iterable[Any], size: int) -> Iterator[list[dict[str, Any]]]:
     chunk: list[dict[str, Any]] = []
@@ -45,9 +48,12 @@ def write_partitions(df: DataFrame, connect: Callable[[], PartitionClient], chun
                 if client is None:
                     client = connect()
                 client.write(chunk)
-        finally:
+        except BaseException:
             if client is not None:
-                client.close()
+                client.abort()
+            raise
+        if client is not None:
+            client.close()
 
     df.foreachPartition(per_partition)
 
@@ -95,6 +101,11 @@ class JsonFileStore:
             data = "".join(json.dumps(row, ensure_ascii=False, default=str) + "\n" for row in rows)
             self._out.write(data.encode("utf-8"))
 
+        def abort(self) -> None:
+            """Discard what was written, after a failure."""
+            self._out.close()
+            self._fs.delete_file(self._tmp)
+
         def close(self) -> None:
             self._out.close()
             self._fs.move(self._tmp, self._final)

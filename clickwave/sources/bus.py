@@ -47,7 +47,6 @@ def kafka_options(
         "kafka.bootstrap.servers": brokers,
         "subscribe": ",".join(names),
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
     }
     if group:
         opts["kafka.group.id"] = group
@@ -69,9 +68,10 @@ def read_landed_bus(
     name: str,
     topics: str | Sequence[str] | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream landed bus records of table ``name``, limited to ``topics`` if given."""
-    df = stream_table(spark, folder, name, max_files_per_trigger)
+    df = stream_table(spark, folder, name, max_files_per_trigger, max_bytes_per_trigger)
     if topics is not None:
         df = df.filter(F.col("topic").isin(topic_list(topics)))
     return df

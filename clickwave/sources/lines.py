@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwave.sources.tables import ANY_AGE
+
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Stream newline-delimited text from ``host:port``.
@@ -40,7 +42,7 @@ def text_file_lines(
     files are read by Spark's line reader, which splits large files across
     tasks; ``line_no`` is then NULL, as the reader keeps no positions.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", ANY_AGE)
     if numbered:
         reader = reader.option("wholetext", True)
     if max_files_per_trigger:

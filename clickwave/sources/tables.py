@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Spark's file streams skip files much older than the newest one, unless told how old they may be.
+ANY_AGE = "36500d"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -25,21 +28,23 @@ def stream_table(
     folder: str,
     name: str,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the files of table ``name`` landing in ``folder``.
 
-    Files named ``<name>.parquet`` (or ``<name>-*.parquet`` for later
-    arrivals) are picked up in arrival order, each exactly once across
-    restarts of a query with the same checkpoint. Files already present when
-    the query first starts are read too.
+    The table is the file or folder ``<name>.parquet``, with any
+    ``<name>-*.parquet`` beside it for later arrivals. Its files are picked up
+    in arrival order, each exactly once across restarts of a query with the
+    same checkpoint. Files already present when the query first starts are
+    read too, and so are files that land late with an old date. A micro-batch
+    takes files up to either limit.
     """
-    reader = (
-        spark.readStream.schema(table_schema(spark, folder, name))
-        .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
-    )
+    reader = spark.readStream.schema(table_schema(spark, folder, name)).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name},{name}-*}}.parquet")
 
 
 def spread(df: DataFrame) -> DataFrame:

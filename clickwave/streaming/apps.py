@@ -29,6 +29,7 @@ from clickwave.sources.lines import socket_lines, text_file_lines
 from clickwave.sources.tables import read_table
 from clickwave.streaming.blacklist import PASSED_SCHEMA, start_blacklist
 from clickwave.streaming.clicks import QUARANTINE_SCHEMA, start_click_stats
+from clickwave.sources.tables import ANY_AGE
 from clickwave.streaming.runner import CLICK_TRIGGER, DRAIN, LINE_TRIGGER, run_folder
 from clickwave.streaming.words import (
     RECORD_COUNT_SCHEMA,
@@ -130,7 +131,7 @@ def kafka_message_count(
 
 
 def _landed_events(spark: SparkSession, landing: str, events_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(EVENT_SCHEMA)
+    reader = spark.readStream.schema(EVENT_SCHEMA).option("maxFileAge", ANY_AGE)
     if events_per_batch:
         reader = reader.option("maxFilesPerTrigger", events_per_batch)
     events = reader.parquet(landing)

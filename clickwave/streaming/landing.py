@@ -22,5 +22,7 @@ def landed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows landed so far (empty before the first commit)."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:  # nothing committed yet
+    except AnalysisException as error:  # nothing committed yet
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)

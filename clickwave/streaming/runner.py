@@ -16,6 +16,9 @@ from clickwave.workspace import new_run_folder
 # Live triggers: the click statistics every 10 s, the other streams every 5 s.
 CLICK_TRIGGER = {"processingTime": "10 seconds"}
 LINE_TRIGGER = {"processingTime": "5 seconds"}
+# Most input of one micro-batch when a stream starts on a backlog. Raise it on
+# a large cluster: a batch should keep all cores busy and fit its interval.
+BATCH_BYTES = 2**30
 # Process everything available now (in bounded batches), then stop.
 DRAIN = {"availableNow": True}
 

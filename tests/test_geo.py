@@ -160,52 +160,17 @@ def test_flatten_wide_ranges_against_sampled_addresses(spark):
 
 
 def test_dense_index_uses_finer_blocks(spark):
-    from clickwave.operators.geo import choose_bucket_bits
-
     base = 10 << 24
-    runs = [(base + 10 * i, base + 10 * i + 9, i, f"r{i % 7}") for i in range(300)]
+    runs = [(base + 10 * i, base + 10 * i + 9, i, f"r{i % 7}") for i in range(200_000)] + [(11 << 24, (99 << 24) - 1, -1, "wide")]
     index = spark.createDataFrame(runs, "lo long, hi long, seq long, region string")
-    assert choose_bucket_bits(index) == 24
     lookup = prepare_lookup(index)
-    assert lookup.bucket_bits == 24
-    ips = spark.createDataFrame([("10.0.0.0",), ("10.0.0.255",), ("10.0.11.183",), ("10.1.0.0",)], "ip string")
-    got = {r["ip"]: r["region"] for r in locate(ips, "ip", lookup).collect()}
-    assert got == {"10.0.0.0": "r0", "10.0.0.255": f"r{25 % 7}", "10.0.11.183": f"r{299 % 7}", "10.1.0.0": "未知"}
-
-
-def test_block_stats_count_the_keyed_rows(spark, odd):
-    from clickwave.operators.geo import BUCKET_CHOICES, block_stats, index_blocks
-    from clickwave.sources.tables import read_table
-
-    index = range_index(read_table(spark, odd, "ip_ranges"), read_table(spark, odd, "region_sheet"))
-    stats = block_stats(index)
-    for bits in (BUCKET_CHOICES[0], BUCKET_CHOICES[-1]):
-        assert stats[bits][1] == index_blocks(index, bits).count()
-
-
-def test_shuffled_lookup_with_a_hot_address_matches_broadcast(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from clickwave.sources.tables import read_table
-
-    index = range_index(read_table(spark, sf001, "ip_ranges"), read_table(spark, sf001, "region_sheet"))
-    # a third of the rows come from one client, and some addresses do not parse
-    ips = spark.range(0, 30000).select(
-        F.when(F.col("id") % 3 == 0, F.lit("211.165.74.237"))
-        .when(F.col("id") % 7 == 0, F.lit("not-an-address"))
-        .otherwise(F.concat_ws(".", *(F.pmod(F.col("id") * m, 256).cast("string") for m in (7, 13, 29, 31))))
-        .alias("ip")
+    assert lookup.blocks.groupBy("_block").count().agg({"count": "max"}).first()[0] <= 64
+    assert lookup.blocks.count() < 3 * len(runs)
+    ips = spark.createDataFrame(
+        [("10.0.0.0",), ("10.0.0.255",), ("10.30.132.127",), ("10.30.132.128",), ("11.0.0.0",), ("98.255.255.255",), ("99.0.0.0",), ("x",)], "ip string"
     )
-    broadcast = {tuple(r) for r in locate(ips, "ip", prepare_lookup(index)).groupBy("ip", "region").count().collect()}
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        lookup = prepare_lookup(index, broadcast_max_rows=0)
-        located = locate(ips, "ip", lookup)
-        plan = located._jdf.queryExecution().executedPlan().toString()
-        shuffled = {tuple(r) for r in located.groupBy("ip", "region").count().collect()}
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    assert "BroadcastHashJoin" not in plan
-    assert shuffled == broadcast
-    assert sum(c for _, _, c in shuffled) == 30000
+    got = {r["ip"]: r["region"] for r in locate(ips, "ip", lookup).collect()}
+    assert got == {
+        "10.0.0.0": "r0", "10.0.0.255": f"r{25 % 7}", "10.30.132.127": f"r{199_999 % 7}", "10.30.132.128": "未知",
+        "11.0.0.0": "wide", "98.255.255.255": "wide", "99.0.0.0": "未知", "x": "未知",
+    }

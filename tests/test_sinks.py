@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickwave.operators.cells import latest_cells, rows_to_puts
@@ -102,3 +103,10 @@ def test_command_line_knows_every_job_with_sql():
 
     assert set(reference_sql_all()) <= set(JOBS)
     assert len(JOBS) == 55
+
+
+def test_failed_partition_leaves_no_file(spark, scratch):
+    rows = spark.range(0, 10, 1, 1).selectExpr("IF(id = 7, raise_error('made to fail'), id) AS id")
+    with pytest.raises(Exception, match="made to fail"):
+        write_partitions(rows, JsonFileStore(scratch), chunk_size=2)
+    assert [name for name in os.listdir(scratch) if not name.endswith(".crc")] == []

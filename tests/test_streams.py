@@ -236,3 +236,25 @@ def test_live_file_and_event_apps(spark, sf001, scratch):
 
     drained = {tuple(r) for r in interval_totals(spark, BatchTable(os.path.join(pull, "counts"), "batch_start timestamp, word string, count long")).collect()}
     assert drained == {tuple(r) for r in text.flume_push_word_count(spark, sf001).collect()}
+
+
+def test_streams_read_tables_stored_as_files_or_folders(spark, sf001, scratch):
+    """One file, a folder of part files and a late file with an old date all give every row."""
+    lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
+    lines.repartition(3).write.parquet(f"{scratch}/text_lines.parquet")
+    expected = Counter(tuple(r) for r in text.word_count_to_db(spark, sf001).collect())
+    assert Counter(tuple(r) for r in text.word_count_to_db(spark, scratch).collect()) == expected
+    run = f"{scratch}/run"
+    totals = {r["word"]: r["count"] for r in text.stateful_word_count(spark, scratch, folder=run).collect()}
+    lines.limit(1).selectExpr("line_id", "file_name", "line_no", "arrived_at", "'late_word' AS value").write.parquet(f"{scratch}/text_lines-late.parquet")
+    for name in os.listdir(f"{scratch}/text_lines-late.parquet"):
+        os.utime(f"{scratch}/text_lines-late.parquet/{name}", (1_000_000_000, 1_000_000_000))
+    assert {r["word"]: r["count"] for r in text.stateful_word_count(spark, scratch, folder=run).collect()} == {**totals, "late_word": 1}
+
+
+def test_consumer_group_reads_only_new_records(spark, sf001, scratch):
+    records = spark.read.parquet(f"{sf001}/log_messages.parquet")
+    records.limit(50).write.parquet(f"{scratch}/log_messages.parquet")
+    assert text.src_kafka_group(spark, scratch, group="g").count() == 50
+    records.limit(20).write.parquet(f"{scratch}/log_messages-more.parquet")
+    assert text.src_kafka_group(spark, scratch, group="g").count() == 70
