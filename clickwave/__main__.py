@@ -13,14 +13,15 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from clickwave.plans import cells, clicks, fields, files, geo, names, text
+from clickwave.plans import cells, clicks, fields, files, geo, names, text, visitors
 
 JOBS = {
     name: getattr(module, name)
     for module, job_names in (
         (clicks, "parse_access_log clean_click_log click_dashboard total_clicks clicks_by_terminal "
                  "clicks_by_browser clicks_by_region clicks_by_day log_outcomes quarantined_lines "
-                 "click_stats_stream"),
+                 "click_stats_stream click_counters_to_store counter_compaction"),
+        (visitors, "article_ranking failing_urls visitor_sessions visitor_retention"),
         (fields, "split_fields message_values request_url url_type article_id terminal_type browser_enrich "
                  "time_to_epoch_ms time_to_compact time_to_day strict_casts ipv4_to_long string_predicates"),
         (geo, "src_ip_ranges_csv src_region_dim ip_range_regions ip_range_index geo_range_join null_defaults"),

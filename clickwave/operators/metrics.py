@@ -53,3 +53,16 @@ def total_clicks(clicks: DataFrame) -> DataFrame:
 def clicks_by(clicks: DataFrame, column: str, as_text: bool = False) -> DataFrame:
     key = F.col(column).cast("string") if as_text else F.col(column)
     return clicks.groupBy(key.alias(column)).agg(F.count(F.lit(1)).alias("clicks"))
+
+
+def last_folded_batch(increments: DataFrame, keep_batches: int) -> int | None:
+    """The newest batch to fold when ``keep_batches`` later ones stay, or None when no batch is older."""
+    newest = increments.select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(keep_batches + 1)
+    batches, oldest = newest.agg(F.count("batch_id"), F.min("batch_id")).first()
+    return oldest if batches > keep_batches else None
+
+
+def fold_increments(increments: DataFrame, folded_to: int) -> DataFrame:
+    """``metric, field, clicks`` summed over all batches up to ``folded_to``."""
+    old = increments.filter(F.col("batch_id") <= folded_to)
+    return old.groupBy("metric", "field").agg(F.sum("clicks").cast("bigint").alias("clicks"))

@@ -82,7 +82,7 @@ FIVE_FIELDS = r"\A(?:[^,]*,){4},*[^,]"
 TWO_TOKENS = r"\A[^ ]* +[^ ]"
 
 
-def parse_access_log(records: DataFrame, *, full_agent: bool = False) -> DataFrame:
+def parse_access_log(records: DataFrame, *, full_agent: bool = False, with_time: bool = False) -> DataFrame:
     """Split each record's line into typed fields, flagging malformed lines.
 
     ``records`` has the bus shape (topic, partition, offset, value BINARY).
@@ -94,6 +94,7 @@ def parse_access_log(records: DataFrame, *, full_agent: bool = False) -> DataFra
 
     The agent is field 4 as split, so it ends at its first comma; with
     ``full_agent`` it keeps everything after the fourth comma instead.
+    ``with_time`` adds ``logged_at``, the instant of the line's time field.
     """
     df = records.select("topic", "partition", "offset", utf8_text("value").alias("line"))
     df = df.select("*", F.split("line", ",", -1).alias("_f"))
@@ -131,6 +132,7 @@ def parse_access_log(records: DataFrame, *, full_agent: bool = False) -> DataFra
         F.when(ok, F.when(F.col("_is_article"), F.col("_article")).otherwise(F.lit(0))).alias("article_id"),
         F.when(ok, F.col("_status")).alias("status_code"),
         F.when(ok, agent).alias("user_agent"),
+        *([F.when(ok, F.col("_time")).alias("logged_at")] if with_time else []),
     )
     # Emitting the row through a generator makes it the boundary of the
     # parse: later filters on its columns (accepted, tracked) run on the

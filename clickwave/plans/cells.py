@@ -28,7 +28,7 @@ def sink_cell_upsert(spark: SparkSession, tables: str, folder: str | None = None
 def sink_partition_writer(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Write the parsed access-log rows to a store, one connection per partition,
     and return what the store holds."""
-    store = f"{run_folder(spark, 'partition_writer', folder)}/store"
+    store = JsonFileStore(f"{run_folder(spark, 'partition_writer', folder)}/store")
     parsed = parse_access_log(weblog_records(read_table(spark, tables, "log_messages")))
-    write_partitions(parsed.drop("line"), JsonFileStore(store))
-    return spark.read.schema(PARSED_STORE_SCHEMA).json(store)
+    write_partitions(parsed.drop("line"), store)
+    return store.read(spark, PARSED_STORE_SCHEMA)

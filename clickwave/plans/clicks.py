@@ -17,10 +17,11 @@ from clickwave.operators.weblog import WEBLOG_TOPICS, log_outcomes as outcomes_o
 from clickwave.operators.weblog import parse_access_log as parse
 from clickwave.operators.weblog import weblog_records
 from clickwave.sinks.batch_table import BatchTable
-from clickwave.sinks.counters import CounterTable
+from clickwave.sinks.counters import COUNTER_SCHEMA, KEEP_BATCHES, CounterTable
+from clickwave.sinks.partition_writer import JsonFileStore
 from clickwave.sources.bus import read_landed_bus
 from clickwave.sources.tables import read_table, spread
-from clickwave.streaming.clicks import QUARANTINE_SCHEMA, clean_clicks, start_click_stats
+from clickwave.streaming.clicks import QUARANTINE_SCHEMA, Store, clean_clicks, start_click_stats
 from clickwave.streaming.runner import BATCH_BYTES, CLICK_TRIGGER, finish, run_folder
 
 
@@ -89,27 +90,54 @@ def log_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     return outcomes_of(parse_access_log(spark, tables))
 
 
-def click_stats_stream(
-    spark: SparkSession, tables: str, trigger: dict = CLICK_TRIGGER, folder: str | None = None
-) -> DataFrame:
-    """Run the click-statistics stream over the landed bus records and return
-    the counter table it leaves: one row per ``(metric, field)``.
-
-    ``folder`` holds the checkpoint, counters and quarantine; running again
-    with the same folder resumes after the last committed batch. The replay
-    runs every 10 seconds and ends once everything available is done."""
-    run = run_folder(spark, "click_stats", folder)
+def _run_click_stats(
+    spark: SparkSession, tables: str, run: str, trigger: dict, store: Store | None = None
+) -> CounterTable:
     counters = CounterTable(f"{run}/counters")
-    quarantine = BatchTable(f"{run}/quarantine", QUARANTINE_SCHEMA)
-    records = read_landed_bus(spark, tables, "log_messages", WEBLOG_TOPICS, max_bytes_per_trigger=BATCH_BYTES)
     query = start_click_stats(
-        records,
+        read_landed_bus(spark, tables, "log_messages", WEBLOG_TOPICS, max_bytes_per_trigger=BATCH_BYTES),
         lookup=lookup_index(spark, tables),
         rules=browser_rules(spark, tables),
         counters=counters,
-        quarantine=quarantine,
+        quarantine=BatchTable(f"{run}/quarantine", QUARANTINE_SCHEMA),
         checkpoint=f"{run}/checkpoint",
         trigger=trigger,
+        store=store,
     )
     finish(query, trigger)
-    return counters.totals(spark)
+    return counters
+
+
+def click_stats_stream(
+    spark: SparkSession, tables: str, trigger: dict = CLICK_TRIGGER, folder: str | None = None
+) -> DataFrame:
+    """Run the click-statistics stream over the landed bus records and return
+    the counter table it leaves: one row per ``(metric, field)``.
+
+    ``folder`` holds the checkpoint, counters and quarantine; running again
+    with the same folder resumes after the last committed batch. The replay
+    runs every 10 seconds and ends once everything available is done."""
+    return _run_click_stats(spark, tables, run_folder(spark, "click_stats", folder), trigger).totals(spark)
+
+
+def click_counters_to_store(
+    spark: SparkSession, tables: str, trigger: dict = CLICK_TRIGGER, folder: str | None = None
+) -> DataFrame:
+    """Run the click statistics with the counters kept in an outside key-value
+    store, and return what the store holds.
+
+    The store here is a folder of files, in which the last value written for a
+    counter counts; a live job passes connections to its own store instead."""
+    run = run_folder(spark, "click_store", folder)
+    _run_click_stats(spark, tables, run, trigger, lambda batch_id: JsonFileStore(f"{run}/store", f"batch-{batch_id:012d}"))
+    written = JsonFileStore(f"{run}/store").read(spark, f"{COUNTER_SCHEMA}, batch_id BIGINT")
+    return written.groupBy("metric", "field").agg(F.max_by("clicks", "batch_id").alias("clicks"))
+
+
+def counter_compaction(
+    spark: SparkSession, tables: str, keep_batches: int = KEEP_BATCHES, folder: str | None = None
+) -> DataFrame:
+    """Fold the log of counter increments: one snapshot row per counter, and the newest batches as they are."""
+    counters = CounterTable(run_folder(spark, "counter_compaction", folder))
+    counters.load(read_table(spark, tables, "counter_increments"), keep_batches)
+    return counters.increments(spark)

@@ -6,7 +6,7 @@ rows, so a stream that restarts from its checkpoint never counts twice.
 Readers combine the partitions (for counters, by summing).
 
 Batch ids restart with a new checkpoint, so one table belongs to one
-checkpoint. A long-running stream should compact old partitions now and then.
+checkpoint. A :class:`~clickwave.sinks.counters.CounterTable` can fold old ones.
 """
 
 from __future__ import annotations
@@ -19,6 +19,16 @@ from pyspark.sql.types import StructType
 BATCH_COLUMN = "batch_id"
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, empty before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class BatchTable:
     def __init__(self, path: str, schema: StructType | str):
         self.path = path.rstrip("/")
@@ -26,9 +36,12 @@ class BatchTable:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Replace batch ``batch_id`` of the table with ``df``."""
+        self.write_batches(df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint")))
+
+    def write_batches(self, df: DataFrame) -> None:
+        """Replace every batch that ``df`` names in its ``batch_id`` column."""
         (
-            df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
-            .write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COLUMN)
             .parquet(self.path)

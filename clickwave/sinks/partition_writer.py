@@ -16,7 +16,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 class PartitionClient(Protocol):
@@ -84,6 +85,15 @@ class JsonFileStore:
         partition = ctx.partitionId() if ctx is not None else 0
         return JsonFileStore._Client(self.folder, f"{self.prefix}-{partition:05d}")
 
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """All rows stored so far."""
+        try:
+            return spark.read.schema(schema).json(self.folder)
+        except AnalysisException as error:  # nothing stored yet
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], schema)
+
     class _Client:
         def __init__(self, folder: str, name: str):
             from pyarrow import fs as pafs

@@ -11,7 +11,7 @@ checkpoint, or a replayed batch, leaves the same totals as one run.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -25,9 +25,16 @@ from clickwave.operators.weblog import classify_clicks, parse_access_log
 from clickwave.sinks.batch_table import BatchTable
 from clickwave.sinks.console import show_batch
 from clickwave.sinks.counters import CounterTable
+from clickwave.sinks.partition_writer import PartitionClient, write_partitions
 from clickwave.sources.tables import spread
 from clickwave.streaming.runner import CLICK_TRIGGER, start
 
+# Batches after which old counter increments are folded into a snapshot.
+FOLD_EVERY = 100
+
+# For a batch id, the factory of connections to an outside store.
+Store = Callable[[int], Callable[[], PartitionClient]]
+
 QUARANTINE_SCHEMA = "topic STRING, partition INT, offset BIGINT, line STRING, reject_reason STRING"
 
 
@@ -60,6 +67,7 @@ def process_click_batch(
     counters: CounterTable,
     quarantine: BatchTable,
     preview_rows: int = 0,
+    store: Store | None = None,
 ) -> None:
     parsed = parse_access_log(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -70,6 +78,12 @@ def process_click_batch(
         increments = dashboard(clean_clicks(parsed, lookup, rules))
         counters.add(increments, batch_id)
         show_batch(increments, batch_id, preview_rows, "click increments")
+        if store is not None:
+            # absolute values, so that writing them again changes nothing
+            changed = counters.changed_totals(batch.sparkSession, batch_id)
+            write_partitions(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), store(batch_id))
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            counters.fold(batch.sparkSession)
     finally:
         parsed.unpersist()
 
@@ -84,8 +98,14 @@ def start_click_stats(
     checkpoint: str,
     trigger: dict = CLICK_TRIGGER,
     preview_rows: int = 0,
+    store: Store | None = None,
 ) -> StreamingQuery:
-    """Start the stream over bus ``records`` of the access-log topics."""
+    """Start the stream over bus ``records`` of the access-log topics.
+
+    With ``store``, the new value of every changed counter also goes to an
+    outside key-value store, through one connection per partition. Rows are
+    ``metric, field, clicks, batch_id``; the store keeps the last one written.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         process_click_batch(
@@ -96,6 +116,7 @@ def start_click_stats(
             counters=counters,
             quarantine=quarantine,
             preview_rows=preview_rows,
+            store=store,
         )
 
     return start(records.writeStream.foreachBatch(on_batch), checkpoint, trigger)

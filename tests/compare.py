@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "log_messages ip_ranges region_sheet agent_rules text_lines flume_events name_lines "
-    "blocked_names cell_puts landed_files"
+    "blocked_names cell_puts landed_files counter_increments"
 ).split()
 
 

@@ -102,7 +102,7 @@ def test_command_line_knows_every_job_with_sql():
     from clickwave.plans import reference_sql_all
 
     assert set(reference_sql_all()) <= set(JOBS)
-    assert len(JOBS) == 55
+    assert len(JOBS) == 61
 
 
 def test_failed_partition_leaves_no_file(spark, scratch):
