@@ -2,9 +2,8 @@
 
 Rules are rows ``(priority, browser, pattern)``; the lowest priority whose
 regular expression matches anywhere in the agent names the family. The rule
-table is configuration, so it is read once (with a hard bound on its size)
-and compiled into a single JVM-side CASE expression: every row is classified
-inside whole-stage code generation, with no join and no Python.
+table is configuration kept by hand, so it is read once and compiled into
+JVM-side CASE expressions, with no join and no Python.
 """
 
 from __future__ import annotations
@@ -16,22 +15,23 @@ from pyspark.sql import functions as F
 
 from clickwave.operators.weblog import UNKNOWN_BROWSER
 
-MAX_RULES = 1000
+# Rules compiled into one CASE; further ones go into the next, tried when it finds nothing.
+RULES_PER_CASE = 100
 
 
-def load_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[tuple[str, str]]:
-    """(browser, pattern) pairs in priority order; fails beyond ``max_rules`` rules."""
-    rows = rules.select("priority", "browser", "pattern").orderBy("priority").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"agent rule table has more than {max_rules} rules")
+def load_rules(rules: DataFrame) -> list[tuple[str, str]]:
+    """(browser, pattern) pairs in priority order."""
+    rows = rules.select("priority", "browser", "pattern").orderBy("priority").collect()
     return [(r["browser"], r["pattern"]) for r in rows if r["pattern"] is not None]
 
 
 def browser_of(agent: Column | str, rules: Sequence[tuple[str, str]], default: str = UNKNOWN_BROWSER) -> Column:
     """Family of the first rule whose pattern matches the agent, else ``default``."""
     agent = F.col(agent) if isinstance(agent, str) else agent
-    expr = None
-    for browser, pattern in rules:
-        test = F.coalesce(agent.rlike(pattern), F.lit(False))
-        expr = F.when(test, F.lit(browser)) if expr is None else expr.when(test, F.lit(browser))
-    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+    cases = []
+    for first in range(0, len(rules), RULES_PER_CASE):
+        case = F
+        for browser, pattern in rules[first : first + RULES_PER_CASE]:
+            case = case.when(F.coalesce(agent.rlike(pattern), F.lit(False)), F.lit(browser))
+        cases.append(case)
+    return F.coalesce(*cases, F.lit(default))

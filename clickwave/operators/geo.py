@@ -107,8 +107,8 @@ def flatten_ranges(labelled: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataF
 
     1. Cut points are the range starts and the addresses after range ends,
        gathered per address block (at most 2^bits + 1 per block, so each
-       array is bounded) and chained to the next block's first cut by a
-       window over the blocks that have cuts (at most 2^(32 - bits) rows).
+       array is bounded) and chained to the next block's first cut, found by
+       a window over two numbers per block (at most 2^(32 - bits) rows).
        Consecutive cut points delimit elementary segments.
     2. Every range is tiled by at most 65 aligned prefix blocks; the best
        range per prefix block is an aggregate (combined map-side).
@@ -125,7 +125,9 @@ def flatten_ranges(labelled: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataF
     per_block = cut_rows.groupBy(F.shiftright("cut", bucket_bits).alias("block")).agg(
         F.array_sort(F.collect_set("cut")).alias("cuts")
     )
-    chained = per_block.withColumn("next_cut", F.lead(F.col("cuts")[0]).over(Window.orderBy("block")))
+    firsts = cut_rows.groupBy(F.shiftright("cut", bucket_bits).alias("block")).agg(F.min("cut").alias("first_cut"))
+    following = firsts.select("block", F.lead("first_cut").over(Window.orderBy("block")).alias("next_cut"))
+    chained = per_block.join(following, "block")
     bounds = F.concat(F.col("cuts"), F.when(F.col("next_cut").isNotNull(), F.array("next_cut")).otherwise(
         F.array().cast("array<bigint>")
     ))

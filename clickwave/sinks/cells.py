@@ -1,52 +1,54 @@
-"""A wide-column cell table kept as Parquet snapshots.
+"""A wide-column cell table kept as Parquet snapshots of its parts.
 
-Each upsert merges a log of writes into the newest snapshot and writes the
-result as the next ``snapshot=<n>`` folder; readers take the newest one,
-which Spark's partition discovery finds. A snapshot becomes visible only
-when its write commits, so an upsert is atomic for readers and a failed one
+Cells are dealt into ``parts`` by a hash of their whole key, so a row key with
+many cells is spread too. Each upsert merges a log of writes into the parts it
+touches and writes only those, as ``snapshot=<n>/part=<p>``; readers take the
+newest snapshot of every part. Nothing is changed in place, so a failed upsert
 can simply be retried.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwave.operators.cells import CELL_KEY, merge_cells
+from clickwave.sinks.batch_table import read_written
 
-SNAPSHOT = "snapshot"
+SNAPSHOT, PART = "snapshot", "part"
 CELL_SCHEMA = "row_key STRING, family STRING, qualifier STRING, value STRING, version BIGINT, put_id BIGINT"
 
+# More parts make small upserts to a large table cheaper, and its files more numerous.
+PARTS = 32
+
 
 class CellTable:
-    def __init__(self, spark: SparkSession, path: str):
+    """The table at ``path``; ``parts`` must stay the same for all of its upserts."""
+
+    def __init__(self, spark: SparkSession, path: str, parts: int = PARTS):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.parts = parts
 
-    def _latest(self) -> tuple[DataFrame | None, int]:
-        try:
-            table = self.spark.read.parquet(self.path)
-        except AnalysisException as error:  # no snapshot written yet
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-            return None, 0
-        latest = table.agg(F.max(SNAPSHOT)).first()[0]
-        if latest is None:
-            return None, 0
-        return table.filter(F.col(SNAPSHOT) == latest).drop(SNAPSHOT), int(latest)
-
-    def current(self) -> DataFrame | None:
-        return self._latest()[0]
+    def _current(self) -> tuple[DataFrame, int]:
+        """The newest snapshot of every part, and the number of the newest one."""
+        table = read_written(self.spark, self.path, f"{CELL_SCHEMA}, {SNAPSHOT} INT, {PART} INT")
+        newest = table.groupBy(PART).agg(F.max(SNAPSHOT)).collect()  # one row per part
+        # a condition on the folder columns alone, so that older snapshots are not read
+        folders = [f"{snapshot}/{part}" for part, snapshot in newest]
+        current = table.filter(F.concat_ws("/", SNAPSHOT, PART).isin(folders))
+        return current.drop(SNAPSHOT), max((snapshot for _, snapshot in newest), default=0)
 
     def upsert(self, puts: DataFrame) -> None:
-        """Merge ``puts`` into the newest snapshot and publish the next one."""
-        current, latest = self._latest()
-        merged = merge_cells(current, puts)
-        merged.write.mode("errorifexists").parquet(f"{self.path}/{SNAPSHOT}={latest + 1}")
+        """Merge ``puts`` into the parts that hold their cells."""
+        part = F.pmod(F.xxhash64(*CELL_KEY), F.lit(self.parts)).cast("int")
+        touched = [row[0] for row in puts.select(part).distinct().collect()]  # at most one row per part
+        if not touched:
+            return
+        current, latest = self._current()
+        merged = merge_cells(current.filter(F.col(PART).isin(touched)), puts).withColumn(PART, part)
+        # few files per part, and several where a part is large
+        merged.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.path}/{SNAPSHOT}={latest + 1}")
 
     def read(self) -> DataFrame:
-        current = self.current()
-        if current is None:
-            current = self.spark.createDataFrame([], CELL_SCHEMA)
-        return current.select(*CELL_KEY, "value", "version")
+        return self._current()[0].select(*CELL_KEY, "value", "version")

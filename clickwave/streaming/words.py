@@ -16,7 +16,7 @@ Three kinds of count:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
 import pandas as pd
 from pyspark import StorageLevel
@@ -168,7 +168,7 @@ def latest_totals(spark: SparkSession, sink: BatchTable, key: str = "word", valu
     )
 
 
-def running_sum(values: Sequence[int], state: int | None) -> int | None:
+def running_sum(values: Iterable[int], state: int | None) -> int | None:
     """Default fold: the key's running total."""
     return sum(values) + (state or 0)
 
@@ -178,21 +178,25 @@ def start_custom_state(
     *,
     sink: BatchTable,
     checkpoint: str,
-    fold: Callable[[Sequence[int], int | None], int | None] = running_sum,
+    fold: Callable[[Iterable[int], int | None], int | None] = running_sum,
     text: str = "value",
     trigger: dict = LINE_TRIGGER,
 ) -> StreamingQuery:
     """Fold each word's new occurrences (value 1 each) into a per-word state.
 
     ``fold(new_values, old_state)`` returns the new state, or ``None`` to
-    remove the key. It runs only for words that have new rows in a batch.
+    remove the key. It runs only for words that have new rows in a batch, and
+    reads the values one after the other, so a very frequent word needs no
+    more memory than a rare one.
     """
     tokens = words(lines, text).select("word", F.lit(1).cast("bigint").alias("value"))
 
     def update(key, frames, state):
-        values = [int(v) for pdf in frames for v in pdf["value"]]
+        values = (int(v) for pdf in frames for v in pdf["value"])
         old = state.get[0] if state.exists else None
         new = fold(values, old)
+        for _ in values:  # a fold may stop early, the group must still be read to its end
+            pass
         if new is None:
             if state.exists:
                 state.remove()

@@ -110,3 +110,23 @@ def test_failed_partition_leaves_no_file(spark, scratch):
     with pytest.raises(Exception, match="made to fail"):
         write_partitions(rows, JsonFileStore(scratch), chunk_size=2)
     assert [name for name in os.listdir(scratch) if not name.endswith(".crc")] == []
+
+
+def test_an_upsert_rewrites_only_the_parts_it_touches(spark, scratch):
+    path = os.path.join(scratch, "cells")
+    table = CellTable(spark, path, parts=8)
+    table.upsert(spark.createDataFrame([(i, f"r{i}", "f", "a", "x", 1) for i in range(100)], PUTS))
+    table.upsert(spark.createDataFrame([(100, "r7", "f", "a", "y", 2)], PUTS))
+    table.upsert(spark.createDataFrame([], PUTS))
+    assert len([f for f in os.listdir(os.path.join(path, "snapshot=1")) if f.startswith("part=")]) == 8
+    assert len([f for f in os.listdir(os.path.join(path, "snapshot=2")) if f.startswith("part=")]) == 1
+    got = {r["row_key"]: r["value"] for r in table.read().collect()}
+    assert got == {f"r{i}": "y" if i == 7 else "x" for i in range(100)}
+
+
+def test_a_failed_partition_leaves_no_visible_file(spark, scratch):
+    folder = os.path.join(scratch, "store")
+    bad = spark.range(0, 10, numPartitions=1).select(F.when(F.col("id") == 7, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("v"))
+    with pytest.raises(Exception, match="stop"):
+        write_partitions(bad, JsonFileStore(folder), chunk_size=2)
+    assert [f for f in os.listdir(folder) if not f.startswith(".")] == [] if os.path.exists(folder) else True

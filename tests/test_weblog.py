@@ -94,3 +94,12 @@ def test_empty_input(spark):
     clicks = classify_clicks(parsed, F.lit("x")).withColumn("region", F.lit("R"))
     assert metrics.dashboard(clicks).count() == 0
     assert [tuple(r) for r in metrics.total_clicks(clicks).collect()] == [("totalClickCount", 0)]
+
+
+def test_more_than_a_thousand_browser_rules(spark):
+    from clickwave.operators.browsers import browser_of
+
+    rules = [(f"b{i}", f"agent{i}$") for i in range(1001)] + [("late", "agent5")]
+    agents = spark.createDataFrame([("agent0",), ("agent1000",), ("agent5",), ("agent5x",), ("other",), (None,)], "a string")
+    got = [r[0] for r in agents.select(browser_of("a", rules)).collect()]
+    assert got == ["b0", "b1000", "b5", "late", "Unknown", "Unknown"]
