@@ -5,9 +5,6 @@ from clickwave.functions.predicates import (
     contains_any,
     default_flag,
     default_label,
-    default_state,
-    equals,
-    starts_with,
 )
 from clickwave.functions.text import (
     comma_fields,
@@ -28,9 +25,7 @@ __all__ = [
     "contains_any",
     "default_flag",
     "default_label",
-    "default_state",
     "epoch_ms",
-    "equals",
     "field",
     "interval_start",
     "ipv4_to_long",
@@ -40,7 +35,6 @@ __all__ = [
     "slash_parts",
     "space_tokens",
     "split_dropping_trailing",
-    "starts_with",
     "strict_int",
     "trim_control",
     "utf8_text",

@@ -15,14 +15,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def equals(text: Column | str, literal: str) -> Column:
-    return _col(text) == F.lit(literal)
-
-
-def starts_with(text: Column | str, prefix: str) -> Column:
-    return _col(text).startswith(prefix)
-
-
 def contains_any(text: Column | str, needles: Iterable[str]) -> Column:
     """True when any needle occurs in the text (case-sensitive), NULL for NULL text."""
     text = _col(text)
@@ -36,10 +28,6 @@ def default_flag(flag: Column | str, default: bool = False) -> Column:
     return F.coalesce(_col(flag), F.lit(default))
 
 
-def default_state(state: Column | str, default: int = 0) -> Column:
-    return F.coalesce(_col(state), F.lit(default))
-
-
 def default_label(label: Column | str, default: str = UNKNOWN_REGION) -> Column:
     """The label, or ``default`` when it is NULL, empty or only white space."""
     label = _col(label)

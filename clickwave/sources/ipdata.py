@@ -81,7 +81,7 @@ def read_region_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
     code = code_text.try_cast("double")
     bad = code_text.isNotNull() & (F.trim(code_text) != "") & code.isNull()
     return lines.select(
-        ((F.col("file_no") - 1) * 1_000_000_000 + F.col("line_no")).cast("int").alias("row_no"),
+        (F.shiftleft(F.col("file_no").cast("bigint") - 1, 32) + F.col("line_no")).alias("row_no"),
         field(f, 0).alias("name"),
         field(f, 1).alias("note"),
         F.when(bad, F.raise_error(F.concat(F.lit("unreadable region code: "), code_text))).otherwise(code).alias(

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickwave.operators.blacklist import drop_blocked, key_by_field
 from clickwave.sinks.batch_table import BatchTable
-from clickwave.sinks.console import show_batch
+from clickwave.sinks.console import computed_once, show_batch
 from clickwave.streaming.runner import LINE_TRIGGER, start
 
 PASSED_SCHEMA = "line_id BIGINT, value STRING"
@@ -32,15 +32,16 @@ def start_blacklist(
     preview_rows: int = 0,
 ) -> StreamingQuery:
     """Pass lines whose name is not blocked; ``blocked`` has a ``name`` column."""
-    names = blocked.select("name").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    names = blocked.select("name").distinct()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         keyed = key_by_field(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             quarantine.write(keyed.filter(F.col("name").isNull()).select(*keep), batch_id)
             out = drop_blocked(keyed.filter(F.col("name").isNotNull()), names).select(*keep)
-            passed.write(out, batch_id)
-            show_batch(out, batch_id, preview_rows, "passed lines")
+            with computed_once(out, preview_rows) as once:
+                passed.write(once, batch_id)
+                show_batch(once, batch_id, preview_rows, "passed lines")
         finally:
             keyed.unpersist()
 

@@ -23,7 +23,7 @@ from clickwave.operators.metrics import dashboard
 from clickwave.operators.browsers import browser_of
 from clickwave.operators.weblog import classify_clicks, parse_access_log
 from clickwave.sinks.batch_table import BatchTable
-from clickwave.sinks.console import show_batch
+from clickwave.sinks.console import computed_once, show_batch
 from clickwave.sinks.counters import CounterTable
 from clickwave.sinks.partition_writer import PartitionClient, write_partitions
 from clickwave.sources.tables import spread
@@ -75,9 +75,9 @@ def process_click_batch(
             "topic", "partition", "offset", "line", "reject_reason"
         )
         quarantine.write(rejected, batch_id)
-        increments = dashboard(clean_clicks(parsed, lookup, rules))
-        counters.add(increments, batch_id)
-        show_batch(increments, batch_id, preview_rows, "click increments")
+        with computed_once(dashboard(clean_clicks(parsed, lookup, rules)), preview_rows) as increments:
+            counters.add(increments, batch_id)
+            show_batch(increments, batch_id, preview_rows, "click increments")
         if store is not None:
             # absolute values, so that writing them again changes nothing
             changed = counters.changed_totals(batch.sparkSession, batch_id)

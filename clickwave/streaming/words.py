@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from clickwave.functions import interval_start
 from clickwave.operators.words import word_count, words
 from clickwave.sinks.batch_table import BatchTable
-from clickwave.sinks.console import show_batch
+from clickwave.sinks.console import computed_once, show_batch
 from clickwave.streaming.runner import LINE_TRIGGER, start
 
 INTERVAL_SECONDS = 5
@@ -125,8 +125,9 @@ def start_record_count(
         counts = batch.groupBy(interval_start(time_col, seconds).alias("batch_start")).agg(
             F.count(F.lit(1)).alias("records")
         )
-        sink.write(counts, batch_id)
-        show_batch(counts, batch_id, preview_rows, "record counts")
+        with computed_once(counts, preview_rows) as once:
+            sink.write(once, batch_id)
+            show_batch(once, batch_id, preview_rows, "record counts")
 
     return start(records.writeStream.foreachBatch(on_batch), checkpoint, trigger)
 
@@ -153,8 +154,9 @@ def start_running_word_count(
     counts = word_count(words(lines, text))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        sink.write(batch, batch_id)
-        show_batch(batch, batch_id, preview_rows, "running word counts")
+        with computed_once(batch, preview_rows) as once:
+            sink.write(once, batch_id)
+            show_batch(once, batch_id, preview_rows, "running word counts")
 
     return start(counts.writeStream.outputMode("update").foreachBatch(on_batch), checkpoint, trigger)
 
