@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from clickwave.llm.graph import components
 from clickwave.llm.rows import bound_batches, documents, keyed, restored_id, saved
 from clickwave.llm.seen import holds, seen
-from clickwave.llm.words import hashes, mixed, sequence_hashes
+from clickwave.llm.shingle_sets import SHARE_SHINGLES, confirmed_groups, shingles
+from clickwave.llm.words import mixed
 
-SHINGLE_WORDS = 5
-SIMILARITY_PERCENT = 75
 #: Minima in a signature, and coordinates made of three of them each. Two texts
 #: at 75 % similarity share no coordinate about once in 100,000 times.
 MINIMA, COORDINATES = 48, 32
@@ -35,14 +34,6 @@ _FACTORS = _PLACES.integers(0, 2**32, MINIMA, dtype=np.uint32) | np.uint32(1)
 _TRIPLES = np.stack([_PLACES.permutation(MINIMA)[:3] for _ in range(COORDINATES)])
 
 
-def shingles(text: bytes) -> np.ndarray:
-    """Hashes of the distinct shingles; a text with fewer words is one shingle."""
-    words = text.lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    return np.unique(sequence_hashes(hashes(words), min(SHINGLE_WORDS, len(words)), seed=min(SHINGLE_WORDS, len(words))))
-
-
 def signature(own: np.ndarray) -> np.ndarray:
     low = own.astype(np.uint32)
     return np.array([(low * factor).min() for factor in _FACTORS], np.uint32)
@@ -91,37 +82,15 @@ class _PostingList:
             self.signatures = np.vstack([self.signatures, signatures[waiting[0]]])
 
 
-def _linked_groups(sets: list[np.ndarray]) -> np.ndarray:
-    """For each set, the first set that it is linked with through any chain."""
-    group, left = np.arange(len(sets)), np.arange(len(sets))
-    sizes = np.array([len(s) for s in sets])
-    flat = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    spans = np.split(flat, np.cumsum(sizes)[:-1])
-    mark = np.zeros(flat.max() + 1, np.int32)
-    while len(left):
-        first, frontier, left = left[0], [left[0]], left[1:]
-        flat = np.concatenate([spans[i] for i in left]) if len(left) else flat[:0]
-        while frontier and len(left):
-            own = frontier.pop()
-            mark[spans[own]] = 1
-            shared = np.add.reduceat(mark[flat], np.concatenate([[0], np.cumsum(sizes[left])[:-1]]))
-            mark[spans[own]] = 0
-            hit = 100 * shared >= SIMILARITY_PERCENT * (sizes[own] + sizes[left] - shared)
-            if hit.any():
-                group[left[hit]] = first
-                frontier += left[hit].tolist()
-                flat, left = flat[np.repeat(~hit, sizes[left])], left[~hit]
-    return group
-
-
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, at_once: int = SHARE_SHINGLES) -> DataFrame:
     """The group of near-copies that every document belongs to.
 
     Documents are linked when their sets of five-word shingles have a
     similarity (intersection over union) of 75 % or more; a group is all that
     links reach. Case of A to Z and blanks between words don't count. A text
     without words has no shingles and links with nothing. Equal texts always
-    share a group. An empty table gives an empty result.
+    share a group. An empty table gives an empty result. ``at_once`` bounds the
+    shingles that a task compares at a time.
 
     Returns ``id``, ``version``, ``n_shingles``, ``component`` (the smallest
     ``id`` of the group) per row of ``docs``.
@@ -147,8 +116,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     # exact copies are one text from here on
     distinct = saved(
         sketches.where("words IS NOT NULL").groupBy("words")
-        .agg(F.min(F.struct("id", "version")).alias("first"), F.any_value("signature").alias("signature"))
-        .select("words", "first.id", "first.version", "signature"),
+        .agg(F.min(F.struct("id", "version")).alias("first"), F.any_value("signature").alias("signature"), F.any_value("n_shingles").alias("n_shingles"))
+        .select("words", "first.id", "first.version", "signature", "n_shingles"),
         "distinct-texts",
     )
 
@@ -188,27 +157,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     )
     loose = components(links).withColumnsRenamed({"node": "id", "component": "loose"})
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, ids, sets = None, [], []
-
-        def groups() -> pa.RecordBatch:
-            firsts = _linked_groups(sets) if sets else []
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([ids[f] for f in firsts], pa.int64())], ["id", "component"])
-
-        for batch in batches:
-            for group, own, text in zip(*(column.to_pylist() for column in batch.columns)):
-                if group != current:
-                    yield groups()
-                    current, ids, sets = group, [], []
-                ids.append(own)
-                sets.append(shingles(text))
-        yield groups()
-
-    groups = (
-        texts.join(distinct.select("id", "version").join(loose, "id"), ["id", "version"])
-        .dropDuplicates(["id", "version"]).select("loose", "id", "text")
-        .repartition("loose").sortWithinPartitions("loose", "id").mapInArrow(confirm, "id long, component long")
-    )
+    members = distinct.select("id", "version", "n_shingles").join(loose, "id")
+    groups = confirmed_groups(texts, members, at_once)
     named = distinct.select("words", "id").join(groups.groupBy("id").agg(F.min("component").alias("component")), "id", "left")
     named = saved(named.select("words", F.coalesce("component", "id").alias("component")), "near-copies")
     return sketches.join(named, "words", "left").select("id", "version", "n_shingles", F.coalesce("component", "id").alias("component"))

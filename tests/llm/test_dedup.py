@@ -87,7 +87,8 @@ def test_matches_the_plain_rule(spark, request, query, plain, folder):
     assert {r[0]: tuple(r)[1:] for r in query(spark, folder).collect()} == plain(texts_of(spark, folder))
 
 
-def test_large_group_of_variants(make_docs):
+@pytest.mark.parametrize("at_once", [10**6, 4000])
+def test_large_group_of_variants(make_docs, at_once):
     """Hundreds of edited copies of one text, some far from the first, form the same groups as comparing all of them."""
     random.seed(5)
     base = [f"w{random.randrange(10**6)}" for _ in range(120)]
@@ -97,7 +98,7 @@ def test_large_group_of_variants(make_docs):
         for _ in range(random.randrange(14)):
             own[random.randrange(len(own))] = f"v{random.randrange(10**6)}"
         texts.append(" ".join(own))
-    found = {r.id: (r.n_shingles, r.component, r.id == r.component) for r in near_copies(make_docs(texts)).collect()}
+    found = {r.id: (r.n_shingles, r.component, r.id == r.component) for r in near_copies(make_docs(texts), at_once).collect()}
     assert found == plain_groups(dict(enumerate(texts, 1)))
 
 
