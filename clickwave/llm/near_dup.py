@@ -82,6 +82,42 @@ class _PostingList:
             self.signatures = np.vstack([self.signatures, signatures[waiting[0]]])
 
 
+_MATCHES = "a long, b long, coordinate long, signature binary"
+
+
+def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links within sorted posting lists, then the leading texts of the first and the last list as postings."""
+    current, postings, is_first = None, _PostingList(), False
+
+    def matches(links: list[tuple[int, int]]) -> pa.RecordBatch:
+        both, none = np.array(links, np.int64).reshape(-1, 2), [None] * len(links)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(both[:, 0]), pa.array(both[:, 1]), pa.array(none, pa.int64()), pa.array(none, pa.binary())],
+            ["a", "b", "coordinate", "signature"],
+        )
+
+    def leading() -> pa.RecordBatch:
+        ids = pa.array(postings.leaders, pa.int64())
+        signatures = pa.array([s.tobytes() for s in postings.signatures], pa.binary())
+        return pa.RecordBatch.from_arrays(
+            [ids, ids, pa.array([current] * len(ids), pa.int64()), signatures], ["a", "b", "coordinate", "signature"]
+        )
+
+    for batch in batches:
+        keys, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        signatures = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, MINIMA)
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, int)
+        links: list[tuple[int, int]] = []
+        for a, b in zip(starts, [*starts[1:], len(keys)]):
+            if keys[a] != current:
+                if is_first:
+                    yield leading()
+                current, postings, is_first = keys[a], _PostingList(), current is None
+            links += postings.add(ids[a:b], signatures[a:b])
+        yield matches(links)
+    yield leading()
+
+
 def near_copies(docs: DataFrame, at_once: int = SHARE_SHINGLES) -> DataFrame:
     """The group of near-copies that every document belongs to.
 
@@ -137,24 +173,17 @@ def near_copies(docs: DataFrame, at_once: int = SHARE_SHINGLES) -> DataFrame:
                 ["coordinate", "id", "signature"],
             )
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, postings = None, None
-        for batch in batches:
-            keys, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            signatures = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, MINIMA)
-            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, int)
-            links: list[tuple[int, int]] = []
-            for a, b in zip(starts, [*starts[1:], len(keys)]):
-                if keys[a] != current:
-                    current, postings = keys[a], _PostingList()
-                links += postings.add(ids[a:b], signatures[a:b])
-            both = np.array(links, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
-
-    links = (
+    # a range of keys may begin or end inside a long posting list: the leading texts of its parts meet again
+    parts = saved(
         distinct.select("id", "signature").mapInArrow(post, "coordinate long, id long, signature binary")
-        .repartition("coordinate").sortWithinPartitions("coordinate", "id").mapInArrow(match, "a long, b long")
+        .repartitionByRange("coordinate", "id").sortWithinPartitions("coordinate", "id").mapInArrow(_match, _MATCHES),
+        "matches",
+    )
+    across = (
+        parts.where("coordinate IS NOT NULL").select("coordinate", F.col("a").alias("id"), "signature")
+        .repartition("coordinate").sortWithinPartitions("coordinate", "id").mapInArrow(_match, _MATCHES)
     )
+    links = parts.union(across).where("coordinate IS NULL").select("a", "b")
     loose = components(links).withColumnsRenamed({"node": "id", "component": "loose"})
 
     members = distinct.select("id", "version", "n_shingles").join(loose, "id")
