@@ -18,5 +18,6 @@ documents. Names of further columns can therefore never clash with results.
 
 Shared parts: ``rows`` (document rows and work tables), ``words`` (splitting
 and hashing), ``seen`` (fixed-size filters of repeated hashes), ``graph``
-(connected components), ``tokens`` (text to token ids).
+(connected components), ``shingle_sets`` (exact similarity inside groups of
+candidates), ``tokens`` (text to token ids).
 """
