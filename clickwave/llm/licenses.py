@@ -1,8 +1,10 @@
 """Find licence notices in texts.
 
 A suffix automaton over the words of all notices reads each text once and
-gives, at every word, the longest run that ends there and stands in a notice.
-Long runs of one notice are chained, in order, into the span that it covers.
+gives, at every word, the runs that end there and stand in a notice. Long runs
+of one notice are chained, in order, into the span that it covers. The span
+must hold the words that tell the licence from its relatives, such as its
+version, and none that tell of another.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwave.llm.license_texts import BASE, NOTICES
+from clickwave.llm.license_texts import BASE, NOTICES, TELLING
 from clickwave.llm.rows import annotate, documents
 from clickwave.llm.words import alphanumeric_words
 
@@ -71,16 +73,42 @@ class Automaton:
         return new
 
 
-def _covered(runs: list[tuple[int, int, int]], size: int) -> list[tuple[int, int, float]]:
-    """Chains of runs (end in text, end in notice, words) as (start, end, share of the notice)."""
-    spans, start, end, at, words = [], None, 0, 0, 0
-    for text_end, notice_end, n in sorted(runs):
-        if start is None or notice_end - n < at or text_end - n - end > MAX_GAP:
-            if start is not None:
-                spans.append((start, end, words / size))
-            start, words = text_end - n, 0
-        end, at, words = text_end, notice_end, words + n
-    return [*spans, *([(start, end, words / size)] if start is not None else [])]
+class Notice:
+    """The words of a notice, and those among them that a text must have to be under this licence."""
+
+    def __init__(self, label: str, words: list[bytes]) -> None:
+        self.label, self.words = label, words
+        family = next((terms for part, terms in TELLING.items() if part in label), {})
+        self.family = {term.encode(): name for term, name in family.items()}
+        version = {part for part in label.split("-")[-1].split(".") if part.isdigit() and part != "0"}
+        self.telling = [self._terms(words, at) | (version & {word.decode()}) for at, word in enumerate(words)]
+        self.needed = set().union(*self.telling)
+
+    def _terms(self, words: list[bytes], at: int) -> set[str]:
+        return {self.family[term] for term in (words[at], b" ".join(words[at : at + 2])) if term in self.family}
+
+    def _foreign(self, text: list[bytes], start: int, end: int) -> bool:
+        """Whether these words of a text tell of another licence."""
+        return bool(self.family) and any(self._terms(text, at) - self.needed for at in range(start, end))
+
+    def covered(self, text: list[bytes], runs: list[tuple[int, int, int]]) -> list[tuple[int, int, float, bool]]:
+        """Best chain up to each run (end in text, end in notice, words): start, end, share of the notice, and whether it is this licence."""
+        chains: list[tuple[int, int, int, int, frozenset]] = []
+        first = 0
+        longest = max(n for _, _, n in runs)
+        for end, place, n in sorted(runs):
+            best = (frozenset().union(*self.telling[place - n : place]), n, end - n)
+            while chains[first:] and chains[first][0] < end - longest - MAX_GAP:
+                first += 1
+            for before, at, start, words, told in chains[first:]:
+                new = min(n, end - before, place - at)
+                if new > 0 and end - n - before <= MAX_GAP and not self._foreign(text, before - 1, end - n):
+                    told = told.union(*self.telling[place - new : place])
+                    if (len(told), words + new) > (len(best[0]), best[1]):
+                        best = (told, words + new, start)
+            chains.append((end, place, best[2], best[1], best[0]))
+        return [(start, end, words / len(self.words), len(told) == len(self.needed) and not self._foreign(text, end - 1, end))
+                for end, _, start, words, told in chains]
 
 
 def _scanner():
@@ -93,22 +121,34 @@ def _scanner():
     for state in sorted(range(1, len(link)), key=length.__getitem__):
         own = {(len(phrases[p]), labels[p]) for p, at in machine.ends[state] if p < len(BASE) and at == len(phrases[p]) <= length[state]}
         whole[state] = own | whole[link[state]]
+    notices = {p: Notice(labels[p], phrases[p]) for p in range(len(BASE), len(phrases))}
+    # places in notices where a state's runs, or shorter ones at their end, stop: words (none: the whole run) and the word that would go on
+    stops: list[list] = [[] for _ in link]
+    for state in range(1, len(link)):
+        seen, at = set(), state
+        while at > 0 and length[at] >= MIN_RUN:
+            for phrase, place in machine.ends[at]:
+                if phrase in notices and (phrase, place) not in seen:
+                    seen.add((phrase, place))
+                    after = phrases[phrase][place] if place < len(phrases[phrase]) else None
+                    stops[state].append((phrase, place, None if at == state else length[at], after))
+            at = link[at]
 
     def scan(text: bytes) -> tuple:
         words = alphanumeric_words(text)
         state, run, base, runs = 0, 0, [], defaultdict(list)
 
-        def finish(at: int) -> None:
-            if run >= MIN_RUN:
-                for phrase, place in machine.ends[state]:
-                    if phrase >= len(BASE):
-                        runs[phrase].append((at, place, run))
+        def finish(at: int, word: bytes) -> None:
+            for phrase, place, n, after in stops[state]:
+                if after != word:
+                    runs[phrase].append((at, place, n or run))
 
         for at, word in enumerate(words):
+            if run >= MIN_RUN:
+                finish(at, word)
             if word not in following[state]:
                 if not state:
                     continue
-                finish(at)
                 while state and word not in following[state]:
                     state = link[state]
                     run = length[state]
@@ -119,18 +159,23 @@ def _scanner():
             for size, label in whole[state]:
                 if size <= run:
                     base.append((at + 1 - size, label))
-        finish(len(words))
-        best: dict[str, tuple] = {}
+        if run >= MIN_RUN:
+            finish(len(words), b"")
+        best: dict[tuple, tuple] = {}
         most = 1.0 if base else 0.0
         for phrase, found in runs.items():
-            for start, end, share in _covered(found, len(phrases[phrase])):
+            for start, end, share, same in notices[phrase].covered(words, found):
                 most = max(most, share)
-                if share >= MIN_COVERED:
-                    best.setdefault((labels[phrase], start), (labels[phrase], start, end, share))
+                if same and share >= MIN_COVERED:
+                    key = (labels[phrase], start)
+                    best[key] = max(best.get(key, ()), (*key, end, share))
         starts = [start for start, _ in base]
-        notices = [dict(zip(("label", "start", "end", "covered"), x)) for x in sorted(best.values())]
+        spans: list[dict] = []
+        for label, start, end, share in sorted(best.values()):
+            if not spans or spans[-1]["label"] != label or end > spans[-1]["end"]:
+                spans.append({"label": label, "start": start, "end": end, "covered": share})
         return (len(words), len(base), min(starts, default=None), max(starts, default=None),
-                sorted({label for _, label in base}), notices, min(most, 1.0))
+                sorted({label for _, label in base}), spans, most)
 
     return lambda texts: list(zip(*map(scan, texts)))
 
@@ -141,7 +186,7 @@ def find_licenses(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     Words are lower-cased runs of letters and digits. ``n_base``,
     ``first_word``, ``last_word`` and ``base_labels`` describe the places of
     the base phrases; ``notices`` has the span of each notice that is covered
-    for the most part; ``score`` is the largest share of any notice or phrase.
+    for the most part, its telling words included; ``score`` is the largest share of any notice or phrase.
     Texts without words, and missing ones, have none of these and a score of
     0. An empty table gives an empty result.
     """

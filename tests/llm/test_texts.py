@@ -63,6 +63,27 @@ def test_notices_are_found_where_they_stand(make_docs):
     assert (found[4].n_base, found[4].first_word, found[4].last_word, found[4].score) == (3, 0, 4, 1.0)
 
 
+def test_related_licences_are_told_apart(make_docs):
+    free = "is free software; you can redistribute it and/or modify it under the terms of the GNU"
+    later = "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    creative = "licensed under a Creative Commons Attribution{} International License"
+    texts = {
+        creative.format(" 4.0"): "cc-by-4.0",
+        creative.format("-NoDerivatives 4.0"): "cc-by-nd-4.0",
+        creative.format("-NonCommercial-ShareAlike 4.0"): "cc-by-nc-sa-4.0",
+        creative.format("-NonCommercial-NoDerivatives 4.0"): "cc-by-nc-nd-4.0",
+        creative.format(" 3.0"): None,
+        f"This program {free} General Public License {later.format(2)}": "gpl-2.0",
+        f"This program {free} General Public License {later.format(3)}": "gpl-3.0",
+        f"This library {free} Library General Public License {later.format(2)}": "lgpl-2.0",
+        f"This library {free} Lesser General Public License {later.format(2.1)}": "lgpl-2.1",
+        f"This program {free} Affero General Public License {later.format(3)}": "agpl-3.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); see the file': "apache-2.0",
+    }
+    found = {r.document.doc_id: [n.label for n in r.notices] for r in find_licenses(make_docs(list(texts))).collect()}
+    assert found == {i: [label] if label else [] for i, label in enumerate(texts.values(), 1)}
+
+
 def plain_benchmark(texts, items):
     windows = defaultdict(set)
     for item, text in items.items():
