@@ -105,6 +105,9 @@ def _link_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 apart.append(component)
                 sets.append(shingles(text))
                 continue
+            if not sets:
+                # no text was dealt into this block
+                continue
             find = find or similar_to(sets)
             links.update((apart[at], component) for at in find(shingles(text)) if apart[at] != component)
         both = np.array(sorted(links), np.int64).reshape(-1, 2)

@@ -11,6 +11,7 @@ from clickwave.llm.graph import components
 from clickwave.llm.line_dedup import drop_repeated_lines, repeated_line_report
 from clickwave.llm.near_dup import near_copies, near_copy_report
 from clickwave.llm.passages import copied_passage_report, drop_copied_passages
+from clickwave.llm.shingle_sets import confirmed_groups
 
 BLANK = "[\x20\x09-\x0D]"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -102,6 +103,18 @@ def test_large_group_of_variants(make_docs, at_once):
     assert found == plain_groups(dict(enumerate(texts, 1)))
 
 
+def test_groups_of_a_few_texts_larger_than_a_share(spark):
+    """With so few texts some blocks stay empty; texts 1 and 4 of a group are equal, the others differ."""
+    texts = {10 * g + i: " ".join(f"g{g}t{i % 3}w{n}" for n in range(40)) for g in range(12) for i in range(1, 5) if i != 4 or g % 2}
+    rows = [(d, 0, t.encode(), 36, d // 10 * 10 + 1) for d, t in texts.items()]
+    table = spark.createDataFrame(rows, "id long, version int, text binary, n_shingles long, loose long")
+    groups = confirmed_groups(table.select("id", "version", "text"), table.drop("text"), at_once=20)
+    found = {}
+    for r in groups.collect():
+        found[r.id] = min(r.component, found.get(r.id, r.component))
+    assert found == {d: group for d, (_, group, _) in plain_groups(texts).items()}
+
+
 def test_phrases_across_two_sources(make_docs):
     a, b = [f"a{i}" for i in range(80)], [f"b{i}" for i in range(80)]
     texts = [" ".join(a), " ".join(b), " ".join(a[30:] + b[:60]), " ".join(a[40:] + b[:20]), " ".join(["x"] + a[:50] + ["y"] + a[:49])]
