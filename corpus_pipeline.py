@@ -15,7 +15,7 @@ from clickwave.llm.language import identify_language, train
 from clickwave.llm.line_dedup import drop_repeated_lines
 from clickwave.llm.near_dup import near_copies
 from clickwave.llm.packing import pack_documents
-from clickwave.llm.rows import documents, keyed, restored_id, saved
+from clickwave.llm.rows import documents, restored_id, saved
 from clickwave.llm.tokens import tokenizer_file
 
 
@@ -31,9 +31,16 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of each group of near-copies."""
-    firsts = near_copies(docs).where("id = component").select("id", "version").distinct()
-    return keyed(docs).join(firsts, ["id", "version"], "left_semi").select("document.*")
+    """Keep one document of each group of near-copies.
+
+    Every row counts as a document of its own, also when its ``doc_id`` is
+    repeated or missing.
+    """
+    row = F.struct(*docs.columns).alias("document")
+    numbered = saved(docs.select(row, F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    groups = near_copies(numbered.select(F.col("number").alias("doc_id"), "document.text"))
+    firsts = groups.where("id = component").select(F.col("id").alias("number"))
+    return numbered.join(firsts, "number", "left_semi").select("document.*")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
