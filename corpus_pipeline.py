@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwave.llm.benchmarks import find_benchmark_items
+from clickwave.llm.benchmarks import WINDOW_WORDS, find_benchmark_items
 from clickwave.llm.language import identify_language, train
 from clickwave.llm.line_dedup import drop_repeated_lines
 from clickwave.llm.near_dup import near_copies
@@ -44,8 +44,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
-    found = find_benchmark_items(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
+    """Drop documents that hold ten consecutive words of one benchmark item.
+
+    Items with fewer words, such as the answers "yes" or "12", also stand in
+    clean texts, even side by side. They drop no document.
+    """
+    benchmark = spark.read.parquet(f"{tables}/benchmark.parquet")
+    n_words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    found = find_benchmark_items(docs, benchmark.where(n_words >= WINDOW_WORDS))
     return found.where(F.size("spans") == 0).select("document.*")
 
 

@@ -1,6 +1,6 @@
 """Stages of the corpus pipeline on a few documents."""
 
-from corpus_pipeline import without_near_copies
+from corpus_pipeline import without_benchmark_items, without_near_copies
 
 #: Invented texts: two that differ, and a near-copy of the first.
 ONE, OTHER = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
@@ -13,3 +13,12 @@ def test_one_of_each_group_stays(spark, make_docs):
     assert kept.columns == docs.columns
     texts = [r.text for r in kept.collect()]
     assert len(texts) == 3 and {t.removesuffix(" more") for t in texts} == {ONE, OTHER, "alone"}
+
+
+def test_short_benchmark_items_drop_no_document(spark, make_docs, scratch):
+    # made-up benchmark: short answers, one item of nine words and one of ten, with accents
+    nine, ten = "one two three four five six seven eight nine", "é1 two, three four five six seven eight nine ten"
+    items = [(1, "yes"), (2, "12"), (3, nine), (4, ten), (5, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = make_docs(["yes, it is", "12 yes " * 10, f"so {nine} so", f"so {ten} so", None])
+    assert sorted(r.doc_id for r in without_benchmark_items(spark, docs, scratch).collect()) == [1, 2, 3, 5]
