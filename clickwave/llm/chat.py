@@ -1,8 +1,8 @@
 """Format conversations as training text with a loss mask.
 
 Records come in many layouts. A layout is known by its fingerprint, a hash of
-its nested field paths, which selects a declarative mapping to turns. Each
-turn becomes a stretch of marked-up text; control strings inside a turn's own
+its nested field paths, which selects a declarative mapping to turns; other
+fields may stand beside them. Each turn becomes a stretch of marked-up text; control strings inside a turn's own
 text are escaped, so the marked-up text can be read back exactly.
 """
 
@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +20,7 @@ from pyspark.sql import types as T
 
 from clickwave.llm.rows import saved
 
-#: Field paths of each known layout, and its turns as SQL. The first column tells whether a record has the layout.
+#: Field paths of each known layout, and its turns as SQL. A record has the layout whose columns hold data.
 LAYOUTS = {
     ("messages[].content", "messages[].role"): "transform(messages, m -> struct(m.role AS role, m.content AS text))",
     ("conversations[].from", "conversations[].value"):
@@ -46,15 +48,14 @@ def fingerprint(paths) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-def _mappings(schema: T.StructType) -> list[tuple[str, str]]:
-    """Leading column and turns of each layout whose fingerprint the schema has among its columns."""
-    known = {fingerprint(paths): (paths, turns) for paths, turns in LAYOUTS.items()}
+def _mappings(schema: T.StructType) -> list[tuple[list[str], str]]:
+    """Columns and turns of each layout whose fingerprint the schema has among its fields."""
+    known = {fingerprint(paths): turns for paths, turns in LAYOUTS.items()}
     found = []
     for paths in LAYOUTS:
-        columns = {p.split(".")[0].split("[")[0] for p in paths}
-        own = fingerprint(field_paths(T.StructType([f for f in schema if f.name in columns])))
+        own = fingerprint(field_paths(schema).intersection(paths))
         if own in known:
-            found.append((paths[0].split(".")[0].split("[")[0], known[own][1]))
+            found.append((list(dict.fromkeys(p.split(".")[0] for p in paths)), known[own]))
     return found
 
 
@@ -63,11 +64,29 @@ def canonical_turns(records: DataFrame) -> DataFrame:
 
     ``turn`` is the record's own number, if it has one, and ``part`` counts
     the turns within a record. Missing roles and texts become empty ones.
+    Fields outside the layout are left out. A record that has data in such
+    fields alone makes the job fail, as its layout isn't known.
     """
     mappings = _mappings(records.schema)
     if not mappings:
         raise ValueError(f"no known conversation layout among the fields {sorted(field_paths(records.schema))}")
-    turns = F.coalesce(*[F.when(F.col(column).isNotNull(), F.expr(sql)) for column, sql in mappings], F.expr(mappings[-1][1]))
+
+    def any_of(conditions: list[F.Column]) -> F.Column:
+        return reduce(or_, conditions, F.lit(False))
+
+    def present(columns: list[str]) -> F.Column:
+        return any_of([F.col(f"`{c.removesuffix('[]')}`").isNotNull() for c in columns])
+
+    def filled(columns: list[str]) -> F.Column:
+        return any_of([F.size(c.removesuffix("[]")) > 0 if c.endswith("[]") else F.col(c).isNotNull() for c in columns])
+
+    used = {"conv_id", "turn", *(c.removesuffix("[]") for columns, _ in mappings for c in columns)}
+    others = [c for c in records.columns if c not in used]
+    turns = F.coalesce(
+        *[F.when(holds(columns), F.expr(sql)) for holds in (filled, present) for columns, sql in mappings],
+        F.when(present(others), F.raise_error(F.lit(f"a record has no known conversation layout, but data in some of the fields {others}"))),
+        F.expr(mappings[-1][1]),
+    )
     number = F.col("turn").cast("long") if "turn" in records.columns else F.lit(0).cast("long")
     exploded = records.select(F.col("conv_id"), number.alias("turn"), F.posexplode(turns).alias("part", "own"))
     return exploded.select("conv_id", "turn", "part", *[F.coalesce(f"own.{c}", F.lit("")).alias(c) for c in ("role", "text")])

@@ -58,6 +58,17 @@ def test_layouts(spark):
         canonical_turns(spark.createDataFrame([(1, "x")], "conv_id long, body string"))
 
 
+def test_records_with_more_fields_keep_their_text(spark):
+    # made-up records: turns with a further field, beside another layout and one that isn't known
+    kind = "conv_id long, messages array<struct<role:string,content:string,name:string>>, prompt string, completion string, question string"
+    known = [(1, [("user", "q", "n"), ("assistant", "a", None)], None, None, None), (2, None, "q", "a", "x"), (3, None, None, "a", None), (4, [], None, None, "x")]
+    turns = canonical_turns(spark.createDataFrame(known, kind)).orderBy("conv_id", "part").collect()
+    pair = [("user", "q"), ("assistant", "a")]
+    assert [(r.conv_id, r.role, r.text) for r in turns] == [(c, *turn) for c in (1, 2) for turn in pair] + [(3, "user", ""), (3, "assistant", "a")]
+    with pytest.raises(Exception, match="no known conversation layout"):
+        canonical_turns(spark.createDataFrame([*known, (5, None, None, None, "lost?")], kind)).collect()
+
+
 def plain_nearest(vectors, queries, k=10):
     out = set()
     for q in queries:
