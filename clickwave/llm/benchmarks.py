@@ -28,14 +28,14 @@ FIELDS = "n_words long, spans array<struct<start:int,end:int>>, items array<stri
 class Phrases:
     """The windows of a block of benchmark items as numbered words."""
 
-    def __init__(self, items: list[tuple[str, bytes]]) -> None:
+    def __init__(self, items: list[tuple[str | None, bytes]]) -> None:
         self.words: dict[bytes, int] = {}
-        holders: dict[tuple[int, ...], set[str]] = {}
+        holders: dict[tuple[int, ...], set[str | None]] = {}
         for item, text in items:
             own = [self.words.setdefault(w, len(self.words) + 2) for w in alphanumeric_words(text)]
             for at in range(max(1, len(own) - WINDOW_WORDS + 1) if own else 0):
                 holders.setdefault(tuple(own[at : at + WINDOW_WORDS]), set()).add(item)
-        self.items = [sorted(x) for x in holders.values()]
+        self.items = [sorted(x - {None}) for x in holders.values()]
         self.sizes = np.array([len(p) for p in holders], np.int64)
         self.shortest = int(self.sizes.min(initial=WINDOW_WORDS))
         #: last word first, as backward search takes them; 0 where a phrase has no more words
@@ -157,7 +157,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, keep: list[str]
 
     Words are lower-cased runs of letters and digits; an item with fewer than
     ten words must occur whole, and one without words occurs nowhere. Missing
-    texts have no words. Large benchmarks are taken in blocks of items, one
+    texts have no words. Items without an id are found like others, but not
+    listed. Large benchmarks are taken in blocks of items, one
     pass over the documents for each. An empty table of documents gives an
     empty result, an empty benchmark no finds.
 
@@ -168,7 +169,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, keep: list[str]
 
     def blocks():
         block, size = [], 0
-        for item, text in benchmark.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit(""))).where("item_id IS NOT NULL").toLocalIterator():
+        for item, text in benchmark.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit(""))).toLocalIterator():
             block.append((item, text.encode()))
             size += len(text)
             if size > BLOCK_CHARS:

@@ -86,16 +86,16 @@ def test_related_licences_are_told_apart(make_docs):
 
 def plain_benchmark(texts, items):
     windows = defaultdict(set)
-    for item, text in items.items():
+    for item, text in items:
         own = words(text)
         for i in range(max(1, len(own) - 9) if own else 0):
-            windows[tuple(own[i : i + 10])].add(str(item))
+            windows[tuple(own[i : i + 10])].update([] if item is None else [str(item)])
     sizes, out = {len(w) for w in windows}, {}
     for doc, text in texts.items():
         own, hit, found = words(text), set(), set()
         for size in sizes:
             for i in range(len(own) - size + 1):
-                if held := windows.get(tuple(own[i : i + size])):
+                if (held := windows.get(tuple(own[i : i + size]))) is not None:
                     hit.update(range(i, i + size))
                     found |= held
         out[doc] = (len(own), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit))
@@ -105,7 +105,8 @@ def plain_benchmark(texts, items):
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_benchmark_items(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    expected = plain_benchmark(texts_of(spark, folder), {k: v for k, v in texts_of(spark, folder, "benchmark", "item_id").items() if k is not None})
+    items = [(r.item_id, r.text) for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()]
+    expected = plain_benchmark(texts_of(spark, folder), items)
     assert {r[0]: tuple(r)[1:] for r in contamination_report(spark, folder).collect()} == expected
 
 
@@ -113,7 +114,8 @@ def test_short_and_overlapping_items_in_one_pass_or_several(spark, make_docs, mo
     random.seed(2)
     texts = [" ".join(random.choice("abc") for _ in range(random.randrange(60))) for _ in range(80)]
     items = {i: " ".join(random.choice("abc") for _ in range(n)) for i, n in enumerate([3, 4, 10, 12, 14, 0, 4])} | {90: None, 91: "zebra"}
-    table = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    items = [*items.items(), (None, "b a c"), (None, "c c a b")]
+    table = spark.createDataFrame(items, "item_id long, text string")
     expected = plain_benchmark(dict(enumerate(texts, 1)), items)
     for size in (10**6, 5):
         monkeypatch.setattr("clickwave.llm.benchmarks.BLOCK_CHARS", size)
