@@ -31,16 +31,17 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group of near-copies.
+    """Keep the document with the largest ``doc_id`` of each group of near-copies.
 
-    Every row counts as a document of its own, also when its ``doc_id`` is
-    repeated or missing.
+    That is where lines that the whole group repeats are left. Every row counts
+    as a document of its own, also when its ``doc_id`` is repeated or missing.
     """
     row = F.struct(*docs.columns).alias("document")
     numbered = saved(docs.select(row, F.monotonically_increasing_id().alias("number")), "numbered-documents")
     groups = near_copies(numbered.select(F.col("number").alias("doc_id"), "document.text"))
-    firsts = groups.where("id = component").select(F.col("id").alias("number"))
-    return numbered.join(firsts, "number", "left_semi").select("document.*")
+    members = numbered.select("number", "document.doc_id").join(groups.select(F.col("id").alias("number"), "component"), "number")
+    kept = members.groupBy("component").agg(F.max(F.struct("doc_id", "number")).alias("last")).select("last.number")
+    return numbered.join(kept, "number", "left_semi").select("document.*")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

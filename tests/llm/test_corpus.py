@@ -1,6 +1,6 @@
 """Stages of the corpus pipeline on a few documents."""
 
-from corpus_pipeline import without_benchmark_items, without_near_copies
+from corpus_pipeline import without_benchmark_items, without_near_copies, without_repeated_lines
 
 #: Invented texts: two that differ, and a near-copy of the first.
 ONE, OTHER = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
@@ -15,6 +15,13 @@ def test_one_of_each_group_stays(spark, make_docs):
     assert len(texts) == 3 and {t.removesuffix(" more") for t in texts} == {ONE, OTHER, "alone"}
 
 
+def test_a_heading_of_near_copies_stays_once(spark, make_docs):
+    heading = "A heading that all five near-copies have in common"
+    docs = make_docs([f"{heading}\n{ONE} v{i}" for i in range(5)])
+    kept = without_near_copies(spark, without_repeated_lines(spark, docs, ""), "").collect()
+    assert [(r.doc_id, r.text) for r in kept] == [(5, f"{heading}\n{ONE} v4")]
+
+
 def test_short_benchmark_items_drop_no_document(spark, make_docs, scratch):
     # made-up benchmark: short answers, one item of nine words and one of ten, with accents
     nine, ten = "one two three four five six seven eight nine", "é1 two, three four five six seven eight nine ten"
