@@ -1,11 +1,9 @@
 """Remove long passages that an earlier document already holds.
 
-Documents are parsed relative to the rest of the corpus, in the manner of
-Lempel-Ziv: a text is a sequence of copied factors and new words. The
-reference is an index of phrases of 50 words with the first document of each,
-dealt into blocks by phrase. A factor starts at a phrase with an earlier
-source and goes on, word by word, while the next phrase has one; so a phrase
-across the boundary of two sources is looked up like any other.
+A join on hashes of all phrases of 50 words finds those that an earlier
+document holds. Copied phrases that overlap or touch are merged into one
+passage, so a phrase across the boundary of two sources is found like any
+other.
 
 Only phrases that may repeat are indexed. Each phrase has an anchor, the
 smallest hash among its runs of ten words, and equal phrases have equal
