@@ -62,7 +62,6 @@ def last_folded_batch(increments: DataFrame, keep_batches: int) -> int | None:
     return oldest if batches > keep_batches else None
 
 
-def fold_increments(increments: DataFrame, folded_to: int) -> DataFrame:
-    """``metric, field, clicks`` summed over all batches up to ``folded_to``."""
-    old = increments.filter(F.col("batch_id") <= folded_to)
-    return old.groupBy("metric", "field").agg(F.sum("clicks").cast("bigint").alias("clicks"))
+def fold_increments(increments: DataFrame) -> DataFrame:
+    """``metric, field, clicks`` summed over all batches."""
+    return increments.groupBy("metric", "field").agg(F.sum("clicks").cast("bigint").alias("clicks"))

@@ -1,4 +1,4 @@
-"""What visitors read, when they come and whether they return.
+"""What visitors read, when they come, how they move and whether they return.
 
 A visitor is a pair of client address and user agent, compared exactly. Input
 is parsed log rows (``parse_access_log(..., with_time=True)``); rejected rows
@@ -9,7 +9,7 @@ any step that orders or counts a visitor's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwave.operators.weblog import ARTICLE_PAGE, accepted, url_type
@@ -58,6 +58,65 @@ def visitor_sessions(parsed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     )
 
 
+def page_flow(parsed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """How often one page follows another in the visits of :func:`visitor_sessions`.
+
+    An empty ``from_url`` is the start of a visit, an empty ``to_url`` its end.
+    Clicks of a visitor are put in order within each hour. Only the first and
+    last of every hour are then compared with those of the hours around.
+    """
+    click = F.struct(F.unix_seconds("logged_at").alias("at"), "url")
+    clicks = page_views(parsed).select(*VISITOR, click.alias("click")).distinct()
+    hour = F.floor(F.col("click.at") / 3600)
+
+    def moves(before: Column, after: Column) -> Column:
+        """From one click to the next, which may end a visit and start another."""
+        move = lambda a, b: F.struct(a.alias("from_url"), b.alias("to_url"))
+        none = F.lit("")
+        return (
+            F.when(before.isNull(), F.array(move(none, after["url"])))
+            .when(after.isNull(), F.array(move(before["url"], none)))
+            .when(after["at"] - before["at"] <= gap_seconds, F.array(move(before["url"], after["url"])))
+            .otherwise(F.array(move(before["url"], none), move(none, after["url"])))
+        )
+
+    in_hour = Window.partitionBy(*VISITOR, "hour").orderBy("click")
+    ordered = clicks.withColumn("hour", hour).select(
+        "*", F.lag("click").over(in_hour).alias("before"), F.lead("click").over(in_hour).isNull().alias("is_last")
+    )
+    within = ordered.filter("before IS NOT NULL").select(F.inline(moves(F.col("before"), F.col("click"))))
+    ends = ordered.filter("before IS NULL OR is_last")
+    hours = ends.groupBy(*VISITOR, "hour").agg(F.min("click").alias("first"), F.max("click").alias("last"))
+    in_time = Window.partitionBy(*VISITOR).orderBy("hour")
+    hours = hours.withColumn("before", F.lag("last").over(in_time)).withColumn("is_end", F.lead("hour").over(in_time).isNull())
+    nothing = F.lit(None).cast("struct<at:bigint,url:string>")
+    leaving = F.when(F.col("is_end"), moves(F.col("last"), nothing)).otherwise(F.array())
+    between = hours.select(F.inline(F.concat(moves(F.col("before"), F.col("first")), leaving)))
+    return within.union(between).groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("moves"))
+
+
+def client_peak_rates(parsed: DataFrame, span_seconds: int = 60) -> DataFrame:
+    """The most requests of each client address within ``span_seconds``, and when that span begins.
+
+    Copies of a record (equal topic, partition and offset) count once.
+    Requests are summed for each second, then seconds are put in order within
+    blocks of time. A block also holds the first seconds of the next one, so a
+    span that crosses the border is whole.
+    """
+    block_seconds = max(3600, span_seconds)
+    requests = accepted(parsed).dropDuplicates(["topic", "partition", "offset"])
+    seconds = requests.groupBy("ip", F.unix_seconds("logged_at").alias("at")).agg(F.count(F.lit(1)).alias("requests"))
+    own = F.floor(F.col("at") / block_seconds)
+    blocks = F.array_distinct(F.array(own, F.floor((F.col("at") - span_seconds + 1) / block_seconds)))
+    dealt = seconds.select("*", own.alias("own"), F.explode(blocks).alias("block"))
+    span = Window.partitionBy("ip", "block").orderBy("at").rangeBetween(0, span_seconds - 1)
+    spans = dealt.withColumn("in_span", F.sum("requests").over(span)).filter("own = block")
+    peak = F.max(F.struct("in_span", (-F.col("at")).alias("earliest"))).alias("peak")
+    return spans.groupBy("ip").agg(F.sum("requests").alias("requests"), peak).select(
+        "ip", "requests", F.col("peak.in_span").alias("peak_requests"), F.timestamp_seconds(-F.col("peak.earliest")).alias("peak_started_at")
+    )
+
+
 def visitor_retention(parsed: DataFrame) -> DataFrame:
     """Visitors and their clicks per first day and day of the click."""
     days = page_views(parsed).groupBy(*VISITOR, "day").agg(F.count(F.lit(1)).alias("clicks"))

@@ -82,7 +82,9 @@ FIVE_FIELDS = r"\A(?:[^,]*,){4},*[^,]"
 TWO_TOKENS = r"\A[^ ]* +[^ ]"
 
 
-def parse_access_log(records: DataFrame, *, full_agent: bool = False, with_time: bool = False) -> DataFrame:
+def parse_access_log(
+    records: DataFrame, *, full_agent: bool = False, with_time: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """Split each record's line into typed fields, flagging malformed lines.
 
     ``records`` has the bus shape (topic, partition, offset, value BINARY).
@@ -94,9 +96,10 @@ def parse_access_log(records: DataFrame, *, full_agent: bool = False, with_time:
 
     The agent is field 4 as split, so it ends at its first comma; with
     ``full_agent`` it keeps everything after the fourth comma instead.
-    ``with_time`` adds ``logged_at``, the instant of the line's time field.
+    ``with_time`` adds ``logged_at``, the instant of the line's time field, and
+    ``keep`` names further columns of the records to carry along.
     """
-    df = records.select("topic", "partition", "offset", utf8_text("value").alias("line"))
+    df = records.select("topic", "partition", "offset", utf8_text("value").alias("line"), *keep)
     df = df.select("*", F.split("line", ",", -1).alias("_f"))
     df = df.select("*", F.split(field("_f", 2), " ", -1).alias("_tokens"))
     df = df.select("*", field("_tokens", 1).alias("_url"))
@@ -133,6 +136,7 @@ def parse_access_log(records: DataFrame, *, full_agent: bool = False, with_time:
         F.when(ok, F.col("_status")).alias("status_code"),
         F.when(ok, agent).alias("user_agent"),
         *([F.when(ok, F.col("_time")).alias("logged_at")] if with_time else []),
+        *[F.col(c) for c in keep],
     )
     # Emitting the row through a generator makes it the boundary of the
     # parse: later filters on its columns (accepted, tracked) run on the

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwave.functions import space_tokens
@@ -39,3 +39,31 @@ def sql_word_count(tokens: DataFrame, view: str = "words") -> DataFrame:
 def word_count(tokens: DataFrame, by: tuple[str, ...] = (), name: str = "count") -> DataFrame:
     """Occurrences per word (and per ``by`` columns), combined map-side."""
     return tokens.groupBy(*by, "word").agg(F.count(F.lit(1)).alias(name))
+
+
+def trending_words(tokens: DataFrame, days_before: int = 7, top: int = 20) -> DataFrame:
+    """Words of each day that were far less frequent in the days before.
+
+    ``tokens`` has ``day`` and ``word``. A word is scored by the log-likelihood
+    ratio of its counts on the day and on the ``days_before`` calendar days
+    before it. The ``top`` words of a day are kept, ties going to the smaller
+    word. A day without any word in the days before has none.
+    """
+    counts = word_count(tokens, by=("day",))
+    totals = counts.groupBy("day").agg(F.sum("count").alias("all_words"))
+    later = F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", days_before)))
+    before = totals.select(later.alias("day"), "all_words").groupBy("day").agg(F.sum("all_words").alias("all_before"))
+    days = totals.join(before, "day")
+
+    number = F.datediff("day", F.lit("1970-01-01"))
+    earlier = Window.partitionBy("word").orderBy(number).rangeBetween(-days_before, -1)
+    rows = counts.withColumn("count_before", F.coalesce(F.sum("count").over(earlier), F.lit(0))).join(F.broadcast(days), "day")
+    a, b, n, m = (F.col(c) for c in ("count", "count_before", "all_words", "all_before"))
+    exact = lambda c: c.cast("decimal(19,0)")
+    share = (a + b) / (n + m)
+    score = 2 * (a * F.ln(a / (n * share)) + F.when(b > 0, b * F.ln(b / (m * share))).otherwise(0))
+    rows = rows.filter(exact(a) * exact(m) > exact(b) * exact(n)).withColumn("score", score)
+    best = Window.partitionBy("day").orderBy(F.desc("score"), "word")
+    return rows.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= top).select(
+        "day", "position", "word", "count", "count_before", "score"
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clickwave.functions import utf8_text
 from clickwave.operators.decoding import event_lines
 from clickwave.operators.words import tokenize as tokens_of
+from clickwave.operators.words import trending_words as trending
 from clickwave.operators.words import word_count as count_words
 from clickwave.operators.words import words
 from clickwave.sinks.batch_table import BatchTable
@@ -49,6 +50,9 @@ REPLAY_TRIGGER = LINE_TRIGGER
 # Rows of each batch's counts printed to the console.
 PREVIEW_ROWS = 10
 
+# New files that one micro-batch of a watched folder takes.
+FILES_PER_BATCH = 1000
+
 NOTES_TOPICS = "notes"
 ALL_BUS_TOPICS = "weblog.main,weblog.mobile,notes"
 
@@ -63,6 +67,13 @@ def word_count(spark: SparkSession, tables: str) -> DataFrame:
     return count_words(words(read_table(spark, tables, "text_lines")))
 
 
+def trending_words(spark: SparkSession, tables: str, days_before: int = 7, top: int = 20) -> DataFrame:
+    """Words used far more on a day than in the week before."""
+    lines = read_table(spark, tables, "text_lines")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int"))
+    return trending(words(lines.select(day.alias("day"), "value"), keep=("day",)), days_before, top)
+
+
 def event_bodies(spark: SparkSession, tables: str) -> DataFrame:
     """Every event body decoded and trimmed of control characters and spaces."""
     return event_lines(read_table(spark, tables, "flume_events")).select("event_id", "line")
@@ -96,11 +107,24 @@ def file_word_count(spark: SparkSession, tables: str, folder: str | None = None)
     return _interval_counts(spark, lines, "arrived_at", "file_word_count", folder)
 
 
-def _notes(spark: SparkSession, tables: str, topics: str) -> DataFrame:
-    records = read_landed_bus(spark, tables, "log_messages", topics, max_bytes_per_trigger=BATCH_BYTES)
+def _bus_records(spark: SparkSession, tables: str, topics: str, brokers: str | None = None, **options) -> DataFrame:
+    """Records of ``topics``: live from the ``brokers`` if given, else the landed ones."""
+    if brokers:
+        return read_bus(spark, brokers, topics, **options)
+    return read_landed_bus(spark, tables, "log_messages", topics, max_bytes_per_trigger=BATCH_BYTES)
+
+
+def _notes(spark: SparkSession, tables: str, topics: str, brokers: str | None = None, **options) -> DataFrame:
+    records = _bus_records(spark, tables, topics, brokers, **options)
     return records.select("timestamp", utf8_text("value").alias("value"))
 
 
+def _group_folder(spark: SparkSession, job: str, group: str, source: str, topics: str) -> str:
+    """Where ``job`` keeps the place of a consumer group in a source and set of topics."""
+    place = hashlib.sha256(f"{source}\n{topics}".encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/clickwave/groups/{group}/{job}-{place}"
+
+
 def kafka_direct_word_count(
     spark: SparkSession, tables: str, topics: str = NOTES_TOPICS, folder: str | None = None
 ) -> DataFrame:
@@ -117,17 +141,16 @@ def kafka_receiver_word_count(
     readers_per_topic: int = 1,
     brokers: str | None = None,
 ) -> DataFrame:
-    """The same counts read as consumer group ``group``; pass the same ``folder`` to resume.
+    """The same counts over all that consumer group ``group`` has read so far.
 
-    With ``brokers`` the topics are read live, with ``readers_per_topic``
-    partitions each; without, the landed records are.
+    A group keeps its place and its counts for each source and set of topics:
+    calling again reads only what has arrived since. With ``brokers`` the
+    topics are read live, with ``readers_per_topic`` partitions each; without,
+    the landed records are.
     """
-    if brokers:
-        records = read_bus(spark, brokers, topics, group=group, readers_per_topic=readers_per_topic)
-        lines = records.select("timestamp", utf8_text("value").alias("value"))
-    else:
-        lines = _notes(spark, tables, topics)
-    return _interval_counts(spark, lines, "timestamp", "kafka_receiver_word_count", folder)
+    lines = _notes(spark, tables, topics, brokers, group=group, readers_per_topic=readers_per_topic)
+    own = folder or _group_folder(spark, "word-count", group, brokers or tables, topics)
+    return _interval_counts(spark, lines, "timestamp", "kafka_receiver_word_count", own)
 
 
 def kafka_message_count(
@@ -250,7 +273,7 @@ def stream_custom_state(spark: SparkSession, tables: str, folder: str | None = N
     run = run_folder(spark, "custom_state", folder)
     sink = BatchTable(f"{run}/states", STATE_SCHEMA)
     q = start_custom_state(
-        _text_stream(spark, tables), sink=sink, checkpoint=f"{run}/checkpoint", trigger=REPLAY_TRIGGER
+        _text_stream(spark, tables), sink=sink, checkpoint=f"{run}/checkpoint", trigger=REPLAY_TRIGGER, combine="sum"
     )
     finish(q, REPLAY_TRIGGER)
     return current_states(spark, sink)
@@ -269,9 +292,12 @@ def src_socket(spark: SparkSession, tables: str, folder: str | None = None) -> D
     return _land(spark, rows, "src_socket", "value STRING", folder)
 
 
-def src_file_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
-    """Lines of the files landing in a folder, each file read once."""
-    rows = _text_stream(spark, tables).filter(F.col("value").isNotNull()).select("file_name", "line_no", "value")
+def src_file_stream(
+    spark: SparkSession, tables: str, folder: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Lines of the files landing in a folder, each file read once, at most ``files_per_batch`` new ones at a time."""
+    lines = stream_table(spark, tables, "text_lines", max_files_per_trigger=files_per_batch)
+    rows = lines.filter(F.col("value").isNotNull()).select("file_name", "line_no", "value")
     return _land(spark, rows, "src_file_stream", "file_name STRING, line_no INT, value STRING", folder)
 
 
@@ -279,10 +305,17 @@ BUS_ROW_SCHEMA = "topic STRING, partition INT, offset BIGINT, key STRING, value
 
 
 def src_kafka_direct(
-    spark: SparkSession, tables: str, topics: str = ALL_BUS_TOPICS, folder: str | None = None
+    spark: SparkSession,
+    tables: str,
+    topics: str = ALL_BUS_TOPICS,
+    folder: str | None = None,
+    brokers: str | None = None,
 ) -> DataFrame:
-    """Records of the listed topics, from the earliest available, key and value as text."""
-    rows = decoded_records(read_landed_bus(spark, tables, "log_messages", topics, max_bytes_per_trigger=BATCH_BYTES))
+    """Records of the listed topics, from the earliest available, key and value as text.
+
+    With ``brokers`` they are read straight from there; without, the landed records are.
+    """
+    rows = decoded_records(_bus_records(spark, tables, topics, brokers))
     return _land(spark, rows, "src_kafka_direct", BUS_ROW_SCHEMA, folder)
 
 
@@ -302,10 +335,6 @@ def src_kafka_group(
     live, with ``readers_per_topic`` partitions each; without, the landed
     records are.
     """
-    if brokers:
-        records = read_bus(spark, brokers, topics, group=group, readers_per_topic=readers_per_topic)
-    else:
-        records = read_landed_bus(spark, tables, "log_messages", topics, max_bytes_per_trigger=BATCH_BYTES)
-    source = hashlib.sha256(f"{brokers or tables}\n{topics}".encode()).hexdigest()[:16]
-    own = folder or f"{work_root(spark)}/clickwave/groups/{group}/{source}"
+    records = _bus_records(spark, tables, topics, brokers, group=group, readers_per_topic=readers_per_topic)
+    own = folder or _group_folder(spark, "records", group, brokers or tables, topics)
     return _land(spark, decoded_records(records), "src_kafka_group", BUS_ROW_SCHEMA, own)

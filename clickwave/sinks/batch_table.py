@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
 
@@ -30,9 +30,14 @@ def read_written(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 
 class BatchTable:
-    def __init__(self, path: str, schema: StructType | str):
+    """The table at ``path``. With ``by`` it has one partition for each value of
+    that column, and batches are parts of these."""
+
+    def __init__(self, path: str, schema: StructType | str, by: str | None = None):
         self.path = path.rstrip("/")
-        self.schema = schema
+        self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        self.columns = self.schema.names
+        self.partitions = [by, BATCH_COLUMN] if by else [BATCH_COLUMN]
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Replace batch ``batch_id`` of the table with ``df``."""
@@ -43,14 +48,18 @@ class BatchTable:
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
+            .partitionBy(*self.partitions)
             .parquet(self.path)
         )
 
     def read(self, spark: SparkSession, with_batch: bool = False) -> DataFrame:
         """All batches so far (empty with the table's schema before the first write)."""
+        reader = spark.read.option("basePath", self.path)
+        if len(self.partitions) > 1:
+            # the type of the partition column is not told by its folders' names
+            reader = reader.schema(StructType([*self.schema, StructField(BATCH_COLUMN, LongType())]))
         try:
-            df = spark.read.option("basePath", self.path).parquet(f"{self.path}/{BATCH_COLUMN}=*")
+            df = reader.parquet("/".join([self.path, *(f"{column}=*" for column in self.partitions)]))
         except AnalysisException as error:  # no batch written yet
             if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise

@@ -37,8 +37,11 @@ def stream_table(
     in arrival order, each exactly once across restarts of a query with the
     same checkpoint. Files already present when the query first starts are
     read too, and so are files that land late with an old date. A micro-batch
-    takes files up to either limit.
+    takes at most the given number of files, or of bytes; Spark's file streams
+    have no room for both limits at once.
     """
+    if max_files_per_trigger and max_bytes_per_trigger:
+        raise ValueError("limit a micro-batch by files or by bytes, not by both")
     reader = spark.readStream.schema(table_schema(spark, folder, name)).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

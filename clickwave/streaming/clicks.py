@@ -38,11 +38,14 @@ Store = Callable[[int], Callable[[], PartitionClient]]
 QUARANTINE_SCHEMA = "topic STRING, partition INT, offset BIGINT, line STRING, reject_reason STRING"
 
 
+def located_clicks(parsed: DataFrame, lookup: RangeLookup, rules: Sequence[tuple[str, str]]) -> DataFrame:
+    """Tracked page views with their page type, device, browser and region, and all parsed columns."""
+    return locate(classify_clicks(parsed, browser_of("user_agent", rules)), "ip", lookup)
+
+
 def clean_clicks(parsed: DataFrame, lookup: RangeLookup, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """Tracked, classified and located click rows from parsed log rows."""
-    clicks = classify_clicks(parsed, browser_of("user_agent", rules))
-    clicks = locate(clicks, "ip", lookup)
-    return clicks.select(
+    return located_clicks(parsed, lookup, rules).select(
         "topic",
         "partition",
         "offset",

@@ -16,9 +16,10 @@ Three kinds of count:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,6 +176,33 @@ def running_sum(values: Iterable[int], state: int | None) -> int | None:
     return sum(values) + (state or 0)
 
 
+#: Different words whose combined values a task keeps before it passes them on.
+COMBINED_WORDS = 100_000
+
+
+def combined(tokens: DataFrame, how: str) -> DataFrame:
+    """Combine the values (``word, value``) of each word inside the tasks that read them.
+
+    ``how`` is the name of an Arrow aggregate: "sum", "min" or "max". This also
+    works on a stream, where only one aggregation may keep state. Each task
+    passes on one row for each word, or a few where it meets very many words.
+    """
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None
+        for batch in batches:
+            table = pa.table({"word": batch.column(0), "value": batch.column(1)})
+            table = table if kept is None else pa.concat_tables([kept, table])
+            kept = table.group_by("word").aggregate([("value", how)]).select(["word", f"value_{how}"]).rename_columns(["word", "value"])
+            if len(kept) >= COMBINED_WORDS:
+                yield from kept.combine_chunks().to_batches()
+                kept = None
+        if kept is not None:
+            yield from kept.combine_chunks().to_batches()
+
+    return tokens.mapInArrow(combine, "word STRING, value BIGINT")
+
+
 def start_custom_state(
     lines: DataFrame,
     *,
@@ -183,6 +211,7 @@ def start_custom_state(
     fold: Callable[[Iterable[int], int | None], int | None] = running_sum,
     text: str = "value",
     trigger: dict = LINE_TRIGGER,
+    combine: str | None = None,
 ) -> StreamingQuery:
     """Fold each word's new occurrences (value 1 each) into a per-word state.
 
@@ -190,8 +219,15 @@ def start_custom_state(
     remove the key. It runs only for words that have new rows in a batch, and
     reads the values one after the other, so a very frequent word needs no
     more memory than a rare one.
+
+    A fold that gives the same state for values that were combined before, as
+    one that adds does for sums, can name the way in ``combine`` (see
+    :func:`combined`). A very frequent word then sends a few rows to its state,
+    not one for each occurrence.
     """
     tokens = words(lines, text).select("word", F.lit(1).cast("bigint").alias("value"))
+    if combine:
+        tokens = combined(tokens, combine)
 
     def update(key, frames, state):
         values = (int(v) for pdf in frames for v in pdf["value"])

@@ -21,8 +21,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, float) and math.isnan(v):
-        return "NaN"
+    if isinstance(v, float):
+        return "NaN" if math.isnan(v) else float(f"{v:.9g}")
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -78,3 +79,14 @@ def test_corrupt_files_decode_with_replacement(spark):
     df = spark.createDataFrame(rows, "path string, content binary")
     got = sorted(tuple(r) for r in file_lines(decode_files(df)).collect())
     assert got == [("ascii", "US-ASCII", 1, "\\u,\ufffd"), ("gbk", "GBK", 1, "\ufffd"), ("odd", "UTF-16LE", 1, "a\ufffd")]
+
+
+def test_bad_lines_of_count_files_are_set_aside(spark, scratch):
+    table = pa.table({"path": ["a", "b"], "content": ["Ost,5\nOst,x\nost,5\n ,1\nOst,2,\n".encode(), "Ost,-1\r\n西,3,4\n西,7\n".encode("utf-8-sig")]})
+    pq.write_table(table, f"{scratch}/landed_files.parquet")
+    sheet = pa.table({"row_no": [1, 2, 3, 4], "name": ["Ost", "Ost", "西", " "], "code": [1.0, 2.0, 3.0, 4.0]})
+    pq.write_table(sheet, f"{scratch}/region_sheet.parquet")
+    got = files.region_file_totals(spark, scratch, f"{scratch}/run")
+    assert sorted(tuple(r) for r in got.collect()) == [("Ost", 2, 3, 6), ("西", 1, 1, 7)]
+    bad = spark.read.parquet(f"{scratch}/run/lines").filter("NOT good")
+    assert sorted((r["path"], r["line_no"]) for r in bad.collect()) == [("a", 2), ("a", 3), ("a", 4), ("b", 2)]

@@ -102,7 +102,7 @@ def test_command_line_knows_every_job_with_sql():
     from clickwave.plans import reference_sql_all
 
     assert set(reference_sql_all()) <= set(JOBS)
-    assert len(JOBS) == 61
+    assert len(JOBS) == 67
 
 
 def test_failed_partition_leaves_no_file(spark, scratch):
@@ -118,15 +118,34 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, scratch):
     table.upsert(spark.createDataFrame([(i, f"r{i}", "f", "a", "x", 1) for i in range(100)], PUTS))
     table.upsert(spark.createDataFrame([(100, "r7", "f", "a", "y", 2)], PUTS))
     table.upsert(spark.createDataFrame([], PUTS))
-    assert len([f for f in os.listdir(os.path.join(path, "snapshot=1")) if f.startswith("part=")]) == 8
-    assert len([f for f in os.listdir(os.path.join(path, "snapshot=2")) if f.startswith("part=")]) == 1
+    snapshots = sorted(name for name in os.listdir(path) if name.startswith("snapshot="))
+    assert [len([f for f in os.listdir(os.path.join(path, s)) if f.startswith("part=")]) for s in snapshots] == [8, 1]
     got = {r["row_key"]: r["value"] for r in table.read().collect()}
     assert got == {f"r{i}": "y" if i == 7 else "x" for i in range(100)}
 
 
-def test_a_failed_partition_leaves_no_visible_file(spark, scratch):
-    folder = os.path.join(scratch, "store")
-    bad = spark.range(0, 10, numPartitions=1).select(F.when(F.col("id") == 7, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("v"))
-    with pytest.raises(Exception, match="stop"):
-        write_partitions(bad, JsonFileStore(folder), chunk_size=2)
-    assert [f for f in os.listdir(folder) if not f.startswith(".")] == [] if os.path.exists(folder) else True
+def test_a_failed_upsert_changes_nothing_and_can_be_run_again(spark, scratch):
+    path = os.path.join(scratch, "cells")
+    table = CellTable(spark, path, parts=4)
+    table.upsert(spark.createDataFrame([(i, f"r{i}", "f", "a", "x", 1) for i in range(100)], PUTS))
+    before = sorted(tuple(r) for r in table.read().collect())
+    puts = spark.createDataFrame([(100 + i, f"r{i}", "f", "a", "y", 2) for i in range(100)], PUTS)
+    fails = puts.withColumn("value", F.when(F.col("put_id") == 150, F.raise_error(F.lit("made to fail"))).otherwise(F.col("value")))
+    with pytest.raises(Exception, match="made to fail"):
+        table.upsert(fails)
+    # some files of a snapshot that was never finished
+    latest_cells(puts.limit(3)).withColumn("part", F.lit(0)).write.partitionBy("part").parquet(f"{path}/snapshot=2-unfinished")
+    assert sorted(tuple(r) for r in table.read().collect()) == before
+    table.upsert(puts)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(*row[:3], "y", 2) for row in before]
+
+
+def test_a_growing_table_is_dealt_into_more_parts(spark, scratch):
+    path = os.path.join(scratch, "cells")
+    for first in range(0, 400, 100):
+        CellTable(spark, path, part_cells=50).upsert(
+            spark.createDataFrame([(i, f"r{i}", "f", "a", str(i), 1) for i in range(first, first + 100)], PUTS)
+        )
+    assert {(r["row_key"], r["value"]) for r in CellTable(spark, path).read().collect()} == {(f"r{i}", str(i)) for i in range(400)}
+    commits = spark.read.parquet(f"{path}/commits").orderBy("commit").collect()
+    assert [(r["cells"], len(r["folders"])) for r in commits] == [(100, 2), (200, 2), (300, 4), (400, 4)]

@@ -3,27 +3,34 @@ and stream-equals-batch."""
 
 import os
 from collections import Counter
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from clickwave.plans import clicks, names, text
+from clickwave.operators.profiles import PART_SCHEMA, visitor_profiles
+from clickwave.plans import clicks, names, reference_sql, text, visitors
 from clickwave.sinks.batch_table import BatchTable
 from clickwave.sinks.counters import CounterTable
 from clickwave.sources.lines import text_file_lines
 from clickwave.sources.tables import read_table, stream_table
+from clickwave.streaming import blacklist
 from clickwave.streaming.clicks import QUARANTINE_SCHEMA, process_click_batch
 from clickwave.streaming.landing import landed, start_landing
 from clickwave.streaming.runner import DRAIN, run_to_end
 from clickwave.streaming.words import (
     RUNNING_SCHEMA,
     STATE_SCHEMA,
+    combined,
     current_states,
     latest_totals,
     start_custom_state,
     start_running_word_count,
 )
+from clickwave.streaming.visits import profile_table
+from tests.compare import assert_same
 
 
 def land(folder, name, table: pa.Table, parts: int):
@@ -101,6 +108,63 @@ def test_custom_state_can_remove_keys(spark, sf001, scratch):
     assert got and all(v < 3 for v in got.values())
 
 
+def test_a_frequent_word_sends_few_values_to_its_state(spark):
+    tokens = spark.range(0, 50_000, numPartitions=4).select(
+        F.when(F.col("id") % 10 == 0, F.concat(F.lit("w"), F.col("id") % 70)).otherwise("hot").alias("word"), F.lit(1).cast("long").alias("value")
+    )
+    values = combined(tokens, "sum")
+    assert values.count() <= 4 * 8
+    assert {tuple(r) for r in values.groupBy("word").agg(F.sum("value")).collect()} == {
+        tuple(r) for r in tokens.groupBy("word").agg(F.count("*")).collect()
+    }
+
+
+def test_a_consumer_group_counts_only_new_records(spark, sf001, scratch):
+    table = pq.read_table(f"{sf001}/log_messages.parquet")
+    land(scratch, "log_messages", table.slice(0, 2000), 1)
+    first = text.kafka_receiver_word_count(spark, scratch, group="readers").groupBy().sum("count").first()[0]
+    pq.write_table(table.slice(2000), os.path.join(scratch, "log_messages-later.parquet"))
+    second = text.kafka_receiver_word_count(spark, scratch, group="readers")
+    assert Counter(map(tuple, second.collect())) == Counter(map(tuple, text.kafka_direct_word_count(spark, scratch).collect()))
+    assert second.groupBy().sum("count").first()[0] > first
+    folder = text._group_folder(spark, "word-count", "readers", scratch, text.NOTES_TOPICS)
+    assert len([name for name in os.listdir(f"{folder}/checkpoint/commits") if name.isdigit()]) == 2
+    assert text._group_folder(spark, "word-count", "others", scratch, text.NOTES_TOPICS) != folder
+
+
+def test_watched_folder_takes_a_bounded_number_of_files_at_once(spark, sf001, scratch):
+    lines = pq.read_table(f"{sf001}/text_lines.parquet").slice(0, 500)
+    land(os.path.join(scratch, "in"), "text_lines", lines, 5)
+    got = text.src_file_stream(spark, os.path.join(scratch, "in"), os.path.join(scratch, "run"), files_per_batch=2)
+    assert got.count() == sum(v is not None for v in lines.column("value").to_pylist())
+    assert len([name for name in os.listdir(os.path.join(scratch, "run", "checkpoint", "commits")) if name.isdigit()]) == 3
+    with pytest.raises(ValueError, match="not by both"):
+        stream_table(spark, os.path.join(scratch, "in"), "text_lines", 1, 1)
+
+
+def test_bus_records_come_from_the_brokers_given(spark, sf001, monkeypatch):
+    asked = []
+
+    def read_bus(spark, brokers, topics, **options):
+        asked.append((brokers, topics))
+        return stream_table(spark, sf001, "log_messages")
+
+    monkeypatch.setattr(text, "read_bus", read_bus)
+    assert text.src_kafka_direct(spark, "/nowhere", "notes", brokers="bus:9092").count() > 0
+    assert asked == [("bus:9092", "notes")]
+
+
+def test_the_block_list_is_read_once(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "names.parquet")
+    pq.write_table(pa.table({"name": ["b", "a", "b", None]}), path)
+    for most in (blacklist.FEW_NAMES, 1):
+        monkeypatch.setattr(blacklist, "FEW_NAMES", most)
+        names_then = blacklist.read_once(spark.read.parquet(path))
+        pq.write_table(pa.table({"name": ["c"]}), path)
+        assert {r["name"] for r in names_then.collect()} == {"a", "b", None}
+        pq.write_table(pa.table({"name": ["b", "a", "b", None]}), path)
+
+
 def test_click_counters_are_idempotent_per_batch(spark, sf001, scratch):
     records = read_table(spark, sf001, "log_messages").filter(F.col("topic").startswith("weblog"))
     lookup = clicks.lookup_index(spark, sf001)
@@ -258,3 +322,38 @@ def test_consumer_group_reads_only_new_records(spark, sf001, scratch):
     assert text.src_kafka_group(spark, scratch, group="g").count() == 50
     records.limit(20).write.parquet(f"{scratch}/log_messages-more.parquet")
     assert text.src_kafka_group(spark, scratch, group="g").count() == 70
+
+
+def test_history_and_profiles_over_several_runs_equal_one(spark, sf001, scratch):
+    table = pq.read_table(f"{sf001}/log_messages.parquet")
+    folder = os.path.join(scratch, "tables")
+    land(folder, "log_messages", table.slice(0, 9000), 2)
+    for t in ("ip_ranges", "region_sheet", "agent_rules"):
+        pq.write_table(pq.read_table(f"{sf001}/{t}.parquet"), os.path.join(folder, f"{t}.parquet"))
+    runs = {job: os.path.join(scratch, job.__name__) for job in (visitors.click_history, visitors.visitor_profiles)}
+    for job, run in runs.items():
+        job(spark, folder, DRAIN, run)
+    # later files bring the rest, and for the history some records a second time
+    pq.write_table(table.slice(9000), os.path.join(folder, "log_messages-8.parquet"))
+    profiles = visitors.visitor_profiles(spark, folder, DRAIN, runs[visitors.visitor_profiles])
+    assert_same(profiles, sf001, reference_sql("visitor_profiles"))
+    pq.write_table(table.slice(5000, 8000), os.path.join(folder, "log_messages-9.parquet"))
+    history = visitors.click_history(spark, folder, DRAIN, runs[visitors.click_history]).drop("topic")
+    # of a view's copies, any may be the one kept, and they are equal
+    assert_same(history, sf001, f"SELECT * EXCLUDE (topic) FROM ({reference_sql('click_history')})")
+    days = os.listdir(os.path.join(runs[visitors.click_history], "history"))
+    assert len([d for d in days if d.startswith("day=")]) == history.select("day").distinct().count()
+
+
+def test_merging_old_profile_parts_keeps_the_profiles(spark, scratch):
+    table = profile_table(scratch)
+    page = lambda s, url: (datetime(2026, 3, 1 + s // 10, 1, 0, s), url)
+    for batch, (second, article, url) in enumerate([(5, 7, "/article/7"), (12, 8, "/article/8"), (5, None, "/stat"), (12, 8, "/article/8")]):
+        at, url = page(second, url)
+        row = ("1.1.1.1", "agent", f"2026030{at.day}", article, 1, at, (at, url), 0, "Firefox", "Ost")
+        table.add(spark.createDataFrame([row], PART_SCHEMA), batch)
+    profiles = lambda: visitor_profiles(table.increments(spark)).drop("first_click_at", "last_click_at").collect()
+    before = profiles()
+    assert [tuple(r) for r in before] == [("1.1.1.1", "agent", 4, 2, "/article/8", 8, 0, "Firefox", "Ost")]
+    table.fold(spark, keep_batches=1)
+    assert table.increments(spark).count() == 4 and profiles() == before

@@ -2,7 +2,14 @@
 
 import os
 
-from clickwave.operators.visitors import article_ranking, failing_urls, visitor_retention, visitor_sessions
+from clickwave.operators.visitors import (
+    article_ranking,
+    client_peak_rates,
+    failing_urls,
+    page_flow,
+    visitor_retention,
+    visitor_sessions,
+)
 from clickwave.operators.weblog import parse_access_log
 from clickwave.sinks.counters import CounterTable
 
@@ -40,6 +47,36 @@ def test_a_visit_crosses_midnight_and_ends_after_more_than_thirty_minutes(spark)
     ]
 
 
+def test_moves_cross_hours_and_midnight_and_balance(spark):
+    log = parsed(
+        spark,
+        ("1.1.1.1", "2026-03-01 23:50:00", "/", 200),
+        ("1.1.1.1", "2026-03-01 23:50:00", "/", 200),  # the same click again
+        ("1.1.1.1", "2026-03-01 23:50:00", "/about", 200),  # same second: by URL
+        ("1.1.1.1", "2026-03-02 00:20:00", "/about", 200),  # exactly 30 minutes later: same visit
+        ("1.1.1.1", "2026-03-02 00:50:01", "/stat", 200),  # too late: a new visit
+        ("2.2.2.2", "2026-03-02 00:50:01", "/stat", 200),
+    )
+    assert rows(page_flow(log)) == [
+        ("", "/", 1), ("", "/stat", 2), ("/", "/about", 1), ("/about", "", 1), ("/about", "/about", 1), ("/stat", "", 2),
+    ]
+
+
+def test_busiest_minute_may_cross_an_hour_and_copies_count_once(spark):
+    log = parsed(
+        spark,
+        ("1.1.1.1", "2026-03-01 10:59:30", "/x", 200),
+        ("1.1.1.1", "2026-03-01 11:00:29", "/x", 500),  # the last second of the span
+        ("1.1.1.1", "2026-03-01 11:00:30", "/x", 200),  # with the one before it: another span of two
+        ("1.1.1.1", "2026-03-01 15:00:00", "/x", 200),
+        (" 1.1.1.1", "2026-03-01 15:00:00", "/x", 200),
+    )
+    got = client_peak_rates(log.union(log)).selectExpr("ip", "requests", "peak_requests", "string(peak_started_at)")
+    assert rows(got) == [(" 1.1.1.1", 1, 1, "2026-03-01 15:00:00"), ("1.1.1.1", 4, 2, "2026-03-01 10:59:30")]
+    longer = client_peak_rates(log, span_seconds=5 * 3600).select("ip", "peak_requests")
+    assert rows(longer) == [(" 1.1.1.1", 1), ("1.1.1.1", 4)]
+
+
 def test_retention_counts_each_visitor_once_a_day(spark):
     log = parsed(
         spark,
