@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwave.llm.rows import bound_batches, documents, saved
-from clickwave.llm.seen import holds, seen
+from clickwave.llm.seen import holds, received, seen, sent_filter
 from clickwave.llm.words import hashes, mixed, sequence_hashes
 
 MAX_WORDS, MIN_COUNT = 4, 30
@@ -150,15 +150,15 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sampled: int =
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.coalesce("lang", F.lit("und")).cast("binary").alias("lang"), text.cast("binary").alias("text"))
     proposals = seen(texts.where(F.pmod(F.xxhash64("text"), F.lit(sampled)) == 0), lambda: sampled_phrases)
-    before, found = None, []
+    sent, found = [sent_filter(spark, proposals)], []
     while True:
-        known = spark.sparkContext.broadcast((proposals, before))
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = received(*sent), received(*sent[:-1]) if sent[1:] else None
             for words, by_language in _numbered(_rows(batches)):
                 own, words = hashes(words), pa.array(words, pa.binary())
                 for language, numbers in by_language.items():
-                    yield from _counted(language, words, _of_language(own, language)[numbers], numbers, *known.value)
+                    yield from _counted(language, words, _of_language(own, language)[numbers], numbers, *known)
 
         # tasks have combined their counts already
         counts = texts.mapInArrow(tally, "phrase binary, n long").repartition("phrase").groupBy("phrase").agg(F.sum("n").alias("n"))
@@ -169,7 +169,6 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sampled: int =
         frequent = saved(
             counts.where(F.col("n") >= min_count).select(language.alias("language"), phrase.alias("phrase"), size.alias("size"), "n"), "frequent-phrases"
         )
-        known.destroy()
         found.append(frequent)
 
         def surprising():
@@ -179,7 +178,10 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sampled: int =
         added = seen(parts, surprising, again=False)
         if not added.any():
             break
-        before, proposals = proposals, proposals | added
+        proposals |= added
+        sent.append(sent_filter(spark, added))
+    for filter_sent in sent:
+        filter_sent.destroy()
     result = found[0]
     for more in found[1:]:
         result = result.union(more)

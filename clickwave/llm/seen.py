@@ -9,11 +9,13 @@ more through, but it never misses a repeated hash.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 BITS = 28
 _SEGMENT_BITS = 22
@@ -32,6 +34,19 @@ def holds(filter_bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (both & 1).astype(bool)
 
 
+def sent_filter(spark: SparkSession, bits: np.ndarray) -> Broadcast:
+    """Send a filter to all tasks, compressed: it takes little room while it holds little."""
+    return spark.sparkContext.broadcast(zlib.compress(bits, 1))
+
+
+def received(*filters: Broadcast) -> np.ndarray:
+    """The hashes of all the filters sent, as one filter. Tasks call this once each."""
+    out = np.frombuffer(zlib.decompress(filters[0].value), np.uint8)
+    for more in filters[1:]:
+        out = out | np.frombuffer(zlib.decompress(more.value), np.uint8)
+    return out
+
+
 def seen(rows: DataFrame, reader: Callable[[], Callable[[pa.RecordBatch], np.ndarray]], again: bool = True) -> np.ndarray:
     """The filter of hashes that ``rows`` hold more than once (``again``) or at all.
 
