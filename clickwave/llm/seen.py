@@ -89,12 +89,12 @@ def seen(rows: DataFrame, reader: Callable[[], Callable[[pa.RecordBatch], np.nda
                 more[np.frombuffer(row["more"], np.uint32)] = True
                 once[own] = True
         for segment, (once, more) in merged.items():
-            bits = np.packbits(more if again else once, bitorder="little").tobytes()
+            bits = zlib.compress(np.packbits(more if again else once, bitorder="little"), 1)
             yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([bits], pa.binary())], ["segment", "bits"])
 
     sent = rows.mapInArrow(positions, "segment int, once binary, more binary")
     out = np.zeros(2**BITS // 8, np.uint8)
     size = 2**_SEGMENT_BITS // 8
     for row in sent.repartition("segment").mapInArrow(merge, "segment int, bits binary").toLocalIterator():
-        out[row["segment"] * size :][:size] = np.frombuffer(row["bits"], np.uint8)
+        out[row["segment"] * size :][:size] = np.frombuffer(zlib.decompress(row["bits"]), np.uint8)
     return out
