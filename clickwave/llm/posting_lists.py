@@ -5,7 +5,8 @@ near the border of several lists is put into each of them. The centroids form a
 graph in memory, and walking along it finds the lists close to a point without
 looking at all centroids. A query searches all lists that are not much farther
 away than its closest one, so it looks at few lists in well separated data and
-at many where the vectors hardly differ.
+at many where the vectors hardly differ. It starts with the closest ones, and
+from the rest takes only what beats the scores found there.
 
 Vectors get one more component that makes them equally long. The largest inner
 product is then the smallest distance.
@@ -30,6 +31,8 @@ LIST_SIZE, MOST_LISTS, SHARE = 500, 4096, 20_000
 SAMPLE_NUMBERS = 8_000_000
 #: A vector belongs to up to COPIES lists this much farther away than its closest one; a query searches wider.
 BORDER, COPIES, REACH = 1.05, 4, 1.1
+#: Lists that a query searches first.
+FIRST_LISTS = 4
 _NEIGHBOURS, _WIDTH, _AT_ONCE = 16, 4, 512
 
 
@@ -90,12 +93,13 @@ class CentroidGraph:
                 rows, nodes = np.arange(len(points)), away.argmin(1)
         return np.where(away <= reach * away.min(1)[:, None], away, np.inf)
 
-    def lists_of(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lists that each point is put into, as pairs."""
-        away = self.near(points, BORDER)
-        order = np.argsort(away, axis=1, kind="stable")[:, :COPIES]
-        rows, places = np.nonzero(np.isfinite(np.take_along_axis(away, order, axis=1)))
-        return rows, order[rows, places]
+    def lists_of(self, points: np.ndarray, reach: float, most: int | None = None) -> pa.ListArray:
+        """The lists near each point, closest first."""
+        away = self.near(points, reach)
+        order = np.argsort(away, axis=1, kind="stable")[:, :most]
+        sizes = np.minimum(np.isfinite(away).sum(1), order.shape[1])
+        lists = order[np.arange(order.shape[1]) < sizes[:, None]]
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(lists.astype(np.int32)))
 
 
 @dataclass
@@ -137,7 +141,7 @@ def _equally_long(vectors: np.ndarray, length: float) -> np.ndarray:
 
 
 def _placed(table: DataFrame, graph: CentroidGraph, width: int, length: float, is_query: bool) -> DataFrame:
-    """``table`` with a row for each ``list`` that its ``vector`` is put into, or searches."""
+    """Add the ``lists`` that each ``vector`` is put into, or that it searches."""
     shared = sent(table.sparkSession, graph)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,14 +153,13 @@ def _placed(table: DataFrame, graph: CentroidGraph, width: int, length: float, i
                 if is_query:
                     # the length of a query doesn't change what is nearest to it
                     points *= length / np.linalg.norm(points, axis=1, keepdims=True)
-                    rows, lists = np.nonzero(np.isfinite(own.near(np.column_stack([points, np.zeros(len(points))]), REACH)))
+                    lists = own.lists_of(np.column_stack([points, np.zeros(len(points))]), REACH)
                 else:
-                    rows, lists = own.lists_of(_equally_long(points, length))
-                columns = [pa.array(lists.astype(np.int32)), *part.take(pa.array(rows)).columns]
-                yield pa.RecordBatch.from_arrays(columns, ["list", *part.schema.names])
+                    lists = own.lists_of(_equally_long(points, length), BORDER, COPIES)
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "lists"])
 
     columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in table.schema)
-    return table.mapInArrow(place, f"list int, {columns}")
+    return table.mapInArrow(place, f"{columns}, lists array<int>")
 
 
 def build_index(vectors: DataFrame, k: int = 20) -> Index | None:
@@ -179,7 +182,8 @@ def build_index(vectors: DataFrame, k: int = 20) -> Index | None:
     while lists * LIST_SIZE < count and lists < MOST_LISTS and 8 * lists < len(sample):
         lists *= 2
     graph = CentroidGraph(balanced_centroids(_equally_long(_matrix(sample, width), length), lists))
-    return Index(saved(_placed(different, graph, width, length, False), "posting-lists"), graph, width, length)
+    postings = _placed(different, graph, width, length, False).select(F.explode("lists").alias("list"), "vector", "ids")
+    return Index(saved(postings, "posting-lists"), graph, width, length)
 
 
 def _best(batches: Iterator[pa.RecordBatch], k: int, width: int) -> Iterator[pa.RecordBatch]:
@@ -188,6 +192,7 @@ def _best(batches: Iterator[pa.RecordBatch], k: int, width: int) -> Iterator[pa.
 
     def found(queries: pa.RecordBatch) -> pa.RecordBatch:
         keys, wanted, out = queries.column("ids"), _matrix(queries.column("vector"), width), []
+        floors = queries.column("floor").to_pylist()
         rough = wanted @ vectors.T
         most = min(k + 9, len(vectors))
         picked = np.argpartition(-rough, most - 1, axis=1)[:, :most]
@@ -195,10 +200,10 @@ def _best(batches: Iterator[pa.RecordBatch], k: int, width: int) -> Iterator[pa.
             # summed in one order, so that a pair of vectors always has the same score
             scores = (vectors[places] * wanted[row]).sum(1)
             best = sorted((-score, i) for score, place in zip(scores.tolist(), places) for i in ids[place])[: k + 1]
-            out += [(row, i, -score) for score, i in best]
-        rows, found_ids, scores = zip(*out)
+            out += [(row, i, -score) for score, i in best if -score >= floors[row]]
+        rows, found_ids, scores = zip(*out) if out else ((), (), ())
         return pa.RecordBatch.from_arrays(
-            [keys.take(pa.array(rows)).flatten(), pa.array(found_ids, pa.int64()), pa.array(scores, pa.float64())], ["asked", "vec_id", "score"]
+            [keys.take(pa.array(rows, pa.int64())).flatten(), pa.array(found_ids, pa.int64()), pa.array(scores, pa.float64())], ["asked", "vec_id", "score"]
         )
 
     for batch in batches:
@@ -235,28 +240,41 @@ def search(index: Index, queries: DataFrame, k: int = 20) -> DataFrame:
     asked = saved(queries.groupBy("vector").agg(F.min("vec_id").alias("asked")), "asked-vectors")
     shares = index.postings.groupBy("list").agg(F.ceil(F.count("*") / SHARE).cast("int").alias("shares"))
 
-    def best(placed: DataFrame) -> DataFrame:
+    own_share = F.pmod(F.xxhash64("vector"), F.col("shares")).cast("int")
+    no_floor = F.lit(float("-inf"))
+    held = index.postings.join(F.broadcast(shares), "list").select(
+        "list", own_share.alias("share"), F.lit(False).alias("is_query"), "vector", "ids", no_floor.alias("floor")
+    )
+    width, nearest = index.width, Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
+
+    def matches(wanted: DataFrame, lists: Column) -> DataFrame:
+        """What ``wanted`` (``vector, ids, floor``) finds in the ``lists``."""
         every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-        wanted = placed.join(F.broadcast(shares), "list").select("list", every_share.alias("share"), F.lit(True).alias("is_query"), "vector", "ids")
-        own_share = F.pmod(F.xxhash64("vector"), F.col("shares")).cast("int")
-        held = index.postings.join(F.broadcast(shares), "list").select("list", own_share.alias("share"), F.lit(False).alias("is_query"), "vector", "ids")
-        width = index.width
-        found = held.union(wanted).repartition("list", "share").sortWithinPartitions("list", "share", "is_query").mapInArrow(
-            lambda batches: _best(batches, k, width), "asked long, vec_id long, score double"
-        )
+        rows = wanted.select(F.explode(lists).alias("list"), "vector", "ids", "floor").join(F.broadcast(shares), "list")
+        rows = rows.select("list", every_share.alias("share"), F.lit(True).alias("is_query"), "vector", "ids", "floor")
+        together = held.union(rows).repartition("list", "share").sortWithinPartitions("list", "share", "is_query")
+        return together.mapInArrow(lambda batches: _best(batches, k, width), "asked long, vec_id long, score double")
+
+    def best(found: DataFrame) -> DataFrame:
         # vectors in several lists are found several times
-        order = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
-        return found.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1).drop("place")
+        return found.distinct().withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1)
 
     points = asked.select("vector", F.array("asked").alias("ids"))
-    found = saved(best(_placed(points, index.graph, index.width, index.length, True)), "found-vectors")
+    points = saved(_placed(points, index.graph, width, index.length, True), "placed-queries")
+    first = saved(best(matches(points.withColumn("floor", no_floor), F.slice("lists", 1, FIRST_LISTS))), "first-lists")
+    floors = first.where(F.col("place") == k + 1).select(F.array("asked").alias("ids"), F.col("score").alias("floor"))
+    wider = points.where(F.size("lists") > FIRST_LISTS).join(floors, "ids", "left").withColumn("floor", F.coalesce("floor", no_floor))
+    more = matches(wider, F.slice(F.col("lists"), FIRST_LISTS + 1, 2**30))
+    found = saved(best(first.drop("place").union(more)).drop("place"), "found-vectors")
+
+    # all vectors together may be fewer than wanted
     total = index.postings.select(F.explode("ids").alias("vec_id")).distinct().limit(k + 1).count()
-    short = found.groupBy("asked").count().where(F.col("count") < total)
-    rest = asked.join(found.groupBy("asked").count().where(F.col("count") >= total), "asked", "left_anti")
+    enough = found.groupBy("asked").count().where(F.col("count") >= total).select("asked")
+    rest = asked.join(enough, "asked", "left_anti")
     if not rest.isEmpty():
-        lists = F.array(*[F.lit(i) for i in range(len(index.graph.centroids))])
-        everywhere = rest.select(F.explode(lists).alias("list"), "vector", F.array("asked").alias("ids"))
-        found = found.join(short, "asked", "left_anti").union(best(everywhere))
+        everywhere = F.array(*[F.lit(i) for i in range(len(index.graph.centroids))])
+        rest = rest.select("vector", F.array("asked").alias("ids"), no_floor.alias("floor"))
+        found = found.join(enough, "asked", "left_semi").union(best(matches(rest, everywhere)).drop("place"))
 
     lists = found.groupBy("asked").agg(F.collect_list(F.struct("score", "vec_id")).alias("found"))  # k + 1 at most
     answers = queries.join(asked, "vector").select(F.col("vec_id").alias("query_id"), "asked").join(lists, "asked")
