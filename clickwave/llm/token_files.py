@@ -54,7 +54,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         keyed(docs, ["doc_id"]).select("id", F.col("text").cast("binary").alias("text"), "version")
-        .repartitionByRange(parts, "id").sortWithinPartitions("id", "version").select("id", "text")
+        .repartitionByRange(parts, "id", "version").sortWithinPartitions("id", "version").select("id", "text")
         .mapInArrow(encode, ROWS)
         .write.option("orc.bloom.filter.columns", "id").option("compression", "zstd").orc(folder)
     )

@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 import re
 import struct
+import sys
 import unicodedata
 from collections.abc import Callable
+from types import ModuleType
 
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 #: Words made of letters and printable ASCII alone, by what is left without the latter.
@@ -19,7 +21,8 @@ _NO_ASCII_MARKS = {c: None for c in range(33, 127) if not chr(c).isalpha()}
 #: The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, the rest from U+0100.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_CHARS = {b: b for b in _PRINTABLE} | {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
-_REMEMBERED = 1_000_000
+#: New words after which older ones are forgotten, unless they were met again.
+_REMEMBERED = 450_000
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -47,7 +50,7 @@ class _Words(dict):
     """Ids of each word as little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokenizer) -> None:
-        self.tokenizer, self.model, self.pieces = tokenizer, tokenizer.model, {}
+        self.tokenizer, self.model, self.pieces, self.earlier = tokenizer, tokenizer.model, {}, {}
 
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
@@ -57,25 +60,39 @@ class _Words(dict):
         return ids
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        # most words are letters, and perhaps one mark at the end
-        core, mark = (text[:-1], text[-1]) if text[-1] in ".,;:!?" else (text, "")
-        if core.isalpha() and (text.isascii() or _stable(core)):
-            ids = self._piece(core.lower()) + (self._piece(mark) if mark else b"")
-        elif "<|" not in text and text.translate(_NO_ASCII_MARKS).isalpha() and _stable(text):
-            ids = b"".join(map(self._piece, _PIECES.findall(text.lower())))
-        else:
-            ids = pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(self) + len(self.pieces) > _REMEMBERED:
+        if len(self) >= _REMEMBERED:
+            self.earlier = dict(self)
             self.clear()
             self.pieces.clear()
-        self[word] = ids
+        ids = self[word] = self.earlier.get(word) or self._encoded(word.decode())
         return ids
 
+    def _encoded(self, text: str) -> bytes:
+        # most words are letters, and perhaps one mark at the end
+        core, mark = (text[:-1], text[-1]) if text[-1] in ".,;:!?" else (text, "")
+        if core.isalpha() and (text.isascii() or _stable(core)):
+            return self._piece(core.lower()) + (self._piece(mark) if mark else b"")
+        if "<|" not in text and text.translate(_NO_ASCII_MARKS).isalpha() and _stable(text):
+            return b"".join(map(self._piece, _PIECES.findall(text.lower())))
+        return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-def encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to its ids as little-endian unsigned 32-bit integers."""
+
+def _known_words(definition: str) -> _Words:
+    """The words met so far, kept for as long as the Python process lives.
+
+    Spark runs many tasks in one process. The functions of this package travel
+    to it by value, with new globals for each task, so the words are kept in a
+    module of their own.
+    """
     from tokenizers import Tokenizer
 
-    words = _Words(Tokenizer.from_str(definition))
+    kept = sys.modules.setdefault("clickwave_known_words", ModuleType("clickwave_known_words")).__dict__
+    if kept.get("definition") != definition:
+        kept["definition"], kept["words"] = definition, _Words(Tokenizer.from_str(definition))
+    return kept["words"]
+
+
+def encoder(definition: str) -> Callable[[bytes], bytes]:
+    """A function from a UTF-8 text to its ids as little-endian unsigned 32-bit integers."""
+    words = _known_words(definition)
     return lambda text: b"".join(map(words.__getitem__, text.split()))
