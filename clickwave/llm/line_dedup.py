@@ -14,8 +14,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwave.llm.rows import bound_batches, documents, keyed, restored_id, saved, with_marks
-from clickwave.llm.seen import holds, seen
+from clickwave.llm.rows import bound, bound_batches, documents, keyed, restored_id, saved, with_marks
+from clickwave.llm.seen import holds, received, seen, sent_filter
 
 BLANKS = b" \t\n\v\f\r"
 
@@ -54,14 +54,15 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     def line_hashes():
         return lambda batch: _short_hashes([k for text in batch.column(2).to_pylist() for k in _long_lines(text, min_chars)])
 
-    repeated = spark.sparkContext.broadcast(seen(texts, line_hashes))
+    sent = sent_filter(spark, seen(texts, line_hashes))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated = received(sent)
         for batch in batches:
             found = [(row, key, at) for row, text in enumerate(batch.column(2).to_pylist())
                      for key, at in _long_lines(text, min_chars).items()]
             if found:
-                hit = holds(repeated.value, _short_hashes([key for _, key, _ in found]))
+                hit = holds(repeated, _short_hashes([key for _, key, _ in found]))
                 found = [x for x, is_hit in zip(found, hit) if is_hit]
             picked = pa.array([row for row, _, _ in found], pa.int32())
             yield pa.RecordBatch.from_arrays(
@@ -71,6 +72,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
             )
 
     lines = saved(texts.mapInArrow(suspects, "id long, version int, line binary, at array<int>"), "repeated-lines")
+    sent.destroy()
     holders = lines.groupBy("line").agg(F.count("*").alias("holders"), F.max("id").alias("keeper")).where(F.col("holders") >= min_docs)
     dropped = (
         lines.join(holders, "line")
@@ -86,7 +88,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
         F.size(all_lines).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
         F.when(F.col("dropped").isNull(), F.col("text"))
-        .otherwise(F.array_join(F.transform(left, lambda at: F.get(all_lines, at)), "\n"))
+        .otherwise(F.array_join(bound(all_lines, lambda lines: F.transform(left, lambda at: F.get(lines, at))), "\n"))
         .alias("kept"),
     )
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickwave.llm.graph import components
 from clickwave.llm.rows import bound_batches, documents, keyed, restored_id, saved
-from clickwave.llm.seen import holds, seen
+from clickwave.llm.seen import holds, received, seen, sent_filter
 from clickwave.llm.shingle_sets import SHARE_SHINGLES, confirmed_groups, shingles
 from clickwave.llm.words import mixed
 
@@ -160,12 +160,13 @@ def near_copies(docs: DataFrame, at_once: int = SHARE_SHINGLES) -> DataFrame:
     def keys_of(batch: pa.RecordBatch) -> np.ndarray:
         return posting_keys(np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, MINIMA))
 
-    shared = spark.sparkContext.broadcast(seen(distinct.select("signature"), lambda: lambda batch: keys_of(batch).ravel()))
+    sent = sent_filter(spark, seen(distinct.select("signature"), lambda: lambda batch: keys_of(batch).ravel()))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = received(sent)
         for batch in batches:
             keys = keys_of(batch)
-            texts_at, places = np.nonzero(holds(shared.value, keys.ravel()).reshape(keys.shape))
+            texts_at, places = np.nonzero(holds(shared, keys.ravel()).reshape(keys.shape))
             short = [np.frombuffer(s, np.uint32).astype(np.uint8).tobytes() for s in batch.column("signature").to_pylist()]
             picked = pa.array(texts_at)
             yield pa.RecordBatch.from_arrays(
@@ -179,6 +180,7 @@ def near_copies(docs: DataFrame, at_once: int = SHARE_SHINGLES) -> DataFrame:
         .repartitionByRange("coordinate", "id").sortWithinPartitions("coordinate", "id").mapInArrow(_match, _MATCHES),
         "matches",
     )
+    sent.destroy()
     across = (
         parts.where("coordinate IS NOT NULL").select("coordinate", F.col("a").alias("id"), "signature")
         .repartition("coordinate").sortWithinPartitions("coordinate", "id").mapInArrow(_match, _MATCHES)

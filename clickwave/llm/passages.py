@@ -21,8 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwave.llm.rows import bound_batches, documents, keyed, restored_id, saved, with_marks
-from clickwave.llm.seen import holds, seen
+from clickwave.llm.rows import bound, bound_batches, documents, keyed, restored_id, saved, with_marks
+from clickwave.llm.seen import holds, received, seen, sent_filter
 from clickwave.llm.words import hashes, mixed, sequence_hashes
 
 PHRASE_WORDS, ANCHOR_WORDS = 50, 10
@@ -83,26 +83,28 @@ def drop_copied_passages(docs: DataFrame, keep: list[str] | None = None) -> Data
     firsts = saved(long_texts.groupBy("words").agg(F.min(F.struct("id", "version")).alias("first")), "first-copies")
     copies = long_texts.join(firsts, "words").where("id > first.id").select("id", "version", F.lit(None).cast("int").alias("start"))
 
-    taking_part = spark.sparkContext.broadcast(seen(
+    taking_part = sent_filter(spark, seen(
         firsts.select("first.id", "first.version"), lambda: lambda batch: row_hashes(batch.column(0).to_numpy(), batch.column(1).to_numpy()), again=False,
     ))
 
-    def first_texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        part = holds(taking_part.value, row_hashes(batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+    def first_texts(batch: pa.RecordBatch, firsts_filter: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        part = holds(firsts_filter, row_hashes(batch.column(0).to_numpy(), batch.column(1).to_numpy()))
         for row, text in enumerate(batch.column(2).to_pylist()):
             if part[row] and len(words := text.split()) >= PHRASE_WORDS:
                 yield row, hashes(words)
 
     def anchor_hashes():
-        return lambda batch: np.concatenate([np.empty(0, np.uint64), *(np.unique(anchors(words)) for _, words in first_texts(batch))])
+        own = received(taking_part)
+        return lambda batch: np.concatenate([np.empty(0, np.uint64), *(np.unique(anchors(words)) for _, words in first_texts(batch, own))])
 
-    repeated = spark.sparkContext.broadcast(seen(texts, anchor_hashes))
+    repeated = sent_filter(spark, seen(texts, anchor_hashes))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, anchors_again = received(taking_part), received(repeated)
         for batch in batches:
             picked, starts, one, two = [], [], [], []
-            for row, words in first_texts(batch):
-                at = np.flatnonzero(holds(repeated.value, anchors(words)))
+            for row, words in first_texts(batch, own):
+                at = np.flatnonzero(holds(anchors_again, anchors(words)))
                 if len(at):
                     picked.append(np.full(len(at), row))
                     starts.append(at)
@@ -117,6 +119,8 @@ def drop_copied_passages(docs: DataFrame, keep: list[str] | None = None) -> Data
                 )
 
     phrases = saved(texts.mapInArrow(index, "id long, version int, start int, phrase long, phrase_check long"), "phrases")
+    taking_part.destroy()
+    repeated.destroy()
     sources = (phrases.groupBy("phrase", "phrase_check").agg(F.min("id").alias("source"), F.max("id").alias("last"))
                .where("source < last").drop("last"))
     copied = phrases.join(sources, ["phrase", "phrase_check"]).where("id > source").select("id", "version", "start")
@@ -135,8 +139,14 @@ def drop_copied_passages(docs: DataFrame, keep: list[str] | None = None) -> Data
     )
     plain = F.regexp_replace(F.btrim("text", F.lit(BLANKS)), r"[ \t-\r]+", " ")
     count = lambda text: F.when(text == "", 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1).cast("long")
-    words = F.split("plain", " ", -1)
-    kept = F.array_join(F.flatten(F.transform("ranges", lambda r: F.slice(words, r["start"], r["length"]))), " ")
+
+    def left(words: F.Column) -> F.Column:
+        """The words inside the ranges; the last range may go beyond the text."""
+        places = lambda r: F.sequence(r["start"] - 1, F.least(r["start"] - 1 + r["length"], F.size(words)) - 1)
+        inside = F.filter("ranges", lambda r: r["start"] <= F.size(words))
+        return F.flatten(F.transform(inside, lambda r: F.transform(places(r), lambda at: F.get(words, at))))
+
+    kept = F.array_join(bound(F.split("plain", " ", -1), left), " ")
     return (
         with_marks(rows.withColumn("plain", plain), marks)
         .withColumn("kept", F.when(F.col("ranges").isNull(), F.col("plain")).otherwise(kept))

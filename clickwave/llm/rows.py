@@ -70,6 +70,14 @@ def restored_id(column: str = "id") -> F.Column:
     return F.when(F.col(column) != NO_ID, F.col(column))
 
 
+def bound(value: F.Column, use: Callable[[F.Column], F.Column]) -> F.Column:
+    """``use(value)``, with ``value`` computed once for each row however often it is used.
+
+    An expression inside a function over an array would else be computed again for every element.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def with_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Join per-document results back to :func:`keyed` rows; rows without any keep nulls."""
     return rows.join(marks, ["id", "version"], "left")

@@ -135,3 +135,19 @@ def test_components_of_paths_and_stars(spark):
     pairs = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
     assert found == {**{i: 1 for i in range(1, 41)}, **{i: 100 for i in range(100, 150)}}
+
+
+def test_many_lines_are_cut_from_a_long_document(make_docs):
+    shared = [f"a line that five documents share, number {n}, is cut from all but one" for n in range(20_000)]
+    own = [f"own {n}" for n in range(20_000)]
+    docs = make_docs(["\n".join(line for pair in zip(shared, own) for line in pair), *["\n".join(shared)] * 4])
+    got = {r["id"]: (r["n_lines"], r["n_dropped"], r["kept"]) for r in drop_repeated_lines(docs).collect()}
+    assert got[1] == (40_000, 20_000, "\n".join(own))
+    assert got[5] == (20_000, 0, "\n".join(shared)) and got[2] == got[3] == got[4] == (20_000, 20_000, "")
+
+
+def test_many_passages_are_cut_from_a_long_document(make_docs):
+    passages = [" ".join(f"p{n}w{i}" for i in range(50)) for n in range(1500)]
+    long = " ".join(f"{passage} own{n}" for n, passage in enumerate(passages))
+    got = {r["id"]: r for r in drop_copied_passages(make_docs([" ".join(passages[::-1]), long])).collect()}
+    assert got[2]["kept"] == " ".join(f"own{n}" for n in range(1500)) and got[2]["n_removed"] == 75_000
