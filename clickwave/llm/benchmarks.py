@@ -15,12 +15,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwave.llm.rows import annotate, documents, sent
+from clickwave.llm.rows import annotate, documents, saved, sent
 from clickwave.llm.words import alphanumeric_words
 
 WINDOW_WORDS, SAMPLE = 10, 8
 #: Benchmark characters that one pass over the documents looks for.
-BLOCK_CHARS = 50_000_000
+BLOCK_CHARS = 3_000_000
 
 FIELDS = "n_words long, spans array<struct<start:int,end:int>>, items array<string>"
 
@@ -158,8 +158,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, keep: list[str]
     Words are lower-cased runs of letters and digits; an item with fewer than
     ten words must occur whole, and one without words occurs nowhere. Missing
     texts have no words. Items without an id are found like others, but not
-    listed. Large benchmarks are taken in blocks of items, one
-    pass over the documents for each. An empty table of documents gives an
+    listed. Large benchmarks are taken in blocks of items, one after another,
+    with a pass over the documents for each. An empty table of documents gives an
     empty result, an empty benchmark no finds.
 
     Returns ``document``, ``n_words``, ``spans`` (of words, merged in each pass) and
@@ -178,12 +178,13 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, keep: list[str]
         yield block
 
     columns = list(keep or docs.columns)
-    passes = [sent(spark, Phrases(block)) for block in blocks()]
-    carried = columns if len(passes) == 1 else list(dict.fromkeys([*columns, "text"]))
+    waiting = blocks()
+    block, following = next(waiting), next(waiting, None)
+    carried = columns if following is None else list(dict.fromkeys([*columns, "text"]))
     found = None
-    for phrases in passes:
+    while block is not None:
 
-        def reader(phrases=phrases):
+        def reader(phrases=sent(spark, Phrases(block))):
             own = phrases()
             return lambda texts: find_phrases(texts, own)
 
@@ -195,6 +196,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, keep: list[str]
                 "document.document", "n_words",
                 F.concat("document.spans", "spans").alias("spans"), F.array_union("document.items", "items").alias("items"),
             )
+        if following is not None:
+            # done with these phrases before the next are made
+            found = saved(found, "benchmark-items")
+        block, following = following, next(waiting, None)
     own = F.struct(*[F.col("document").getField(c).alias(c) for c in columns])
     return found.withColumn("document", own) if carried != columns else found
 
