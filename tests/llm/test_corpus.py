@@ -1,6 +1,8 @@
 """Stages of the corpus pipeline on a few documents."""
 
-from corpus_pipeline import without_benchmark_items, without_near_copies, without_repeated_lines
+import random
+
+from corpus_pipeline import run, without_benchmark_items, without_near_copies, without_repeated_lines
 
 #: Invented texts: two that differ, and a near-copy of the first.
 ONE, OTHER = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
@@ -29,3 +31,33 @@ def test_short_benchmark_items_drop_no_document(spark, make_docs, scratch):
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     docs = make_docs(["yes, it is", "12 yes " * 10, f"so {nine} so", f"so {ten} so", None])
     assert sorted(r.doc_id for r in without_benchmark_items(spark, docs, scratch).collect()) == [1, 2, 3, 5]
+
+
+def test_documents_become_sequences(spark, scratch):
+    """All stages over made-up documents: copies and benchmark passages go, the rest is packed without gaps."""
+    words = {"en": "the house of a river and some green trees near", "de": "das haus der fluss und einige bäume stehen nahe bei"}
+    leak = "what is the name of the longest river near the green house"
+    random.seed(9)
+    rows = []
+    for n in range(120):
+        lang = ("en", "de")[n % 2]
+        own = words[lang].split()
+        rows.append((n, " ".join(random.choice(own) + random.choice("abcdefghijkl") for _ in range(40 + n)), lang))
+    rows += [(500, rows[10][1], "en"), (501, f"{rows[12][1]} {leak} {rows[14][1]}", "en"), (502, None, None), (503, "", "en"), (503, "", "en")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    packed = run(spark, scratch).collect()
+    ids = {r.doc_id for r in packed}
+    assert 90 < len(ids & set(range(120))) and 501 not in ids and not {10, 500} <= ids
+    for sequence in {r.sequence_id for r in packed}:
+        places = sorted((r.offset, r.length) for r in packed if r.sequence_id == sequence)
+        assert [at for at, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))]
+        assert sum(n for _, n in places) <= 2048
+    assert all(len(r.ids) == r.length for r in packed)
+
+
+def test_no_documents_give_no_sequences(spark, scratch):
+    spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert run(spark, scratch).count() == 0
