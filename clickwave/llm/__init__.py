@@ -15,6 +15,9 @@ documents. Names of further columns can therefore never clash with results.
     packing         documents packed into fixed-length sequences
     chat            conversations as training text with a loss mask
     vector_search   exact nearest neighbours by inner product
+    posting_lists   approximate nearest neighbours from an index of lists
+    selection       a draw of documents that resemble a target set
+    collocations    phrases whose words stand together more often than apart
 
 Shared parts: ``rows`` (document rows and work tables), ``words`` (splitting
 and hashing), ``seen`` (fixed-size filters of repeated hashes), ``graph``
