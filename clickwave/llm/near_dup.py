@@ -4,7 +4,8 @@ An inverted join over MinHash signatures finds the documents to compare. A
 signature coordinate here is three minima taken together. Every text is posted
 under each of its coordinate values, values that only one text holds are
 skipped, and within a posting list the matches of whole signatures are counted
-against the list's leading texts. Texts over the match threshold form loose
+against the list's leading texts, skipping those that a text is already grouped
+with. Texts over the match threshold form loose
 groups; inside them, links are confirmed on the full shingle sets.
 """
 
@@ -29,6 +30,8 @@ from clickwave.llm.words import mixed
 MINIMA, COORDINATES = 48, 32
 #: Matching minima of two texts in one loose group, and of a text that adds nothing to a leading one.
 LOOSE, CLOSE = 20, 40
+#: Leading texts of a group that may spare a matching text from becoming a leading one.
+SPARING = 32
 _PLACES = np.random.default_rng(11)
 _FACTORS = _PLACES.integers(0, 2**32, MINIMA, dtype=np.uint32) | np.uint32(1)
 _TRIPLES = np.stack([_PLACES.permutation(MINIMA)[:3] for _ in range(COORDINATES)])
@@ -47,39 +50,49 @@ def posting_keys(signatures: np.ndarray) -> np.ndarray:
     return keys
 
 
-class _PostingList:
-    """Texts under one coordinate value, taken in turn; only leading texts are kept."""
+class PostingList:
+    """Texts under one coordinate value, taken in turn; only leading texts are kept.
 
-    def __init__(self) -> None:
-        self.leaders, self.signatures, self.root = [], np.empty((0, MINIMA), np.uint8), []
+    Links join texts into groups. A text that matches one leading text of a group
+    skips the others, so variants of one text cost their number, not its square.
+    """
 
-    def _find(self, at: int) -> int:
-        while self.root[at] != at:
-            at = self.root[at]
-        return at
+    def __init__(self) -> None:
+        self.leaders: list[int] = []
+        self.signatures: list[np.ndarray] = []
+        self.groups: dict[int, list[int]] = {}
 
     def add(self, ids: np.ndarray, signatures: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Links of the new texts to a leading one, and between leading ones."""
-        waiting, linked, first = np.arange(len(ids)), np.full(len(ids), -1), 0
-        while True:
-            for at in range(first, len(self.leaders)):
-                matches = (signatures == self.signatures[at]).sum(1)
-                near = np.flatnonzero(matches >= LOOSE)
-                for other in {int(x) for x in np.unique(linked[near]) if x >= 0}:
-                    a, b = self._find(other), self._find(at)
-                    if a != b:
-                        self.root[max(a, b)] = min(a, b)
-                        yield self.leaders[a], self.leaders[b]
-                new = near[linked[near] < 0]
-                linked[new] = at
-                yield from ((int(i), self.leaders[at]) for i in ids[new] if i != self.leaders[at])
-                waiting = waiting[matches[waiting] < CLOSE]
-            if not len(waiting):
-                return
-            first = len(self.leaders)
-            self.root.append(first)
-            self.leaders.append(int(ids[waiting[0]]))
-            self.signatures = np.vstack([self.signatures, signatures[waiting[0]]])
+        """Links of the new texts to leading ones, and between leading ones."""
+        member, waiting = np.full(len(ids), -1), np.ones(len(ids), bool)
+
+        def compare(group: int, place: int, at: int) -> Iterator[tuple[int, int]]:
+            rest = np.flatnonzero((member != group) | waiting if place < SPARING else member != group)
+            matches = (signatures[rest] == self.signatures[at]).sum(1)
+            waiting[rest[matches >= CLOSE]] = False
+            near = rest[(matches >= LOOSE) & (member[rest] != group)]
+            for other in np.unique(member[near]).tolist():
+                if other >= 0:
+                    yield self.leaders[self.groups[other][0]], self.leaders[at]
+                    self.groups[group] += self.groups.pop(other)
+                    member[member == other] = group
+            new = near[member[near] < 0]
+            member[new] = group
+            yield from ((int(i), self.leaders[at]) for i in ids[new] if i != self.leaders[at])
+
+        for group in list(self.groups):
+            for place, at in enumerate(self.groups.get(group, [])[:]):
+                if place >= SPARING and (member == group).all():
+                    break
+                yield from compare(group, place, at)
+        while waiting.any():
+            first, at = int(waiting.argmax()), len(self.leaders)
+            self.leaders.append(int(ids[first]))
+            self.signatures.append(signatures[first])
+            group = int(member[first]) if member[first] >= 0 else at
+            self.groups.setdefault(group, []).append(at)
+            member[first], waiting[first] = group, False
+            yield from compare(group, len(self.groups[group]) - 1, at)
 
 
 _MATCHES = "a long, b long, coordinate long, signature binary"
@@ -87,7 +100,7 @@ _MATCHES = "a long, b long, coordinate long, signature binary"
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within sorted posting lists, then the leading texts of the first and the last list as postings."""
-    current, postings, is_first = None, _PostingList(), False
+    current, postings, is_first = None, PostingList(), False
 
     def matches(links: list[tuple[int, int]]) -> pa.RecordBatch:
         both, none = np.array(links, np.int64).reshape(-1, 2), [None] * len(links)
@@ -112,7 +125,7 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if keys[a] != current:
                 if is_first:
                     yield leading()
-                current, postings, is_first = keys[a], _PostingList(), current is None
+                current, postings, is_first = keys[a], PostingList(), current is None
             links += postings.add(ids[a:b], signatures[a:b])
         yield matches(links)
     yield leading()

@@ -5,11 +5,12 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from clickwave.llm.graph import components
 from clickwave.llm.line_dedup import drop_repeated_lines, repeated_line_report
-from clickwave.llm.near_dup import near_copies, near_copy_report
+from clickwave.llm.near_dup import LOOSE, MINIMA, PostingList, near_copies, near_copy_report
 from clickwave.llm.passages import copied_passage_report, drop_copied_passages
 from clickwave.llm.shingle_sets import confirmed_groups
 
@@ -103,6 +104,25 @@ def test_large_group_of_variants(make_docs, at_once):
     assert found == plain_groups(dict(enumerate(texts, 1)))
 
 
+@pytest.mark.parametrize("share", [0.95, 0.85, 0.7])
+def test_posting_list_joins_all_matching_variants(share):
+    """Random variants of three signatures, in batches, against comparing every pair."""
+    rng, size = np.random.default_rng(3), 600
+    bases = rng.integers(0, 256, (3, MINIMA), np.uint8)[rng.integers(0, 3, size)]
+    signatures = np.where(rng.random((size, MINIMA)) < share, bases, rng.integers(0, 256, (size, MINIMA))).astype(np.uint8)
+    postings = PostingList()
+    links = [link for at in range(0, size, 100) for link in postings.add(np.arange(at, at + 100), signatures[at : at + 100])]
+
+    def groups(pairs):
+        group = np.arange(size)
+        for a, b in pairs:
+            group[group == group[a]] = group[b]
+        return {frozenset(np.flatnonzero(group == g).tolist()) for g in set(group.tolist())}
+
+    matching = zip(*np.nonzero((signatures[:, None] == signatures[None]).sum(2) >= LOOSE))
+    assert groups(links) == groups(matching)
+
+
 def test_groups_of_a_few_texts_larger_than_a_share(spark):
     """With so few texts some blocks stay empty; texts 1 and 4 of a group are equal, the others differ."""
     texts = {10 * g + i: " ".join(f"g{g}t{i % 3}w{n}" for n in range(40)) for g in range(12) for i in range(1, 5) if i != 4 or g % 2}
