@@ -21,8 +21,8 @@ JOBS = {
         (clicks, "parse_access_log clean_click_log click_dashboard total_clicks clicks_by_terminal "
                  "clicks_by_browser clicks_by_region clicks_by_day log_outcomes quarantined_lines "
                  "click_stats_stream click_counters_to_store counter_compaction"),
-        (visitors, "article_ranking failing_urls visitor_sessions visitor_retention page_flow client_peak_rates "
-                   "click_history visitor_profiles"),
+        (visitors, "article_ranking related_articles failing_urls visitor_sessions visitor_retention page_flow "
+                   "client_peak_rates click_history visitor_profiles"),
         (fields, "split_fields message_values request_url url_type article_id terminal_type browser_enrich "
                  "time_to_epoch_ms time_to_compact time_to_day strict_casts ipv4_to_long string_predicates"),
         (geo, "src_ip_ranges_csv src_region_dim ip_range_regions ip_range_index geo_range_join null_defaults"),

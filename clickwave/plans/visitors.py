@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwave.operators import profiles, visitors
+from clickwave.operators import profiles, related, visitors
 from clickwave.operators.weblog import WEBLOG_TOPICS, parse_access_log, weblog_records
 from clickwave.plans.clicks import browser_rules, lookup_index
 from clickwave.sources.bus import read_landed_bus
@@ -27,6 +27,11 @@ def article_ranking(spark: SparkSession, tables: str) -> DataFrame:
     return visitors.article_ranking(_parsed(spark, tables))
 
 
+def related_articles(spark: SparkSession, tables: str, most: int = related.MOST_RELATED) -> DataFrame:
+    """Further reading: the articles that share most readers with each article."""
+    return related.related_articles(_parsed(spark, tables), most)
+
+
 def failing_urls(spark: SparkSession, tables: str) -> DataFrame:
     """URLs that answered with an error status, for whoever repairs the site."""
     return visitors.failing_urls(_parsed(spark, tables))

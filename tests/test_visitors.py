@@ -1,7 +1,11 @@
 """Visits, retention, article ranking, failing URLs and counter folding, with rows worked out by hand."""
 
 import os
+import random
 
+import pytest
+
+from clickwave.operators.related import related_articles
 from clickwave.operators.visitors import (
     article_ranking,
     client_peak_rates,
@@ -27,6 +31,22 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+@pytest.mark.parametrize("block_articles", [3, 1000])
+def test_related_articles_over_blocks(spark, block_articles):
+    """Random readers and a crawler of all articles, against counting every pair."""
+    source = random.Random(5)
+    readers = {f"1.1.1.{n}": source.sample(range(1, 21), source.randint(1, 5)) for n in range(60)} | {"9.9.9.9": range(1, 25)}
+    clicks = [(ip, "2026-03-01 10:00:00", f"/article/{a}", 200) for ip, articles in readers.items() for a in articles]
+    log = parsed(spark, *clicks, *clicks[:50], ("9.9.9.9", "2026-03-01 10:00:00", "/about", 200), ("8.8.8.8", "2026-03-01 10:00:00", "/article/99", 200))
+
+    read_by = {a: {ip for ip, articles in readers.items() if a in articles} for a in range(1, 25)}
+    expected = []
+    for a, own in read_by.items():
+        scored = sorted((-len(own & other) / len(own | other), -len(own & other), b) for b, other in read_by.items() if b != a and own & other)
+        expected += [(a, n, b, -shared, -similarity) for n, (similarity, shared, b) in enumerate(scored[:4], 1)]
+    assert rows(related_articles(log, 4, block_articles)) == expected
+    assert rows(related_articles(log.limit(0), 4, block_articles)) == []
+
 
 def test_a_visit_crosses_midnight_and_ends_after_more_than_thirty_minutes(spark):
     log = parsed(
