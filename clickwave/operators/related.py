@@ -23,36 +23,41 @@ from clickwave.workspace import new_run_folder
 MOST_RELATED = 10
 #: Articles in a block; a task holds the shared readers of two blocks.
 BLOCK_ARTICLES = 1000
-#: Visitors counted at once.
-_AT_ONCE = 2000
+#: Pairs of articles counted at once; one visitor's lists may give a few more.
+_AT_ONCE = 4_000_000
 
 _PAIRS = "article_id int, related_id int, shared_readers long, readers long, related_readers long"
 
 
-def _column(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Articles of the lists, their numbers of readers, and which visitor read which."""
+def _articles(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct articles of the lists, their numbers of readers, and the place of every element among them."""
     flat = lists.flatten()
     articles, first, places = np.unique(flat.field("article_id").to_numpy(), return_index=True, return_inverse=True)
-    read = np.zeros((len(lists), len(articles)), np.float32)
-    read[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), places] = 1
-    return articles, flat.field("readers").to_numpy()[first], read
+    return articles, flat.field("readers").to_numpy()[first], places
 
 
 def _shared(lists: pa.ListArray, others: pa.ListArray) -> np.ndarray:
     """Rows of article, related article, shared readers and both numbers of readers."""
-    (articles, readers, read), (related, related_readers, also_read) = _column(lists), _column(others)
-    counts = (read.T @ also_read).astype(np.int64)
-    a, b = np.nonzero(counts)
-    pairs = np.stack([articles[a], related[b], counts[a, b], readers[a], related_readers[b]])
+    (articles, readers, places), (related, related_readers, other_places) = _articles(lists), _articles(others)
+    lengths, other_lengths = lists.value_lengths().to_numpy(), others.value_lengths().to_numpy()
+    # every element of a list meets the whole other list of the same visitor
+    met = np.repeat(other_lengths, lengths)
+    begins = np.repeat(np.cumsum(other_lengths) - other_lengths, lengths) - (np.cumsum(met) - met)
+    meets = other_places[np.arange(met.sum()) + np.repeat(begins, met)]
+    counts = np.bincount(np.repeat(places, met) * len(related) + meets, minlength=len(articles) * len(related))
+    a, b = np.divmod(np.flatnonzero(counts), len(related))
+    pairs = np.stack([articles[a], related[b], counts[counts > 0], readers[a], related_readers[b]])
     return pairs[:, pairs[0] != pairs[1]]
 
 
 def _summed(parts: list[np.ndarray]) -> np.ndarray:
     pairs = np.concatenate(parts, axis=1)
-    pairs = pairs[:, np.lexsort((pairs[1], pairs[0]))]
-    if not pairs.shape[1]:
+    keys = (pairs[0] << 32) + pairs[1]
+    order = np.argsort(keys, kind="stable")
+    keys, pairs = keys[order], pairs[:, order]
+    if not len(keys):
         return pairs
-    starts = np.flatnonzero(np.append(True, (pairs[:2, 1:] != pairs[:2, :-1]).any(0)))
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     shared = np.add.reduceat(pairs[2], starts)
     pairs = pairs[:, starts]
     pairs[2] = shared
@@ -79,8 +84,9 @@ def _counter(most: int):
 
         for batch in batches:
             blocks = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
-            cuts = set(range(0, len(batch), _AT_ONCE)) | set((np.flatnonzero((blocks[:, 1:] != blocks[:, :-1]).any(0)) + 1).tolist())
-            starts = sorted(cuts)
+            pairs = batch.column(2).value_lengths().to_numpy().astype(np.int64) * batch.column(3).value_lengths().to_numpy()
+            steps = np.vstack([blocks, np.cumsum(pairs) // _AT_ONCE])
+            starts = np.flatnonzero(np.append(True, (steps[:, 1:] != steps[:, :-1]).any(0)))[: len(batch)]
             for a, b in zip(starts, [*starts[1:], len(batch)]):
                 if current != (key := tuple(blocks[:, a])):
                     if parts:
@@ -88,7 +94,7 @@ def _counter(most: int):
                         is_first = False
                     current, parts = key, []
                 parts.append(_shared(batch.column(2).slice(a, b - a), batch.column(3).slice(a, b - a)))
-                if len(parts) > 8:
+                if len(parts) > 3:
                     parts = [_summed(parts)]
         if parts:
             yield rows(True)
@@ -117,7 +123,7 @@ def related_articles(parsed: DataFrame, most: int = MOST_RELATED, block_articles
         .groupBy("visitor", F.pmod(F.hash("article_id"), F.lit(blocks)).alias("block"))
         .agg(F.collect_list(F.struct("article_id", "readers")).alias("articles"))
     )
-    block_pairs = lists.join(lists.toDF("visitor", "other_block", "others"), "visitor")
+    block_pairs = lists.join(lists.toDF("visitor", "other_block", "others").hint("merge"), "visitor")
     counted = (
         block_pairs.select("block", "other_block", "articles", "others", F.xxhash64("visitor").alias("share"))
         .repartitionByRange("block", "other_block", "share").sortWithinPartitions("block", "other_block")
